@@ -69,3 +69,82 @@ FROM ({PUBLISH_FACT_GAP_AUDIT_SQL})
 ORDER BY n_rows DESC, lob_cd ASC NULLS FIRST
 LIMIT 20
 """
+
+
+def audit_sheet_cells(df: DataFrame, workbook: str, sheet: str, sheet_idx: int, order_by) -> DataFrame:
+    """An audit result as worksheet cells: column names in row 0, one audit row per row from row 1.
+
+    Numbers become numeric cells, strings text cells (empty and blank kept as
+    written); NULLs are absent cells.  Rows are numbered by ``order_by``.
+    """
+    from pyspark.sql import Window
+    from pyspark.sql import types as T
+
+    numbered = df.withColumn("_row", F.row_number().over(Window.orderBy(*order_by)).cast("int"))
+    header = [
+        F.struct(F.lit(0).alias("row_idx"), F.lit(j).alias("col_idx"), F.lit(None).cast("double").alias("num"), F.lit(name).alias("text"))
+        for j, name in enumerate(df.columns)
+    ]
+    header_rows = df.sparkSession.range(1).select(F.explode(F.array(*header)).alias("c")).select("c.*")
+    cells = []
+    for j, field in enumerate(df.schema.fields):
+        col = F.col(f"`{field.name}`")
+        numeric = isinstance(field.dataType, T.NumericType)
+        cells.append(
+            F.when(col.isNotNull(), F.struct(
+                F.col("_row").alias("row_idx"), F.lit(j).alias("col_idx"),
+                (col.cast("double") if numeric else F.lit(None).cast("double")).alias("num"),
+                (F.lit(None).cast("string") if numeric else col.cast("string")).alias("text"),
+            ))
+        )
+    body = numbered.select(F.explode(F.filter(F.array(*cells), lambda x: x.isNotNull())).alias("c")).select("c.*")
+    return header_rows.unionByName(body).select(
+        F.lit(workbook).alias("book"), F.lit(sheet_idx).alias("sheet_idx"), F.lit(sheet).alias("sheet"),
+        "row_idx", "col_idx", "num", "text", F.lit(False).alias("date1904"),
+    )
+
+
+def export_audit_sheet_name(name: str) -> str:
+    """Sheet name of an audit: ``cur_`` prefixed when the audit name contains ``dim_``."""
+    return f"cur_{name}" if "dim_" in name else name
+
+
+def export_audit_workbook(
+    spark: SparkSession,
+    tables_dir: str,
+    database: str = DEFAULT_DATABASE,
+    version: str = VERSION,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """The version's audits in one workbook ``<version>_audit.xlsx``, one sheet each, read back as cells."""
+    from warehouse_kit.session import run_dir
+    from warehouse_kit.sources.workbook import read_workbook_cells, write_workbooks
+
+    workbook = f"{version}_audit.xlsx"
+    fact_gaps = publish_fact_gap_audit(spark, tables_dir, database, version)
+    dim_gaps = publish_dim_gap_audit(spark, tables_dir, database, version)
+    cells = audit_sheet_cells(
+        fact_gaps, workbook, export_audit_sheet_name("fact_gaps"), 0, [F.col("lob_cd").asc_nulls_first()]
+    ).unionByName(
+        audit_sheet_cells(dim_gaps, workbook, export_audit_sheet_name("dim_gaps"), 1, [F.col("leaflkp"), F.col("lob_cd")])
+    )
+    out_dir = out_dir or run_dir(spark, "audit-workbooks")
+    write_workbooks(cells, out_dir).collect()
+    back = read_workbook_cells(spark, out_dir, pattern=workbook)
+    return back.select(F.col("book").alias("workbook"), "sheet", "row_idx", "col_idx", "num", "text")
+
+
+EXPORT_AUDIT_WORKBOOK_SQL = f"""
+WITH fg AS (SELECT row_number() OVER (ORDER BY lob_cd ASC NULLS FIRST) AS r, * FROM ({PUBLISH_FACT_GAP_AUDIT_SQL})),
+dg AS (SELECT row_number() OVER (ORDER BY leaflkp, lob_cd) AS r, * FROM ({PUBLISH_DIM_GAP_AUDIT_SQL}))
+SELECT 'v201812_audit.xlsx' AS workbook, 'fact_gaps' AS sheet, 0 AS row_idx, c AS col_idx, NULL::DOUBLE AS num, n AS text
+FROM (VALUES (0, 'lob_cd'), (1, 'n_rows'), (2, 'n_files')) t(c, n)
+UNION ALL SELECT 'v201812_audit.xlsx', 'fact_gaps', r, 0, NULL, lob_cd FROM fg WHERE lob_cd IS NOT NULL
+UNION ALL SELECT 'v201812_audit.xlsx', 'fact_gaps', r, 1, n_rows, NULL FROM fg
+UNION ALL SELECT 'v201812_audit.xlsx', 'fact_gaps', r, 2, n_files, NULL FROM fg
+UNION ALL SELECT 'v201812_audit.xlsx', 'cur_dim_gaps', 0, c, NULL, n
+FROM (VALUES (0, 'leaflkp'), (1, 'lob_cd'), (2, 'iscurrent')) t(c, n)
+UNION ALL SELECT 'v201812_audit.xlsx', 'cur_dim_gaps', r, 0, leaflkp, NULL FROM dg
+UNION ALL SELECT 'v201812_audit.xlsx', 'cur_dim_gaps', r, 1, NULL, lob_cd FROM dg WHERE lob_cd IS NOT NULL
+UNION ALL SELECT 'v201812_audit.xlsx', 'cur_dim_gaps', r, 2, iscurrent, NULL FROM dg
+"""
