@@ -40,11 +40,13 @@ def register_table(
     qualified = f"{_quote(database)}.{_quote(table)}"
     if spark.catalog.tableExists(f"{database}.{table}"):
         spark.sql(f"REFRESH TABLE {qualified}")
+    elif schema is not None:
+        cols = ", ".join(f"{_quote(f.name)} {f.dataType.simpleString()}" for f in schema.fields)
+        parts = f" PARTITIONED BY ({_quote(partition_col)})" if partition_col else ""
+        location = path.replace("'", "\\'")
+        spark.sql(f"CREATE TABLE {qualified} ({cols}) USING parquet{parts} LOCATION '{location}'")
     else:
-        kwargs = {"path": path, "source": "parquet"}
-        if schema is not None:
-            kwargs["schema"] = schema
-        spark.catalog.createTable(f"{database}.{table}", **kwargs)
+        spark.catalog.createTable(f"{database}.{table}", path=path, source="parquet")
     if partition_col:
         spark.catalog.recoverPartitions(f"{database}.{table}")
     return spark.table(f"{database}.{table}")
