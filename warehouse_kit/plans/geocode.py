@@ -257,3 +257,29 @@ def geocode_addresses_signed(spark: SparkSession, tables_dir: str, secret: str =
         .join(coords, on="plus_address", how="left")
         .select("addr_id", "address", "city", "province", "postal_code", "signed_url", "lat", "lng")
     )
+
+
+def stream_geocode_new_addresses(
+    spark: SparkSession,
+    tables_dir: str,
+    store: str | None = None,
+    output: str | None = None,
+    checkpoint: str | None = None,
+    max_files: int | None = None,
+) -> DataFrame:
+    """Addresses geocoded as they arrive, each request looked up the first time it appears only."""
+    from warehouse_kit.streaming.fact_stream import read_stream
+    from warehouse_kit.streaming.geocode_stream import start_geocode_stream
+
+    work = run_dir(spark, "stream-geocode")
+    store, output = store or f"{work}/store", output or f"{work}/enriched"
+    schema = read_table(spark, tables_dir, "addresses").schema
+    stream = read_stream(spark, tables_dir, schema, glob="addresses.parquet", max_files=max_files)
+    query = start_geocode_stream(
+        spark, stream, _service(spark, tables_dir), _requests, _enrich, store, output, checkpoint or f"{work}/checkpoint"
+    )
+    query.awaitTermination()
+    return spark.read.parquet(output).drop("batch_id")
+
+
+STREAM_GEOCODE_NEW_ADDRESSES_SQL = GEOCODE_ADDRESSES_SQL
