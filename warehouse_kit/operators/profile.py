@@ -57,34 +57,34 @@ def quality_profile(df: DataFrame) -> DataFrame:
 def column_stats(df: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Per column: simple type name, exact rows and NULLs, approximate distinct count, longest string.
 
-    Distinct counts use HyperLogLog++ with relative standard deviation ``rsd``;
-    NaN values are folded to one value first.
+    Every value is turned into ``(column ordinal, value as text)`` and one
+    grouped aggregation keeps a HyperLogLog++ sketch (relative standard
+    deviation ``rsd``) per column and task, so only one small sketch per column
+    and task is shuffled.  NaN values count as one value.
     """
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for i, field in enumerate(df.schema.fields):
-        c = F.col(f"`{field.name}`")
-        aggs.append(F.count_if(c.isNull()).alias(f"_null_{i}"))
-        target = F.when(F.isnan(c), F.lit(float("nan"))).otherwise(c) if _is_float(field.dataType) else c
-        aggs.append(F.approx_count_distinct(target, rsd).alias(f"_ndv_{i}"))
-        if isinstance(field.dataType, T.StringType):
-            aggs.append(F.max(F.char_length(c)).cast("int").alias(f"_len_{i}"))
-        else:
-            aggs.append(F.lit(None).cast("int").alias(f"_len_{i}"))
-    one = df.agg(*aggs)
-    rows = F.array(
-        *[
-            F.struct(
-                F.lit(field.name).alias("column_name"),
-                F.lit(field.dataType.simpleString()).alias("data_type"),
-                F.col("_rows").cast("bigint").alias("n_rows"),
-                F.col(f"_null_{i}").cast("bigint").alias("n_null"),
-                F.col(f"_ndv_{i}").cast("bigint").alias("approx_distinct"),
-                F.col(f"_len_{i}").alias("max_length"),
-            )
-            for i, field in enumerate(df.schema.fields)
-        ]
+    fields = df.schema.fields
+    pairs = F.array(
+        *[F.struct(F.lit(i).alias("i"), F.col(f"`{f.name}`").cast("string").alias("v")) for i, f in enumerate(fields)]
+    )
+    long = df.select(F.explode(pairs).alias("_p")).select("_p.i", "_p.v")
+    per_col = long.groupBy("i").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count_if(F.col("v").isNull()).alias("n_null"),
+        F.approx_count_distinct("v", rsd).cast("bigint").alias("approx_distinct"),
+        F.max(F.char_length("v")).cast("int").alias("_len"),
+    )
+    meta = df.sparkSession.createDataFrame(
+        [(i, f.name, f.dataType.simpleString(), isinstance(f.dataType, T.StringType)) for i, f in enumerate(fields)],
+        "i int, column_name string, data_type string, is_text boolean",
+    )
+    return per_col.join(F.broadcast(meta), "i").orderBy("i").select(
+        "column_name",
+        "data_type",
+        "n_rows",
+        "n_null",
+        "approx_distinct",
+        F.when(F.col("is_text"), F.col("_len")).alias("max_length"),
     )
-    return one.select(F.inline(rows))
 
 
 def exact_money(c) -> F.Column:
