@@ -17,7 +17,16 @@ CANDIDATES = ["int", "bigint", "double", "boolean", "date", "timestamp", "string
 _NUMERIC = ["int", "bigint", "double"]
 
 
+# Cheap shape tests run before casts: a failed integer or number parse is costly.
+_INTEGER_SHAPE = r"^\s*[+-]?\d+\s*$"
+_NUMBER_SHAPE = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?[dDfF]?\s*$|^\s*[+-]?(NaN|Infinity|Inf)\s*$"
+
+
 def _fits(value: Column, kind: str) -> Column:
+    if kind in ("int", "bigint"):
+        return value.rlike(_INTEGER_SHAPE) & value.try_cast(kind).isNotNull()
+    if kind == "double":
+        return value.rlike(_NUMBER_SHAPE) & value.try_cast(kind).isNotNull()
     if kind == "boolean":
         return F.lower(value).isin("true", "false")
     if kind == "date":
