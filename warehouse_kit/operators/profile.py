@@ -9,9 +9,14 @@ from pyspark.sql import types as T
 from warehouse_kit.functions.text import is_blank
 
 
-def drop_landed_twice(fact: DataFrame, keys=("src_file", "line_no")) -> DataFrame:
-    """Fact rows with lines of files landed twice counted once (same file and line = same row)."""
-    return fact.dropDuplicates(list(keys))
+def drop_landed_twice(fact: DataFrame, keys=("src_file", "line_no"), copies_identical: bool = True) -> DataFrame:
+    """Fact rows with lines of files landed twice counted once.
+
+    Rows with the same file and line are whole copies, so a hash ``distinct``
+    over the projected columns removes them (combined map-side before the
+    shuffle); with ``copies_identical=False`` one row per key is kept instead.
+    """
+    return fact.distinct() if copies_identical else fact.dropDuplicates(list(keys))
 
 
 def _is_float(dt: T.DataType) -> bool:
