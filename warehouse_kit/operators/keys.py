@@ -1,8 +1,8 @@
-"""Dense surrogate keys in a global order, assigned without a single-partition window."""
+"""Numbering rows without a single-partition window: dense keys and numbers within groups."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from warehouse_kit.session import shared_dir
@@ -46,3 +46,53 @@ def assign_dense_keys(
         )
         .drop("_part", "_offset")
     )
+
+
+# Groups with more rows than this are numbered across several tasks.
+HOT_GROUP_ROWS = 2_000_000
+
+
+def number_within_groups(
+    df: DataFrame,
+    groups: list[str],
+    order: list[Column],
+    out_col: str,
+    base: int = 1,
+    hot_rows: int = HOT_GROUP_ROWS,
+    num_partitions: int | None = None,
+) -> DataFrame:
+    """``row_number`` within ``groups`` in ``order``, starting at ``base``, exact and skew-safe.
+
+    Ordinary groups are numbered by a window (one group per task).  Groups with
+    more than ``hot_rows`` rows, of which there are at most ``total / hot_rows``,
+    are range-partitioned on group and order across many tasks instead, numbered
+    inside each partition in sorted order and shifted by the rows of the same
+    group in earlier partitions.  Both paths give the same numbers.
+    """
+    spark = df.sparkSession
+    shared_dir(spark)
+    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    window = Window.partitionBy(*groups).orderBy(*order)
+    sizes = df.groupBy(*groups).agg(F.count(F.lit(1)).alias("_size"))
+    hot = sizes.where(F.col("_size") > hot_rows).select(*groups).checkpoint(eager=True)
+    if hot.isEmpty():
+        return df.withColumn(out_col, (F.row_number().over(window) + (base - 1)).cast("int"))
+    hot_keys = F.broadcast(hot)
+    cold = df.join(hot_keys, groups, "left_anti").withColumn(
+        out_col, (F.row_number().over(window) + (base - 1)).cast("int")
+    )
+    sort_cols = [F.col(g).asc_nulls_first() for g in groups] + list(order)
+    ranged = (
+        df.join(hot_keys, groups, "left_semi")
+        .repartitionByRange(n, *sort_cols)
+        .sortWithinPartitions(*sort_cols)
+        .withColumns({"_part": F.spark_partition_id(), "_id": F.monotonically_increasing_id()})
+        .checkpoint(eager=True)
+    )
+    firsts = ranged.groupBy("_part", *groups).agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy(*groups).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = firsts.select("_part", *groups, "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    numbered = ranged.join(F.broadcast(offsets), ["_part", *groups]).withColumn(
+        out_col, (F.lit(base) + F.col("_before") + F.col("_id") - F.col("_first")).cast("int")
+    )
+    return cold.unionByName(numbered.drop("_part", "_id", "_first", "_before"))

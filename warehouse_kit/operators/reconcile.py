@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from warehouse_kit.operators.keys import number_within_groups
+
 BOTH, LEFT_ONLY, RIGHT_ONLY = "both", "left_only", "right_only"
 
 
@@ -100,9 +102,7 @@ def align_rows(
         base = df.select(*[F.col(f"`{k}`") for k in (keys or [position_col])], *[_nan_to_null(c, types[c]) for c in compared])
         if keys:
             order = [F.col(f"`{c}`").asc_nulls_first() for c in compared]
-            base = base.withColumn(
-                "occurrence", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)).cast("int")
-            )
+            base = number_within_groups(base, list(keys), order, "occurrence", base=1)
         renamed = [F.col(f"`{c}`").alias(f"{c}_{side}") for c in compared]
         return base.select(*pair_on, *renamed, F.lit(True).alias(f"_{side}"))
 
