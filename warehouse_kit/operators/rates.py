@@ -133,3 +133,12 @@ def monthly_average(long: DataFrame) -> DataFrame:
     return valued.groupBy("product", "region", "month").agg(
         F.count(F.lit(1)).alias("n_values"), F.avg("value").alias("avg_value")
     )
+
+
+def melt_wide(df: DataFrame, ids: Sequence[str], var_name: str = "region", value_name: str = "value") -> DataFrame:
+    """Wide to long: one row per id row and other column, missing values kept.
+
+    The value columns must share one type (cast them first if they do not).
+    """
+    values = [c for c in df.columns if c not in ids]
+    return df.unpivot(list(ids), values, var_name, value_name)

@@ -109,6 +109,72 @@ def export_audit_sheet_name(name: str) -> str:
     return f"cur_{name}" if "dim_" in name else name
 
 
+def write_audit_workbook(spark: SparkSession, sheets, workbook: str, out_dir: str) -> list:
+    """Write ``(sheet name, DataFrame, row order)`` triples as one workbook, replacing an older file."""
+    from warehouse_kit.sources.workbook import write_workbooks
+
+    cells = None
+    for idx, (sheet, df, order) in enumerate(sheets):
+        part = audit_sheet_cells(df, workbook, sheet, idx, order)
+        cells = part if cells is None else cells.unionByName(part)
+    return write_workbooks(cells, out_dir).collect()
+
+
+def export_audits(
+    spark: SparkSession,
+    database: str,
+    version: str,
+    names,
+    kind: str,
+    out_dir: str,
+    suffix: str = "_audit",
+) -> DataFrame:
+    """One sheet per listed audit table in workbook ``<version><suffix>.xlsx``.
+
+    ``kind="fact"`` reads ``<version>_audit_00_fact_<name>`` into sheet ``<name>``;
+    ``kind="dim"`` reads ``<version>_audit_<name>`` into sheet ``<name>``, prefixed
+    with ``cur_`` when the name contains ``dim_``.  Rows are ordered by all columns.
+    Returns what was written.
+    """
+    from warehouse_kit.sources.catalog import read_version
+
+    sheets = []
+    for name in names:
+        if kind == "fact":
+            df, sheet = read_version(spark, database, version, f"audit_00_fact_{name}"), name
+        else:
+            df, sheet = read_version(spark, database, version, f"audit_{name}"), export_audit_sheet_name(name)
+        sheets.append((sheet, df, [F.col(c).asc_nulls_first() for c in df.columns]))
+    workbook = f"{version}{suffix}.xlsx"
+    written = write_audit_workbook(spark, sheets, workbook, out_dir)
+    return spark.createDataFrame(written, "book string, path string, n_sheets int, n_cells bigint")
+
+
+def publish_sql_audit(
+    spark: SparkSession,
+    path: str,
+    sql: str,
+    version: str,
+    client: str,
+    name: str,
+    database: str = DEFAULT_DATABASE,
+    params: dict | None = None,
+    jdbc: tuple[str, dict] | None = None,
+    preview_rows: int = 20,
+) -> DataFrame:
+    """Run ``sql`` over the Parquet data at ``path`` (view ``inputTable``) and store the result.
+
+    The table is ``<version>_<client>_<name>`` in ``database``, replaced when it
+    exists; with ``jdbc=(url, properties)`` the result also replaces the same
+    table in that database.  ``params`` bind ``:name`` markers in the SQL.
+    """
+    result = audit_ops.query_input(spark, spark.read.parquet(path), sql, **(params or {}))
+    stored = audit_ops.publish_audit(spark, result, database, version, client, name, preview_rows=preview_rows)
+    if jdbc:
+        audit_ops.write_jdbc(stored, jdbc[0], f"{version}_{client}_{name}", jdbc[1])
+    return stored
+
+
 def export_audit_workbook(
     spark: SparkSession,
     tables_dir: str,
@@ -118,18 +184,21 @@ def export_audit_workbook(
 ) -> DataFrame:
     """The version's audits in one workbook ``<version>_audit.xlsx``, one sheet each, read back as cells."""
     from warehouse_kit.session import run_dir
-    from warehouse_kit.sources.workbook import read_workbook_cells, write_workbooks
+    from warehouse_kit.sources.workbook import read_workbook_cells
 
     workbook = f"{version}_audit.xlsx"
     fact_gaps = publish_fact_gap_audit(spark, tables_dir, database, version)
     dim_gaps = publish_dim_gap_audit(spark, tables_dir, database, version)
-    cells = audit_sheet_cells(
-        fact_gaps, workbook, export_audit_sheet_name("fact_gaps"), 0, [F.col("lob_cd").asc_nulls_first()]
-    ).unionByName(
-        audit_sheet_cells(dim_gaps, workbook, export_audit_sheet_name("dim_gaps"), 1, [F.col("leaflkp"), F.col("lob_cd")])
-    )
     out_dir = out_dir or run_dir(spark, "audit-workbooks")
-    write_workbooks(cells, out_dir).collect()
+    write_audit_workbook(
+        spark,
+        [
+            (export_audit_sheet_name("fact_gaps"), fact_gaps, [F.col("lob_cd").asc_nulls_first()]),
+            (export_audit_sheet_name("dim_gaps"), dim_gaps, [F.col("leaflkp"), F.col("lob_cd")]),
+        ],
+        workbook,
+        out_dir,
+    )
     back = read_workbook_cells(spark, out_dir, pattern=workbook)
     return back.select(F.col("book").alias("workbook"), "sheet", "row_idx", "col_idx", "num", "text")
 

@@ -7,12 +7,13 @@ plugs in as :class:`~warehouse_kit.operators.geocode.HttpService`.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from warehouse_kit.functions import geo
 from warehouse_kit.operators import geocode as ops
 from warehouse_kit.session import run_dir, ship_package
+from warehouse_kit.sources.text_files import write_csv
 from warehouse_kit.tables import read_table
 
 ADDRESS_COLUMNS = ["addr_id", "address", "city", "province", "postal_code", "county", "country"]
@@ -147,7 +148,7 @@ SELECT request, attempts, status, error, body FROM looked
 """
 
 
-def _enrich(addresses: DataFrame, results: DataFrame) -> DataFrame:
+def _enrich(addresses: DataFrame, results: DataFrame, columns: list[str] | None = None) -> DataFrame:
     parsed = geo.parse_response(F.col("body"))
     fields = geo.first_result_fields(F.col("_p"))
     flat = results.select("request", "status", "error", parsed.alias("_p")).select(
@@ -159,23 +160,35 @@ def _enrich(addresses: DataFrame, results: DataFrame) -> DataFrame:
     )
     joined = addresses.join(flat, on="request", how="left")
     return joined.select(
-        *ADDRESS_COLUMNS,
+        *(columns or ADDRESS_COLUMNS),
         "formatted_address", "latitude", "longitude", "accuracy", "place_id", "type", "postcode",
         F.col("request").alias("input_string"),
         "number_of_results", "status", "error",
     )
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """Headed CSV folder replacing earlier output; values written as they are (no trimming)."""
-    (
-        df.write.mode("overwrite")
-        .option("header", True)
-        .option("escape", '"')
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .csv(path)
-    )
+def geocode_table(
+    df: DataFrame,
+    service,
+    request: Column | None = None,
+    canary: bool = True,
+    store: str | None = None,
+    output: str | None = None,
+) -> DataFrame:
+    """Any address table enriched with coordinates and match details, one lookup per distinct request.
+
+    ``request`` builds the service request from the row (default
+    ``address,county,country``).  Answers are stored under ``store`` before use;
+    with ``output`` the enriched table is also written as headed CSV.
+    """
+    if request is None:
+        request = geo.qualified_address(F.col("address"), F.col("county"), F.col("country"))
+    with_requests = df.withColumn("request", request)
+    results = ops.lookup(with_requests, service, max_attempts=3, canary=canary, store=store)
+    enriched = _enrich(with_requests, results, df.columns)
+    if output:
+        write_csv(enriched, output)
+    return enriched
 
 
 def geocode_addresses(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
@@ -184,11 +197,10 @@ def geocode_addresses(spark: SparkSession, tables_dir: str, output: str | None =
     The canary is checked before any other request; answers are stored before
     use; the enriched table is also written as headed CSV to ``output``.
     """
-    addresses = _requests(read_table(spark, tables_dir, "addresses"))
-    results = ops.lookup(addresses, _service(spark, tables_dir), max_attempts=3, canary=True)
-    enriched = _enrich(addresses, results)
-    write_csv(enriched, output or run_dir(spark, "geocoded-addresses"))
-    return enriched
+    addresses = read_table(spark, tables_dir, "addresses")
+    return geocode_table(
+        addresses, _service(spark, tables_dir), output=output or run_dir(spark, "geocoded-addresses")
+    )
 
 
 GEOCODE_ADDRESSES_SQL = f"""

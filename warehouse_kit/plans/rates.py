@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from warehouse_kit.operators import rates as ops
-from warehouse_kit.plans.geocode import write_csv
 from warehouse_kit.session import run_dir
+from warehouse_kit.sources.text_files import write_csv
 from warehouse_kit.sources.workbook import read_workbook_cells
 from warehouse_kit.tables import read_table
 

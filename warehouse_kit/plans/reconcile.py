@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -251,3 +253,73 @@ j AS (
   FROM lk l FULL OUTER JOIN rk r ON l.acct_key = r.acct_key)
 SELECT * FROM j WHERE change_type IS NOT NULL
 """
+
+
+# ---------------------------------------------------------------- any two datasets
+
+
+@dataclass
+class SchemaComparison:
+    """Both schemas, the columns on one side only, per-dataset sizes and the verdict."""
+
+    schemas: DataFrame
+    one_sided: DataFrame
+    sizes: DataFrame
+    same: bool
+
+
+def compare_schemas(spark: SparkSession, first: str, second: str, by: str = "fields") -> SchemaComparison:
+    """Compare the schemas of two Parquet datasets (files or folders) from their footers only.
+
+    Every footer on each side is read, so drift inside a folder shows as more
+    than one schema for a side.  ``by`` is ``"fields"`` (name and full type) or
+    ``"names"``.  A missing path raises.
+    """
+    datasets = {"left": first, "right": second}
+    table = parquet_meta.schema_table(spark, datasets).select("dataset", "ordinal", "name", "type", "nullable").distinct()
+    left = table.where(F.col("dataset") == "left")
+    right = table.where(F.col("dataset") == "right")
+    one_sided = ops.diff_columns(left, right, by=by)
+    return SchemaComparison(table, one_sided, parquet_meta.dataset_sizes(spark, datasets), one_sided.isEmpty())
+
+
+@dataclass
+class TableComparison:
+    """Value reconciliation of two datasets: aligned rows and the three reports."""
+
+    aligned: DataFrame
+    summary: DataFrame
+    columns: DataFrame
+    samples: DataFrame
+
+
+def compare_tables(
+    spark: SparkSession,
+    first: str,
+    second: str,
+    keys: list[str] | None = None,
+    abs_tol: float = 0.0,
+    rel_tol: float = 0.0,
+    samples: int = 10,
+) -> TableComparison:
+    """Reconcile two Parquet datasets by key, or by stored row position when no key is given.
+
+    Position only means something when both datasets were written in the same
+    order; prefer keys for anything that went through a shuffle.
+    """
+    if keys:
+        left, right = spark.read.parquet(first), spark.read.parquet(second)
+        pair_cols = list(keys)
+    else:
+        left, right = ops.with_row_position(spark, first), ops.with_row_position(spark, second)
+        pair_cols = ["position"]
+    aligned = ops.align_rows(left, right, keys=keys, abs_tol=abs_tol, rel_tol=rel_tol)
+    columns_equal = set(spark.read.parquet(first).columns) == set(spark.read.parquet(second).columns)
+    if not keys:
+        aligned = aligned.withColumn("occurrence", F.lit(1))
+    return TableComparison(
+        aligned,
+        ops.summary(aligned, columns_equal),
+        ops.column_report(aligned, left, right),
+        ops.samples(aligned, pair_cols, samples),
+    )
