@@ -82,3 +82,22 @@ def test_infer_feed_schema(spark, small_dir):
     common = {r.column_name: r.common_type for r in rows}
     assert ("balance____", "double") in types
     assert common["balance____"] == "double" and common["lob_cd"] == "string"
+
+
+def test_normalize_columns_and_collisions(spark):
+    df = spark.createDataFrame([(1, 2, 3)], "` Acct ID ` int, `Balance ($)` int, `x.y` int")
+    assert feed_src.normalize_columns(df).columns == ["acct_id", "balance____", "x.y"]
+    with pytest.raises(ValueError):
+        feed_src.normalize_columns(spark.createDataFrame([(1, 2)], "`A-B` int, `A B` int"))
+
+
+def test_positional_combine(spark, tmp_path):
+    src = tmp_path / "landing"
+    _write(src, "A.PAS_201801.txt", "ID|Code\n1|X\n")
+    _write(src, "B.PAS_201802.txt", "Ident|Kind\n2|Y\n")
+    headers = feed_src.landing_headers(spark, str(src), ingest.FEED_PATTERN)
+    read = feed_src.read_feed(spark, headers, by_name=False)
+    assert sorted(tuple(r) for r in read.rows.drop("_file").collect()) == [("1", "X"), ("2", "Y")]
+    _write(src, "C.PAS_201803.txt", "Code|ID\nZ|3\n")
+    with pytest.raises(ValueError):
+        feed_src.read_feed(spark, feed_src.landing_headers(spark, str(src), ingest.FEED_PATTERN), by_name=False)

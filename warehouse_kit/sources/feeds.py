@@ -79,9 +79,18 @@ def sniff_headers(files: DataFrame) -> DataFrame:
     return files.select("path").mapInPandas(read, "path string, header string")
 
 
+def normalize_columns(df: DataFrame) -> DataFrame:
+    """``df`` with every column name normalized (one rename); raises when two names collide."""
+    names = _unique_names([normalize_name(c) for c in df.columns], ",".join(df.columns))
+    return df.toDF(*names)
+
+
 def header_columns(header: str, sep: str) -> list[str]:
     """Normalized column names of a header; raises when two names normalize alike."""
-    names = [normalize_name(n) for n in header.split(sep)]
+    return _unique_names([normalize_name(n) for n in header.split(sep)], header)
+
+
+def _unique_names(names: list[str], header: str) -> list[str]:
     seen: dict[str, int] = {}
     for n in names:
         seen[n] = seen.get(n, 0) + 1
@@ -105,14 +114,17 @@ def read_feed(
     headers: Sequence[tuple[str, str]],
     sep: str = "|",
     numeric_columns: Sequence[str] = (),
+    by_name: bool = True,
 ) -> FeedRead:
     """Read headed delimited files given as ``(path, header)`` pairs into one table.
 
     Values stay text as written (empty fields are NULL) except
     ``numeric_columns``, cast to double.  Column order follows the first
-    file's header (path order), later columns appended.  ``rows`` carries the
-    source file in ``_file``; ``quarantine`` holds ``(path, line)`` of lines
-    with the wrong field count.
+    file's header (path order), later columns appended.  With
+    ``by_name=False`` files combine by position under the first header instead,
+    and a header that merely reorders the first one raises (its values would
+    land in the wrong columns).  ``rows`` carries the source file in ``_file``;
+    ``quarantine`` holds ``(path, line)`` of lines with the wrong field count.
     """
     groups: dict[str, list[str]] = {}
     expected: list[tuple[str, int]] = []
@@ -121,8 +133,17 @@ def read_feed(
         expected.append((path, len(header.split(sep))))
     order: list[str] = []
     frames = []
+    first_cols: list[str] | None = None
     for header, paths in sorted(groups.items(), key=lambda kv: kv[1][0]):
         cols = header_columns(header, sep)
+        if not by_name:
+            if first_cols is None:
+                first_cols = cols
+            elif sorted(cols) == sorted(first_cols) and cols != first_cols:
+                raise ValueError(f"header {header!r} reorders the first header; combine by name instead")
+            elif len(cols) != len(first_cols):
+                raise ValueError(f"header {header!r} has {len(cols)} fields, the first header {len(first_cols)}")
+            cols = first_cols
         for c in cols:
             if c not in order:
                 order.append(c)
