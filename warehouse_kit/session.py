@@ -31,7 +31,6 @@ def shared_dir(spark: SparkSession) -> str:
         return current.rstrip("/")
     local = tempfile.mkdtemp(prefix="warehouse-kit-")
     spark.sparkContext.setCheckpointDir(local)
-    spark.conf.set("spark.checkpoint.dir", local)
     return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
