@@ -168,3 +168,30 @@ SELECT f.src_file, f.line_no, f.lob_cd,
        CASE WHEN f.lob_cd IS NOT NULL AND trim(f.lob_cd, ' ') <> '' THEN m.leaflkp END AS leaflkp
 FROM pas_fact f LEFT JOIN members m ON f.lob_cd = m.lob_cd
 """
+
+
+def dimension_member_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of the staged fact each dimension member carries: rows and files, zero when unused.
+
+    The fact is reduced to counts per code and file before it meets the
+    dimension, so a hot code never travels as rows.
+    """
+    from pyspark.sql import functions as F
+
+    fact = read_table(spark, tables_dir, "pas_fact")
+    dim = read_table(spark, tables_dir, "lob_dim")
+    counts = dim_ops.code_counts(fact, "lob_cd", "src_file", usable_only=False)
+    members = dim.select(F.col("leaflkp").cast("bigint"), "lob_cd", F.col("iscurrent").cast("int")).distinct()
+    zero = F.lit(0).cast("bigint")
+    return members.join(counts, "lob_cd", "left").select(
+        "leaflkp", "lob_cd", "iscurrent",
+        F.coalesce("n_rows", zero).alias("n_rows"), F.coalesce("n_files", zero).alias("n_files"),
+    )
+
+
+DIMENSION_MEMBER_USAGE_SQL = """
+WITH members AS (SELECT DISTINCT leaflkp, lob_cd, iscurrent FROM lob_dim),
+counts AS (SELECT lob_cd, count(*) AS n_rows, count(DISTINCT src_file) AS n_files FROM pas_fact GROUP BY lob_cd)
+SELECT m.leaflkp, m.lob_cd, m.iscurrent, coalesce(c.n_rows, 0) AS n_rows, coalesce(c.n_files, 0) AS n_files
+FROM members m LEFT JOIN counts c ON c.lob_cd = m.lob_cd
+"""

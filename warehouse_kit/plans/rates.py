@@ -146,3 +146,32 @@ WITH {_RATE_CTES}
 SELECT product, region, strftime(rate_date, '%Y%m') AS month, count(*) AS n_values, avg(value) AS avg_value
 FROM long WHERE value IS NOT NULL GROUP BY ALL
 """
+
+
+def rate_month_over_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Month-end rate of every workbook series with the previous month's and the change.
+
+    A window per series (workbook, product, region) over its months; series
+    are short, so no series is large.
+    """
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    ends = ops.month_end_values(ops.grid_to_long(_cells(spark, tables_dir), AS_OF, EXCLUDED_SHEETS))
+    series = Window.partitionBy("book", "product", "region").orderBy("month")
+    return ends.select(
+        "book", "product", "region", "month", "value",
+        F.lag("month").over(series).alias("prev_month"),
+        F.lag("value").over(series).alias("prev_value"),
+    ).withColumn("change", F.col("value") - F.col("prev_value"))
+
+
+RATE_MONTH_OVER_MONTH_SQL = f"""
+WITH {_RATE_CTES},
+ends AS (SELECT book, product, region, strftime(rate_date, '%Y%m') AS month, arg_max(value, rate_date) AS value
+         FROM long WHERE value IS NOT NULL GROUP BY ALL)
+SELECT book, product, region, month, value,
+       lag(month) OVER w AS prev_month, lag(value) OVER w AS prev_value,
+       value - lag(value) OVER w AS change
+FROM ends WINDOW w AS (PARTITION BY book, product, region ORDER BY month)
+"""
