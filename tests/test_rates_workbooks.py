@@ -128,3 +128,11 @@ def test_export_replaces_previous_workbook(spark, small_dir, tmp_path):
     second = audit.export_audit_workbook(spark, small_dir, out_dir=str(tmp_path)).count()
     assert first == second
     assert [f for f in os.listdir(tmp_path) if not f.startswith(".")] == ["v201812_audit.xlsx"]
+
+
+def test_decoding_in_chunks_gives_the_same_cells():
+    chunks = list(wb.iter_workbook_cells("h.xlsx", _hand_workbook(), chunk_rows=2))
+    assert [len(c) for c in chunks] == [2, 2]
+    whole = wb.decode_workbook("h.xlsx", _hand_workbook())
+    joined = __import__("pandas").concat(chunks, ignore_index=True)
+    assert joined.fillna(-1).equals(whole.fillna(-1))

@@ -84,9 +84,30 @@ def _texts(el) -> str:
     return "".join(t.text or "" for t in el.iter(f"{{{_NS}}}t"))
 
 
-def decode_workbook(book: str, content: bytes) -> pd.DataFrame:
-    """Every present cell of every sheet of one ``.xlsx`` file."""
-    rows = []
+_CELL_COLUMNS = ["book", "sheet_idx", "sheet", "row_idx", "col_idx", "num", "text", "date1904"]
+
+
+def _cell_value(cell, shared: list[str]):
+    kind = cell.get("t", "n")
+    v = cell.find(f"{{{_NS}}}v")
+    if kind == "s" and v is not None:
+        return None, shared[int(v.text)]
+    if kind == "inlineStr":
+        is_el = cell.find(f"{{{_NS}}}is")
+        return None, _decode_text(_texts(is_el)) if is_el is not None else ""
+    if kind in ("str", "e") and v is not None:
+        return None, _decode_text(v.text or "")
+    if v is not None and v.text not in (None, ""):
+        return float(v.text), None
+    return None, None
+
+
+def iter_workbook_cells(book: str, content: bytes, chunk_rows: int = 100_000) -> Iterator[pd.DataFrame]:
+    """Every present cell of every sheet of one ``.xlsx`` file, in chunks of at most ``chunk_rows``.
+
+    Sheets are parsed as a stream of XML events and finished rows are dropped,
+    so memory holds the file bytes, the shared strings and one chunk of cells.
+    """
     with zipfile.ZipFile(io.BytesIO(content)) as zf:
         wb = ET.fromstring(zf.read("xl/workbook.xml"))
         pr = wb.find(f"{{{_NS}}}workbookPr")
@@ -95,35 +116,45 @@ def decode_workbook(book: str, content: bytes) -> pd.DataFrame:
         targets = {r.get("Id"): r.get("Target") for r in rels.iter(f"{{{_PKG_REL_NS}}}Relationship")}
         shared: list[str] = []
         if "xl/sharedStrings.xml" in zf.namelist():
-            sst = ET.fromstring(zf.read("xl/sharedStrings.xml"))
-            shared = [_decode_text(_texts(si)) for si in sst.iter(f"{{{_NS}}}si")]
+            with zf.open("xl/sharedStrings.xml") as fh:
+                for _, el in ET.iterparse(fh, events=("end",)):
+                    if el.tag == f"{{{_NS}}}si":
+                        shared.append(_decode_text(_texts(el)))
+                        el.clear()
         sheets = wb.find(f"{{{_NS}}}sheets")
+        rows: list[tuple] = []
+        row_tag, cell_tag = f"{{{_NS}}}row", f"{{{_NS}}}c"
         for sheet_idx, sh in enumerate(sheets.iter(f"{{{_NS}}}sheet") if sheets is not None else []):
             target = targets[sh.get(f"{{{_REL_NS}}}id")]
             part = target.lstrip("/") if target.startswith("/") else "xl/" + target
-            root = ET.fromstring(zf.read(part))
             name = sh.get("name")
-            for r_i, row in enumerate(root.iter(f"{{{_NS}}}row")):
-                row_no = int(row.get("r")) - 1 if row.get("r") else r_i
-                for c_i, cell in enumerate(row.iter(f"{{{_NS}}}c")):
-                    ref = cell.get("r")
-                    r, c = parse_ref(ref) if ref else (row_no, c_i)
-                    kind = cell.get("t", "n")
-                    v = cell.find(f"{{{_NS}}}v")
-                    num, text = None, None
-                    if kind == "s" and v is not None:
-                        text = shared[int(v.text)]
-                    elif kind == "inlineStr":
-                        is_el = cell.find(f"{{{_NS}}}is")
-                        text = _decode_text(_texts(is_el)) if is_el is not None else ""
-                    elif kind in ("str", "e") and v is not None:
-                        text = _decode_text(v.text or "")
-                    elif kind == "b" and v is not None:
-                        num = float(v.text)
-                    elif v is not None and v.text not in (None, ""):
-                        num = float(v.text)
-                    rows.append((book, sheet_idx, name, r, c, num, text, date1904))
-    return pd.DataFrame(rows, columns=["book", "sheet_idx", "sheet", "row_idx", "col_idx", "num", "text", "date1904"])
+            row_no, col_no = -1, -1
+            with zf.open(part) as fh:
+                for event, el in ET.iterparse(fh, events=("start", "end")):
+                    if event == "start":
+                        if el.tag == row_tag:
+                            row_no = int(el.get("r")) - 1 if el.get("r") else row_no + 1
+                            col_no = -1
+                        continue
+                    if el.tag == cell_tag:
+                        ref = el.get("r")
+                        r, c = parse_ref(ref) if ref else (row_no, col_no + 1)
+                        col_no = c
+                        num, text = _cell_value(el, shared)
+                        rows.append((book, sheet_idx, name, r, c, num, text, date1904))
+                        if len(rows) >= chunk_rows:
+                            yield pd.DataFrame(rows, columns=_CELL_COLUMNS)
+                            rows = []
+                    elif el.tag == row_tag:
+                        el.clear()
+        if rows:
+            yield pd.DataFrame(rows, columns=_CELL_COLUMNS)
+
+
+def decode_workbook(book: str, content: bytes) -> pd.DataFrame:
+    """Every present cell of every sheet of one ``.xlsx`` file, as one pandas frame."""
+    parts = list(iter_workbook_cells(book, content))
+    return pd.concat(parts, ignore_index=True) if parts else pd.DataFrame(columns=_CELL_COLUMNS)
 
 
 def read_workbook_cells(spark: SparkSession, path: str, pattern: str = "*.xlsx") -> DataFrame:
@@ -143,7 +174,7 @@ def read_workbook_cells(spark: SparkSession, path: str, pattern: str = "*.xlsx")
                 full = local_path(uri)
                 base = local_path(root)
                 book = full[len(base) + 1:] if full.startswith(base + "/") else os.path.basename(full)
-                yield decode_workbook(book, bytes(content))
+                yield from iter_workbook_cells(book, bytes(content))
 
     return files.select("path", "content").mapInPandas(decode, CELL_SCHEMA)
 
