@@ -7,6 +7,7 @@ import io
 import os
 import zipfile
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -134,5 +135,5 @@ def test_decoding_in_chunks_gives_the_same_cells():
     chunks = list(wb.iter_workbook_cells("h.xlsx", _hand_workbook(), chunk_rows=2))
     assert [len(c) for c in chunks] == [2, 2]
     whole = wb.decode_workbook("h.xlsx", _hand_workbook())
-    joined = __import__("pandas").concat(chunks, ignore_index=True)
+    joined = pd.concat(chunks, ignore_index=True)
     assert joined.fillna(-1).equals(whole.fillna(-1))

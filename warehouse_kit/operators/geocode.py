@@ -174,6 +174,19 @@ def read_store(spark: SparkSession, store: str) -> DataFrame | None:
     return stored.dropDuplicates(["request"]).select(*RESULT_COLUMNS)
 
 
+def not_yet_stored(wanted: DataFrame, stored: DataFrame | None) -> DataFrame:
+    """Requests of ``wanted`` that the store does not hold.
+
+    The (small) wanted set is matched against the (growing) store with a semi
+    join, which the planner can run by broadcasting the wanted side and
+    scanning the store once; the anti join then only sees small inputs.
+    """
+    if stored is None:
+        return wanted
+    held = stored.select("request").join(wanted.select("request"), "request", "left_semi")
+    return wanted.join(held, "request", "left_anti")
+
+
 def resumable_lookup(
     requests: DataFrame,
     service,
@@ -194,7 +207,7 @@ def resumable_lookup(
     spark = requests.sparkSession
     wanted = requests.select("request").where(F.col("request").isNotNull()).distinct()
     stored = read_store(spark, store)
-    remaining = wanted if stored is None else wanted.join(stored.select("request"), "request", "left_anti")
+    remaining = not_yet_stored(wanted, stored)
     scratch = run_dir(spark, "lookup-pending")
     numbered = assign_dense_keys(remaining, "request", "_n")
     numbered.withColumn("_batch", ((F.col("_n") - 1) / batch_size).cast("bigint")).select(

@@ -38,7 +38,7 @@ def start_geocode_stream(
         with_requests = to_requests(batch)
         wanted = with_requests.select("request").where(F.col("request").isNotNull()).distinct()
         stored = lookup_ops.read_store(spark, store)
-        new = wanted if stored is None else wanted.join(stored.select("request"), "request", "left_anti")
+        new = lookup_ops.not_yet_stored(wanted, stored)
         if new.limit(1).count():
             answers = run_dir(spark, f"stream-answers-{batch_id}")
             lookup_ops.lookup(new, service, canary=True, store=answers).coalesce(1).write.mode("append").parquet(store)
