@@ -8,7 +8,6 @@ import hmac
 import json
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.conftest import assert_same_rows, duck_for
 from warehouse_kit.functions import geo

@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.conftest import rows_of_spark
 from warehouse_kit.operators.rates import melt_wide

@@ -9,7 +9,6 @@ import zipfile
 
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from tests.conftest import assert_same_rows, duck_for, rows_of_spark
 from warehouse_kit.operators import rates as ops
