@@ -101,3 +101,13 @@ def test_positional_combine(spark, tmp_path):
     _write(src, "C.PAS_201803.txt", "Code|ID\nZ|3\n")
     with pytest.raises(ValueError):
         feed_src.read_feed(spark, feed_src.landing_headers(spark, str(src), ingest.FEED_PATTERN), by_name=False)
+
+
+def test_registering_again_points_at_the_new_output(spark, tmp_path):
+    src = _landing(tmp_path)
+    n_first = ingest.ingest_feed(spark, src, str(tmp_path / "out1"), database="test_feeds", table="again").count()
+    _write(src, "J.PAS_201901.txt", " Acct ID |LOB-CD|Balance ($)|As Of Date\n9|NEW|1|2019-01-31\n")
+    second = ingest.ingest_feed(spark, src, str(tmp_path / "out2"), database="test_feeds", table="again")
+    assert n_first == 4 and second.count() == 5
+    assert spark.table("test_feeds.again").count() == 5
+    assert spark.read.parquet(str(tmp_path / "out1")).count() == 4

@@ -38,15 +38,15 @@ def register_table(
     """
     ensure_database(spark, database)
     qualified = f"{_quote(database)}.{_quote(table)}"
-    if spark.catalog.tableExists(f"{database}.{table}"):
-        spark.sql(f"REFRESH TABLE {qualified}")
-    elif schema is not None:
+    # The entry is external (its files stay when it is dropped), so re-pointing it is a drop and create.
+    spark.sql(f"DROP TABLE IF EXISTS {qualified}")
+    location = path.replace("'", "\\'")
+    if schema is not None:
         cols = ", ".join(f"{_quote(f.name)} {f.dataType.simpleString()}" for f in schema.fields)
         parts = f" PARTITIONED BY ({_quote(partition_col)})" if partition_col else ""
-        location = path.replace("'", "\\'")
         spark.sql(f"CREATE TABLE {qualified} ({cols}) USING parquet{parts} LOCATION '{location}'")
     else:
-        spark.catalog.createTable(f"{database}.{table}", path=path, source="parquet")
+        spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION '{location}'")
     if partition_col:
         spark.catalog.recoverPartitions(f"{database}.{table}")
     return spark.table(f"{database}.{table}")
