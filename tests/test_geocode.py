@@ -161,3 +161,21 @@ def test_http_service_paces_and_isolates_errors(spark):
     reqs = spark.createDataFrame([("a",), ("boom",), ("c",)], "request string")
     got = {r.request: (r.http_status, r.body is not None) for r in service.respond(reqs, 1).collect()}
     assert got == {"a": (200, True), "boom": (None, False), "c": (200, True)}
+
+
+def test_live_url_builder_signs_like_the_column_function():
+    build = geo.request_url_for(plans.SIGNED_BASE_URL, {"client": plans.SIGNED_CLIENT}, plans.DEMO_SECRET, encode=False)
+    url = build("1+Main+St+Town+ON+A1A+1A1")
+    base, sig = url.split("&signature=")
+    assert sig == _hmac_reference(base, plans.DEMO_SECRET)
+    plain = geo.request_url_for("https://x.invalid/geocode/json")("12 Rue & Co #3")
+    assert plain == "https://x.invalid/geocode/json?address=12+Rue+%26+Co+%233"
+
+
+def test_backoff_waits_between_rounds(spark):
+    waits = []
+    service = _recorded(spark, [("a", 1, 200, QUOTA), ("a", 2, 200, _ok("A"))])
+    reqs = spark.createDataFrame([("a",)], "request string")
+    got = ops.lookup(reqs, service, canary=False, backoff=1800.0, sleep=waits.append).collect()
+    assert [(r.attempts, r.status) for r in got] == [(2, "OK")]
+    assert waits == [1800.0]

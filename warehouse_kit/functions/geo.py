@@ -152,3 +152,19 @@ def first_result_fields(parsed: Column) -> dict[str, Column]:
 def result_count(parsed: Column) -> Column:
     """Number of results; NULL without a readable body or a results array."""
     return F.when(parsed["results"].isNotNull(), F.size(parsed["results"]))
+
+
+def request_url_for(
+    base_url: str, params: Mapping[str, str] | None = None, secret: str | None = None, encode: bool = True
+):
+    """A Python function turning a request string into its (optionally signed) URL, for live services."""
+    from urllib.parse import quote_plus
+
+    key = base64.urlsafe_b64decode(secret.encode("ascii")) if secret else None
+    tail = "".join(f"&{k}={v}" for k, v in (params or {}).items())
+
+    def build(request: str) -> str:
+        url = f"{base_url}?address={quote_plus(request) if encode else request}{tail}"
+        return f"{url}&signature={url_signature(url, key)}" if key is not None else url
+
+    return build

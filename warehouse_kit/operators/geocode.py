@@ -45,6 +45,22 @@ class RecordedService:
         return pending.select("request").join(answers, on="request", how="left")
 
 
+def http_transport(timeout: float = 50.0) -> Callable[[str], tuple[int | None, str | None]]:
+    """A transport for :class:`HttpService` doing one GET with ``timeout`` seconds."""
+
+    def get(url: str) -> tuple[int | None, str | None]:
+        import urllib.error
+        import urllib.request
+
+        try:
+            with urllib.request.urlopen(url, timeout=timeout) as resp:
+                return resp.status, resp.read().decode("utf-8")
+        except urllib.error.HTTPError as err:
+            return err.code, err.read().decode("utf-8", errors="replace")
+
+    return get
+
+
 class HttpService:
     """A live endpoint called from executors.
 
@@ -127,6 +143,8 @@ def lookup(
     max_attempts: int = 3,
     canary: bool = True,
     store: str | None = None,
+    backoff: float = 0.0,
+    sleep: Callable[[float], None] = time.sleep,
 ) -> DataFrame:
     """One result row per distinct non-null request: ``request, attempts, status, error, body``.
 
@@ -135,7 +153,8 @@ def lookup(
     ``no_response`` (no answer or no body), ``unreadable`` (not JSON),
     ``quota`` (still over quota after the last attempt) or NULL.  Every
     round's answers are written to ``store`` (a fresh folder when not given)
-    and read back before use.
+    and read back before use.  Before a retry round the job waits ``backoff``
+    seconds on the driver (no executor is held while waiting).
     """
     spark = requests.sparkSession
     store = store or run_dir(spark, "lookup-answers")
@@ -159,6 +178,10 @@ def lookup(
         if last:
             break
         pending = answers.where(quota).select("request")
+        if backoff:
+            if pending.isEmpty():
+                break
+            sleep(backoff)
     out = finals[0]
     for f in finals[1:]:
         out = out.unionByName(f)
