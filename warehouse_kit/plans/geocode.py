@@ -280,13 +280,13 @@ def stream_geocode_new_addresses(
     max_files: int | None = None,
 ) -> DataFrame:
     """Addresses geocoded as they arrive, each request looked up the first time it appears only."""
-    from warehouse_kit.streaming.fact_stream import read_stream
+    from warehouse_kit.streaming.fact_stream import read_stream, table_stream_path
     from warehouse_kit.streaming.geocode_stream import start_geocode_stream
 
     work = run_dir(spark, "stream-geocode")
     store, output = store or f"{work}/store", output or f"{work}/enriched"
     schema = read_table(spark, tables_dir, "addresses").schema
-    stream = read_stream(spark, tables_dir, schema, glob="addresses.parquet", max_files=max_files)
+    stream = read_stream(spark, table_stream_path(tables_dir, "addresses"), schema, max_files=max_files)
     query = start_geocode_stream(
         spark, stream, _service(spark, tables_dir), _requests, _enrich, store, output, checkpoint or f"{work}/checkpoint"
     )

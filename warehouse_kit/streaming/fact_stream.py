@@ -12,14 +12,21 @@ from warehouse_kit.session import run_dir
 from warehouse_kit.tables import read_table, table_path
 
 
-def read_stream(spark: SparkSession, folder: str, schema, glob: str | None = None, max_files: int | None = None) -> DataFrame:
-    """Parquet files arriving in ``folder`` as a stream (only names matching ``glob``)."""
+def read_stream(spark: SparkSession, path: str, schema, max_files: int | None = None) -> DataFrame:
+    """Parquet files arriving under ``path`` (a folder or a glob) as a stream."""
     reader = spark.readStream.schema(schema)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    return reader.parquet(path)
+
+
+def table_stream_path(tables_dir: str, name: str) -> str:
+    """Stream path of table ``name``: a glob matching exactly ``<name>.parquet``.
+
+    A file stream needs a folder or a glob; the glob matches the table whether
+    it is one file or a folder of part files.
+    """
+    return f"{tables_dir.rstrip('/')}/{name}.parque[t]"
 
 
 def _publish_complete(output: str):
@@ -69,7 +76,7 @@ def stream_unmapped_code_counts(
     work = run_dir(spark, "stream-unmapped")
     output = output or f"{work}/counts"
     schema = read_table(spark, tables_dir, "pas_fact").schema
-    stream = read_stream(spark, tables_dir, schema, glob="pas_fact.parquet")
+    stream = read_stream(spark, table_stream_path(tables_dir, "pas_fact"), schema)
     dim = spark.read.parquet(table_path(tables_dir, "lob_dim"))
     run_complete(unmapped_code_counts(stream, dim), output, checkpoint or f"{work}/checkpoint").awaitTermination()
     return spark.read.parquet(output)
@@ -82,7 +89,7 @@ def stream_balance_by_month(
     work = run_dir(spark, "stream-balance")
     output = output or f"{work}/totals"
     schema = read_table(spark, tables_dir, "pas_fact").schema
-    stream = read_stream(spark, tables_dir, schema, glob="pas_fact.parquet")
+    stream = read_stream(spark, table_stream_path(tables_dir, "pas_fact"), schema)
     run_complete(balance_by_month(stream), output, checkpoint or f"{work}/checkpoint").awaitTermination()
     return spark.read.parquet(output)
 
