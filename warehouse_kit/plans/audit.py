@@ -204,8 +204,8 @@ def export_audit_workbook(
 
 
 EXPORT_AUDIT_WORKBOOK_SQL = f"""
-WITH fg AS (SELECT row_number() OVER (ORDER BY lob_cd ASC NULLS FIRST) AS r, * FROM ({PUBLISH_FACT_GAP_AUDIT_SQL})),
-dg AS (SELECT row_number() OVER (ORDER BY leaflkp, lob_cd) AS r, * FROM ({PUBLISH_DIM_GAP_AUDIT_SQL}))
+WITH fg AS (SELECT CAST(row_number() OVER (ORDER BY lob_cd ASC NULLS FIRST) AS INTEGER) AS r, * FROM ({PUBLISH_FACT_GAP_AUDIT_SQL})),
+dg AS (SELECT CAST(row_number() OVER (ORDER BY leaflkp, lob_cd) AS INTEGER) AS r, * FROM ({PUBLISH_DIM_GAP_AUDIT_SQL}))
 SELECT 'v201812_audit.xlsx' AS workbook, 'fact_gaps' AS sheet, 0 AS row_idx, c AS col_idx, NULL::DOUBLE AS num, n AS text
 FROM (VALUES (0, 'lob_cd'), (1, 'n_rows'), (2, 'n_files')) t(c, n)
 UNION ALL SELECT 'v201812_audit.xlsx', 'fact_gaps', r, 0, NULL, lob_cd FROM fg WHERE lob_cd IS NOT NULL
