@@ -64,9 +64,7 @@ def _norm(v):
     if v is None:
         return None
     if isinstance(v, float):
-        if math.isnan(v):
-            return "NaN"
-        return round(v, 6)
+        return "NaN" if math.isnan(v) else v
     if hasattr(v, "item") and not isinstance(v, (str, bytes)):
         try:
             return _norm(v.item())
@@ -75,21 +73,43 @@ def _norm(v):
     if isinstance(v, pd.Timestamp):
         return v.to_pydatetime().replace(tzinfo=None)
     if hasattr(v, "as_tuple") and hasattr(v, "quantize"):
-        return round(float(v), 6)
+        return float(v)
     return v
 
 
+def _sort_key(row: tuple) -> str:
+    return repr(tuple(round(x, 6) if isinstance(x, float) else x for x in row))
+
+
 def rows_of_spark(df) -> list[tuple]:
-    return sorted((tuple(_norm(x) for x in r) for r in df.collect()), key=repr)
+    return sorted((tuple(_norm(x) for x in r) for r in df.collect()), key=_sort_key)
 
 
 def rows_of_duck(con, sql: str) -> list[tuple]:
     res = con.execute(sql).fetchall()
-    return sorted((tuple(_norm(x) for x in r) for r in res), key=repr)
+    return sorted((tuple(_norm(x) for x in r) for r in res), key=_sort_key)
+
+
+def _same_value(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    return a == b
+
+
+def _same_rows(got: list[tuple], want: list[tuple]) -> bool:
+    return len(got) == len(want) and all(
+        len(g) == len(w) and all(_same_value(a, b) for a, b in zip(g, w)) for g, w in zip(got, want)
+    )
 
 
 def assert_same_rows(spark_df, con, sql: str) -> None:
     got = rows_of_spark(spark_df)
     want = rows_of_duck(con, sql)
     assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
-    assert got == want
+    if not _same_rows(got, want):
+        # Rows whose float differs only past the sort rounding may sort apart: match them greedily.
+        unmatched = list(want)
+        for g in got:
+            hit = next((i for i, w in enumerate(unmatched) if len(g) == len(w) and all(_same_value(a, b) for a, b in zip(g, w))), None)
+            assert hit is not None, f"row {g} not expected"
+            unmatched.pop(hit)
