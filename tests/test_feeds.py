@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.conftest import assert_same_rows, duck_for
 from warehouse_kit.plans import ingest
@@ -111,3 +112,47 @@ def test_registering_again_points_at_the_new_output(spark, tmp_path):
     assert n_first == 4 and second.count() == 5
     assert spark.table("test_feeds.again").count() == 5
     assert spark.read.parquet(str(tmp_path / "out1")).count() == 4
+
+
+def test_infer_types_on_odd_values(spark):
+    from warehouse_kit.operators.infer import infer_types
+
+    values = [
+        ("ints", "1"), ("ints", " -7 "), ("ints", None),
+        ("big", "1"), ("big", "99999999999"),
+        ("dbl", "1.5"), ("dbl", "2"), ("dbl", "NaN"),
+        ("dates", "2018-01-31"), ("dates", "2018-02-28"),
+        ("text", "A-0001234"), ("text", "12"),
+        ("flags", "true"), ("flags", "FALSE"),
+        ("empty", None),
+    ]
+    df = spark.createDataFrame(values, "col string, value string")
+    got = {r.col: r.data_type for r in infer_types(df, ["col"]).collect()}
+    assert got == {"ints": "int", "big": "bigint", "dbl": "double", "dates": "date", "text": "string",
+                   "flags": "boolean", "empty": "string"}
+
+
+def test_common_type_widens(spark):
+    from warehouse_kit.operators.infer import widest_type
+
+    rows = [(["int", "bigint"],), (["int", "double"],), (["date", "int"],), (["string"],), (["int", "int"],)]
+    got = [r[0] for r in spark.createDataFrame(rows, "t array<string>").select(widest_type(F.col("t"))).collect()]
+    assert got == ["bigint", "double", "string", "string", "int"]
+
+
+def test_monthly_refresh_steps(spark, small_dir, tmp_path):
+    from warehouse_kit.plans.refresh import monthly_refresh
+    from warehouse_kit.sources.workbook import read_workbook_cells
+
+    src = _landing(tmp_path)
+    prev = spark.read.parquet(os.path.join(small_dir, "lob_dim.parquet"))
+    fact = spark.read.parquet(os.path.join(small_dir, "pas_fact.parquet"))
+    steps = {r.step: r for r in monthly_refresh(
+        spark, src, str(tmp_path / "staged"), prev, fact, str(tmp_path / "wb"), database="refresh_test", version="v209901"
+    ).collect()}
+    assert list(steps) == ["ingest", "extend_dimension", "fact_gap_audit", "dim_gap_audit", "export_workbook"]
+    assert steps["ingest"].n_rows == 4
+    assert steps["extend_dimension"].n_rows == spark.table("refresh_test.v209901_dim_pas_lob").count()
+    cells = read_workbook_cells(spark, str(tmp_path / "wb"))
+    assert cells.count() == steps["export_workbook"].n_rows
+    assert {r.sheet for r in cells.select("sheet").distinct().collect()} == {"fact_gaps", "cur_dim_gaps"}
