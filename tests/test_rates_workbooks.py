@@ -134,5 +134,8 @@ def test_decoding_in_chunks_gives_the_same_cells():
     chunks = list(wb.iter_workbook_cells("h.xlsx", _hand_workbook(), chunk_rows=2))
     assert [len(c) for c in chunks] == [2, 2]
     whole = wb.decode_workbook("h.xlsx", _hand_workbook())
-    joined = pd.concat(chunks, ignore_index=True)
-    assert joined.fillna(-1).equals(whole.fillna(-1))
+
+    def rows(frame):
+        return [tuple(None if pd.isna(v) else v for v in r) for r in frame.itertuples(index=False)]
+
+    assert [r for c in chunks for r in rows(c)] == rows(whole)

@@ -153,8 +153,8 @@ def iter_workbook_cells(book: str, content: bytes, chunk_rows: int = 100_000) ->
 
 def decode_workbook(book: str, content: bytes) -> pd.DataFrame:
     """Every present cell of every sheet of one ``.xlsx`` file, as one pandas frame."""
-    parts = list(iter_workbook_cells(book, content))
-    return pd.concat(parts, ignore_index=True) if parts else pd.DataFrame(columns=_CELL_COLUMNS)
+    parts = list(iter_workbook_cells(book, content, chunk_rows=1 << 62))
+    return parts[0] if parts else pd.DataFrame(columns=_CELL_COLUMNS)
 
 
 def read_workbook_cells(spark: SparkSession, path: str, pattern: str = "*.xlsx") -> DataFrame:
