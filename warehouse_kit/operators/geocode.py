@@ -197,6 +197,15 @@ def read_store(spark: SparkSession, store: str) -> DataFrame | None:
     return stored.dropDuplicates(["request"]).select(*RESULT_COLUMNS)
 
 
+def commit_to_store(results: DataFrame, store: str, commit: str) -> None:
+    """Store results as their own commit folder ``<store>/commit=<commit>``.
+
+    Each commit is written alone (rewriting it on a retry is harmless), so
+    several commits can be written at the same time.
+    """
+    results.select(*RESULT_COLUMNS).coalesce(1).write.mode("overwrite").parquet(f"{store}/commit={commit}")
+
+
 def not_yet_stored(wanted: DataFrame, stored: DataFrame | None) -> DataFrame:
     """Requests of ``wanted`` that the store does not hold.
 
@@ -218,36 +227,46 @@ def resumable_lookup(
     max_attempts: int = 3,
     canary: bool = True,
     max_batches: int | None = None,
+    concurrent_batches: int = 1,
 ) -> DataFrame:
     """Look up requests not yet in ``store``, committing results every ``batch_size`` requests.
 
     Remaining requests are numbered in request order (without a single-task
-    window) and processed batch by batch; each batch's results are appended
-    to the store as one commit.  A stop loses at most the batch in flight; a
-    restart skips every stored request.  ``max_batches`` stops early on
-    purpose (a planned partial run).  Returns the store's content.
+    window) and processed batch by batch; each batch's results are one commit
+    of the store.  A stop loses at most the batches in flight; a restart skips
+    every stored request.  ``concurrent_batches`` runs that many batches as
+    concurrent Spark jobs (a live service's rate then applies per batch).
+    ``max_batches`` stops early on purpose (a planned partial run).  Returns
+    the store's content.
     """
+    from concurrent.futures import ThreadPoolExecutor
+
     spark = requests.sparkSession
     wanted = requests.select("request").where(F.col("request").isNotNull()).distinct()
-    stored = read_store(spark, store)
-    remaining = not_yet_stored(wanted, stored)
+    remaining = not_yet_stored(wanted, read_store(spark, store))
     scratch = run_dir(spark, "lookup-pending")
+    run = scratch.rsplit("-", 1)[-1]
     numbered = assign_dense_keys(remaining, "request", "_n")
     numbered.withColumn("_batch", ((F.col("_n") - 1) / batch_size).cast("bigint")).select(
         "request", "_batch"
     ).repartitionByRange("_batch").sortWithinPartitions("_batch").write.parquet(f"{scratch}/pending")
     pending = spark.read.parquet(f"{scratch}/pending")
-    n_batches = pending.agg(F.max("_batch")).first()[0]
-    checked = not canary
-    done = 0
-    for b in range(0 if n_batches is None else n_batches + 1):
-        if max_batches is not None and done >= max_batches:
-            break
-        if not checked:
-            check_canary(spark, service)
-            checked = True
+    last = pending.agg(F.max("_batch")).first()[0]
+    batches = [] if last is None else list(range(last + 1))
+    if max_batches is not None:
+        batches = batches[:max_batches]
+    if batches and canary:
+        check_canary(spark, service)
+
+    def run_batch(b: int) -> None:
         batch = pending.where(F.col("_batch") == b).select("request")
         result = lookup(batch, service, max_attempts, canary=False, store=f"{scratch}/answers-{b}")
-        result.coalesce(1).write.mode("append").parquet(store)
-        done += 1
+        commit_to_store(result, store, f"{run}-{b:06d}")
+
+    if concurrent_batches > 1:
+        with ThreadPoolExecutor(max_workers=concurrent_batches) as pool:
+            list(pool.map(run_batch, batches))
+    else:
+        for b in batches:
+            run_batch(b)
     return read_store(spark, store)

@@ -62,33 +62,39 @@ def quality_profile(df: DataFrame) -> DataFrame:
 def column_stats(df: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Per column: simple type name, exact rows and NULLs, approximate distinct count, longest string.
 
-    Every value is turned into ``(column ordinal, value as text)`` and one
-    grouped aggregation keeps a HyperLogLog++ sketch (relative standard
+    Every value becomes ``(column ordinal, 64-bit hash of the value, length)``
+    and one grouped aggregation keeps a HyperLogLog++ sketch (relative standard
     deviation ``rsd``) per column and task, so only one small sketch per column
-    and task is shuffled.  NaN values count as one value.
+    and task is shuffled.  Hashing avoids formatting values as text; NaN counts
+    as one value and -0.0 as 0.0.
     """
     fields = df.schema.fields
-    pairs = F.array(
-        *[F.struct(F.lit(i).alias("i"), F.col(f"`{f.name}`").cast("string").alias("v")) for i, f in enumerate(fields)]
-    )
-    long = df.select(F.explode(pairs).alias("_p")).select("_p.i", "_p.v")
+
+    def entry(i: int, f: T.StructField) -> F.Column:
+        c = F.col(f"`{f.name}`")
+        if _is_float(f.dataType):
+            c = F.when(c == 0.0, F.lit(0.0).cast(f.dataType)).otherwise(c)
+        length = F.char_length(c) if isinstance(f.dataType, T.StringType) else F.lit(None).cast("int")
+        return F.struct(
+            F.lit(i).alias("i"),
+            F.col(f"`{f.name}`").isNull().alias("is_null"),
+            F.when(c.isNotNull(), F.xxhash64(c)).alias("h"),
+            length.alias("len"),
+        )
+
+    long = df.select(F.explode(F.array(*[entry(i, f) for i, f in enumerate(fields)])).alias("_p")).select("_p.*")
     per_col = long.groupBy("i").agg(
         F.count(F.lit(1)).alias("n_rows"),
-        F.count_if(F.col("v").isNull()).alias("n_null"),
-        F.approx_count_distinct("v", rsd).cast("bigint").alias("approx_distinct"),
-        F.max(F.char_length("v")).cast("int").alias("_len"),
+        F.count_if("is_null").alias("n_null"),
+        F.approx_count_distinct("h", rsd).cast("bigint").alias("approx_distinct"),
+        F.max("len").cast("int").alias("max_length"),
     )
     meta = df.sparkSession.createDataFrame(
-        [(i, f.name, f.dataType.simpleString(), isinstance(f.dataType, T.StringType)) for i, f in enumerate(fields)],
-        "i int, column_name string, data_type string, is_text boolean",
+        [(i, f.name, f.dataType.simpleString()) for i, f in enumerate(fields)],
+        "i int, column_name string, data_type string",
     )
     return per_col.join(F.broadcast(meta), "i").orderBy("i").select(
-        "column_name",
-        "data_type",
-        "n_rows",
-        "n_null",
-        "approx_distinct",
-        F.when(F.col("is_text"), F.col("_len")).alias("max_length"),
+        "column_name", "data_type", "n_rows", "n_null", "approx_distinct", "max_length"
     )
 
 

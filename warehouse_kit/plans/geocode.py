@@ -237,6 +237,7 @@ def geocode_resume_after_stop(
     store: str | None = None,
     batch_size: int = 500,
     max_batches: int | None = None,
+    concurrent_batches: int = 4,
 ) -> DataFrame:
     """Resumable lookups: results committed every ``batch_size`` requests; a restart skips stored ones.
 
@@ -246,7 +247,8 @@ def geocode_resume_after_stop(
     requests = _requests(read_table(spark, tables_dir, "addresses"))
     store = store or run_dir(spark, "geocode-store")
     return ops.resumable_lookup(
-        requests, _service(spark, tables_dir), store, batch_size=batch_size, max_batches=max_batches
+        requests, _service(spark, tables_dir), store, batch_size=batch_size, max_batches=max_batches,
+        concurrent_batches=concurrent_batches,
     )
 
 

@@ -41,7 +41,7 @@ def start_geocode_stream(
         new = lookup_ops.not_yet_stored(wanted, stored)
         if new.limit(1).count():
             answers = run_dir(spark, f"stream-answers-{batch_id}")
-            lookup_ops.lookup(new, service, canary=True, store=answers).coalesce(1).write.mode("append").parquet(store)
+            lookup_ops.commit_to_store(lookup_ops.lookup(new, service, canary=True, store=answers), store, f"stream-{batch_id}")
         results = lookup_ops.read_store(spark, store)
         enriched = enrich(with_requests, results).withColumn("batch_id", F.lit(batch_id))
         (
