@@ -104,3 +104,14 @@ def test_numbering_within_groups_splits_hot_groups_exactly(spark, hot_rows):
         for i, r in enumerate(members):
             want[r[2]] = i
     assert got == want
+
+
+def test_published_dimension_has_column_statistics(spark, small_dir):
+    from warehouse_kit.sources.catalog import column_statistics
+
+    dim = plans.extend_lob_dimension(spark, small_dir, database="stats_test", version="v209912")
+    stats = {r.column_name: r for r in column_statistics(spark, "stats_test", "v209912_dim_pas_lob").collect()}
+    assert set(stats) == set(dim.columns)
+    assert int(stats["leaflkp"].num_nulls) == 0
+    assert int(stats["leaflkp"].max) == dim.agg(F.max("leaflkp")).first()[0]
+    assert int(stats["lob_cd"].distinct_count) == dim.select("lob_cd").distinct().count()

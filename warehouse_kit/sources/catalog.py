@@ -100,3 +100,23 @@ def table_stats(spark: SparkSession, database: str, table: str) -> DataFrame:
     qualified = f"{_quote(database)}.{_quote(table)}"
     spark.sql(f"ANALYZE TABLE {qualified} COMPUTE STATISTICS FOR ALL COLUMNS")
     return spark.sql(f"DESCRIBE TABLE EXTENDED {qualified}")
+
+
+def column_statistics(spark: SparkSession, database: str, table: str) -> DataFrame:
+    """Catalog column statistics of a table as rows (after :func:`table_stats`).
+
+    One row per column: ``column_name, data_type, min, max, num_nulls,
+    distinct_count, avg_col_len, max_col_len`` as text, read from the catalog
+    (metadata only; distinct counts there are HyperLogLog++ estimates).
+    """
+    qualified = f"{_quote(database)}.{_quote(table)}"
+    keys = ["min", "max", "num_nulls", "distinct_count", "avg_col_len", "max_col_len"]
+    rows = []
+    for field in spark.table(f"{database}.{table}").schema.fields:
+        info = {
+            r["info_name"]: r["info_value"]
+            for r in spark.sql(f"DESCRIBE TABLE EXTENDED {qualified} {_quote(field.name)}").collect()
+        }
+        rows.append((field.name, field.dataType.simpleString(), *[info.get(k) for k in keys]))
+    schema = "column_name string, data_type string, " + ", ".join(f"{k} string" for k in keys)
+    return spark.createDataFrame(rows, schema)
