@@ -179,3 +179,18 @@ def test_backoff_waits_between_rounds(spark):
     got = ops.lookup(reqs, service, canary=False, backoff=1800.0, sleep=waits.append).collect()
     assert [(r.attempts, r.status) for r in got] == [(2, "OK")]
     assert waits == [1800.0]
+
+
+def test_pacer_spaces_calls_by_the_task_share_of_the_rate():
+    clock = _FakeClock()
+    # 50 requests per second over 4 tasks: each task calls at most every 0.08 s
+    pacer = ops.Pacer(4 / 50.0, clock.time, clock.sleep)
+    times = []
+    for _ in range(5):
+        pacer.wait()
+        times.append(round(clock.now, 6))
+        clock.now += 0.01  # the call itself takes 10 ms
+    assert times == [0.0, 0.08, 0.16, 0.24, 0.32]
+    clock.now += 5.0
+    pacer.wait()
+    assert clock.slept == pytest.approx(4 * 0.07)

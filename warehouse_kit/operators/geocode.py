@@ -61,6 +61,23 @@ def http_transport(timeout: float = 50.0) -> Callable[[str], tuple[int | None, s
     return get
 
 
+class Pacer:
+    """Spaces calls at least ``interval`` seconds apart (one per task; the tasks share the rate)."""
+
+    def __init__(self, interval: float, clock: Callable[[], float], sleep: Callable[[float], None]):
+        self.interval = interval
+        self.clock = clock
+        self.sleep = sleep
+        self.next_at: float | None = None
+
+    def wait(self) -> None:
+        now = self.clock()
+        if self.next_at is not None and self.next_at > now:
+            self.sleep(self.next_at - now)
+            now = self.clock()
+        self.next_at = max(now, self.next_at or now) + self.interval
+
+
 class HttpService:
     """A live endpoint called from executors.
 
@@ -93,14 +110,11 @@ class HttpService:
         interval = self.num_tasks / self.rate if self.rate else 0.0
 
         def call(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            next_at = clock()
+            pacer = Pacer(interval, clock, sleep)
             for batch in batches:
                 statuses, bodies = [], []
                 for request in batch["request"]:
-                    wait = next_at - clock()
-                    if wait > 0:
-                        sleep(wait)
-                    next_at = max(next_at, clock()) + interval
+                    pacer.wait()
                     try:
                         status, body = transport(url_for(request))
                     except Exception:
