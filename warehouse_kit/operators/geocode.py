@@ -16,6 +16,7 @@ import time
 from collections.abc import Callable, Iterator
 
 import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -206,8 +207,10 @@ def read_store(spark: SparkSession, store: str) -> DataFrame | None:
     """Stored lookup results, one row per request; ``None`` when nothing is stored yet."""
     try:
         stored = spark.read.parquet(store)
-    except Exception:
-        return None
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+            return None
+        raise
     return stored.dropDuplicates(["request"]).select(*RESULT_COLUMNS)
 
 
