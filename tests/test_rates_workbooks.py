@@ -139,3 +139,12 @@ def test_decoding_in_chunks_gives_the_same_cells():
         return [tuple(None if pd.isna(v) else v for v in r) for r in frame.itertuples(index=False)]
 
     assert [r for c in chunks for r in rows(c)] == rows(whole)
+
+
+@pytest.mark.parametrize("keep_empty", [False, True])
+def test_rates_from_workbook_files_match_the_cell_table(spark, small_dir, tmp_path, keep_empty):
+    cells = spark.read.parquet(os.path.join(small_dir, "rate_cells.parquet"))
+    wb.write_workbooks(cells, str(tmp_path)).collect()
+    from_files = rates.workbooks_to_rates(spark, str(tmp_path), rates.AS_OF, keep_empty=keep_empty)
+    job = rates.rate_workbooks_to_long_keep_empty if keep_empty else rates.rate_workbooks_to_long
+    assert rows_of_spark(from_files) == rows_of_spark(job(spark, small_dir))
