@@ -156,3 +156,11 @@ def test_monthly_refresh_steps(spark, small_dir, tmp_path):
     cells = read_workbook_cells(spark, str(tmp_path / "wb"))
     assert cells.count() == steps["export_workbook"].n_rows
     assert {r.sheet for r in cells.select("sheet").distinct().collect()} == {"fact_gaps", "cur_dim_gaps"}
+
+
+def test_dotted_header_names_survive(spark, tmp_path):
+    src = tmp_path / "landing"
+    _write(src, "D.PAS_201801.txt", "Acct.ID|As Of Date|Balance ($)\n7|2018-01-31|2.5\n")
+    rows = ingest.ingest_feed(spark, str(src), str(tmp_path / "out"))
+    assert rows.columns == ["acct.id", "as_of_date", "balance____", "date_pull"]
+    assert [tuple(r) for r in rows.collect()] == [("7", "2018-01-31", 2.5, "201801")]

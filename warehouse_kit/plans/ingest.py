@@ -58,7 +58,7 @@ def ingest_feed(
     if table:
         stored = register_table(spark, database or "default", table, dest, partition_col, schema=schema)
     feed_src.report_schema(stored)
-    return stored.select(*[c.name for c in schema.fields])
+    return stored.select(*[F.col("`" + f.name.replace("`", "``") + "`") for f in schema.fields])
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -23,6 +23,11 @@ from warehouse_kit.session import local_path, ship_package
 
 log = logging.getLogger(__name__)
 
+def _col(name: str) -> F.Column:
+    """A column by its exact name (names may contain dots)."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def list_feed_files(spark: SparkSession, folder: str, pattern: str | None = None) -> DataFrame:
     """Entries of a landing folder (recursively): ``path, file_name, matches, n_bytes``.
 
@@ -164,8 +169,8 @@ def read_feed(
     rows = frames[0]
     for f in frames[1:]:
         rows = rows.unionByName(f, allowMissingColumns=True)
-    casts = {c: F.col(c).try_cast("double") for c in numeric_columns if c in order}
-    rows = rows.withColumns(casts).select(*order, "_file")
+    casts = {c: _col(c).try_cast("double") for c in numeric_columns if c in order}
+    rows = rows.withColumns(casts).select(*[_col(c) for c in order], "_file")
     return FeedRead(rows, quarantined_lines(spark, expected, sep), order)
 
 
@@ -196,7 +201,7 @@ def landing_headers(spark: SparkSession, folder: str, pattern: str) -> list[tupl
 
 def stamp_month(rows: DataFrame, date_proxy: str, partition_col: str = "date_pull") -> DataFrame:
     """Adds the ``yyyyMM`` month key sliced from the date proxy column (normalized name)."""
-    return rows.withColumn(partition_col, month_key(F.col(normalize_name(date_proxy))))
+    return rows.withColumn(partition_col, month_key(_col(normalize_name(date_proxy))))
 
 
 def write_partitioned(df: DataFrame, dest: str, partition_col: str | None, mode: str = "overwrite") -> None:

@@ -73,4 +73,4 @@ def read_ingested(spark: SparkSession, dest: str, columns: Sequence[str]) -> Dat
     inferred = spark.read.parquet(dest).schema
     fields = [f for f in inferred.fields if f.name not in ("date_pull", BATCH_COL)]
     schema = T.StructType(fields + [T.StructField("date_pull", T.StringType()), T.StructField(BATCH_COL, T.LongType())])
-    return spark.read.schema(schema).parquet(dest).select(*columns)
+    return spark.read.schema(schema).parquet(dest).select(*[F.col("`" + c.replace("`", "``") + "`") for c in columns])
