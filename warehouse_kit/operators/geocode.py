@@ -27,6 +27,7 @@ from warehouse_kit.session import run_dir, ship_package
 ANSWER_SCHEMA = "request string, http_status int, body string"
 RESULT_COLUMNS = ["request", "attempts", "status", "error", "body"]
 
+# The service's known test address, and the formatted address it must come back with.
 CANARY_REQUEST = "Canary Point,Testshire,Norland"
 CANARY_ADDRESS = "Canary Point, Testshire, Norland"
 
