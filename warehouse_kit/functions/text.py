@@ -82,10 +82,16 @@ def _nfc_fold(values: pd.Series) -> pd.Series:
 
 
 @pandas_udf(T.StringType())
-def code_normal_form(values: pd.Series) -> pd.Series:
-    """Unicode NFC, white space trimmed at both ends, lower case.
-
-    Spark has no Unicode normalization function, so this is a vectorized
-    Python helper; callers apply it to distinct codes, never to every fact row.
-    """
+def _code_normal_form(values: pd.Series) -> pd.Series:
     return _nfc_fold(values)
+
+
+# Marked nondeterministic only so the optimizer keeps it where it is written:
+# otherwise a filter on its result is pushed below an aggregation and the
+# Python function runs on every input row instead of once per distinct code.
+code_normal_form = _code_normal_form.asNondeterministic()
+code_normal_form.__doc__ = """Unicode NFC, white space trimmed at both ends, lower case.
+
+Spark has no Unicode normalization function, so this is a vectorized Python
+helper; callers apply it to distinct codes, never to every fact row.
+"""
