@@ -113,3 +113,15 @@ def test_missing_path_raises(spark, tmp_path):
 
     with pytest.raises(Exception):
         parquet_meta.schema_table(spark, {"x": str(tmp_path / "absent")}).collect()
+
+
+def test_row_positions_run_across_files_in_path_order(spark, tmp_path):
+    folder = str(tmp_path / "multi")
+    for i, chunk in enumerate([[10, 11, 12], [20], [30, 31]]):
+        spark.createDataFrame([(v,) for v in chunk], "v int").coalesce(1).write.mode("append").parquet(folder)
+    got = sorted((r.position, r.v) for r in ops.with_row_position(spark, folder).collect())
+    files = sorted(f for f in os.listdir(folder) if f.endswith(".parquet"))
+    want_order = []
+    for f in files:
+        want_order += [r["v"] for r in pq.read_table(os.path.join(folder, f)).to_pylist()]
+    assert got == list(enumerate(want_order))

@@ -128,13 +128,16 @@ def with_row_position(spark: SparkSession, path: str, position_col: str = "posit
     """Rows of a Parquet dataset with their 0-based position in stored order.
 
     Files are taken in path order and rows in file order (``_metadata.row_index``);
-    a file's offset is the row count of the files before it.  Only the small
-    per-file count table is combined globally.
+    a file's offset is the row count of the files before it, read from the
+    file footers (no data scan).  Only that small per-file table is combined
+    globally.
     """
+    from warehouse_kit.sources.parquet_meta import footers
+
     df = spark.read.parquet(path)
     data_cols = [F.col(f"`{c}`") for c in df.columns]
     located = df.select(*data_cols, F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_ri"))
-    counts = located.groupBy("_file").agg(F.count(F.lit(1)).alias("_n"))
+    counts = footers(spark, {"data": path}).select(F.col("file").alias("_file"), F.col("n_rows").alias("_n"))
     before = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_file", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     return located.join(F.broadcast(offsets), "_file").select(
