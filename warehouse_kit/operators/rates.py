@@ -39,16 +39,19 @@ def sheet_inventory(
     """
     r, c = F.col("row_idx"), F.col("col_idx")
     body_start = header_row + 1
-    per_sheet = cells.groupBy(*SHEET).agg(
-        F.any_value("sheet").alias("sheet"),
-        F.max(F.when(_title(*title), F.col("text"))).alias("product"),
+    # Only fixed-width counters per sheet (a hash aggregation, no sort of the
+    # cell table); the sheet name is constant within a sheet, so it is a key.
+    per_sheet = cells.groupBy(*SHEET, "sheet").agg(
         F.count_if((c == key_col) & (r >= body_start) & F.col("num").isNotNull()).alias("n_dates"),
         F.count_if((r == header_row) & (c > key_col) & F.col("text").isNotNull()).alias("n_regions"),
         F.count_if((r >= body_start) & (c > key_col) & F.col("num").isNotNull()).alias("n_values"),
         F.max(r).alias("_last_row"),
     )
+    titles = cells.where(_title(*title)).select(*SHEET, F.col("text").alias("product"))
     kept = (F.col("_last_row") >= body_start) & ~F.col("sheet").isin(list(exclude))
-    return per_sheet.select(*SHEET, "sheet", "product", "n_dates", "n_regions", "n_values", kept.alias("kept"))
+    return per_sheet.join(titles, SHEET, "left").select(
+        *SHEET, "sheet", "product", "n_dates", "n_regions", "n_values", kept.alias("kept")
+    )
 
 
 def stamp_run(df: DataFrame, as_of: str) -> DataFrame:
