@@ -71,3 +71,22 @@ def test_geocode_stream_never_resends_stored_requests(spark, small_dir, tmp_path
     assert spark.read.parquet(store).select("request").distinct().count() == n_store
     assert rows_of_spark(first) == rows_of_spark(again)
     assert_same_rows(again, duck_for(small_dir), geocode.GEOCODE_ADDRESSES_SQL)
+
+
+def test_unmapped_counts_survive_restart(spark, small_dir, tmp_path):
+    staging, arrivals = str(tmp_path / "staging"), str(tmp_path / "arrivals")
+    _split(spark, os.path.join(small_dir, "pas_fact.parquet"), staging, 2)
+    schema = spark.read.parquet(os.path.join(small_dir, "pas_fact.parquet")).schema
+    dim = spark.read.parquet(os.path.join(small_dir, "lob_dim.parquet"))
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+
+    def run():
+        stream = fact_stream.read_stream(spark, arrivals, schema, max_files=1)
+        fact_stream.run_complete(fact_stream.unmapped_code_counts(stream, dim), out, ck).awaitTermination()
+
+    _move_arrivals(staging, arrivals, ["arrival-0"])
+    run()
+    _move_arrivals(staging, arrivals, ["arrival-1"])
+    run()
+    run()
+    assert_same_rows(spark.read.parquet(out), duck_for(small_dir), fact_stream.STREAM_UNMAPPED_CODE_COUNTS_SQL)
