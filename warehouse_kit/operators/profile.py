@@ -93,8 +93,14 @@ def column_stats(df: DataFrame, rsd: float = 0.01) -> DataFrame:
         [(i, f.name, f.dataType.simpleString()) for i, f in enumerate(fields)],
         "i int, column_name string, data_type string",
     )
-    return per_col.join(F.broadcast(meta), "i").orderBy("i").select(
-        "column_name", "data_type", "n_rows", "n_null", "approx_distinct", "max_length"
+    zero = F.lit(0).cast("bigint")
+    return meta.join(per_col, "i", "left").orderBy("i").select(
+        "column_name",
+        "data_type",
+        F.coalesce("n_rows", zero).alias("n_rows"),
+        F.coalesce("n_null", zero).alias("n_null"),
+        F.coalesce("approx_distinct", zero).alias("approx_distinct"),
+        "max_length",
     )
 
 
