@@ -26,12 +26,11 @@ def assign_dense_keys(
     """
     spark = values.sparkSession
     shared_dir(spark)
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (
-        values.repartitionByRange(n, F.col(order_col))
-        .withColumn("_part", F.spark_partition_id())
-        .checkpoint(eager=True)
-    )
+    # Without a given count adaptive execution sizes the range partitions; it
+    # only merges neighbouring ranges, so partition order stays value order.
+    by_range = F.col(order_col)
+    ranged = values.repartitionByRange(num_partitions, by_range) if num_partitions else values.repartitionByRange(by_range)
+    ranged = ranged.withColumn("_part", F.spark_partition_id()).checkpoint(eager=True)
     counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(
@@ -71,7 +70,6 @@ def number_within_groups(
     """
     spark = df.sparkSession
     shared_dir(spark)
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     window = Window.partitionBy(*groups).orderBy(*order)
     sizes = df.groupBy(*groups).agg(F.count(F.lit(1)).alias("_size"))
     hot = sizes.where(F.col("_size") > hot_rows).select(*groups).checkpoint(eager=True)
@@ -82,9 +80,9 @@ def number_within_groups(
         out_col, (F.row_number().over(window) + (base - 1)).cast("int")
     )
     sort_cols = [F.col(g).asc_nulls_first() for g in groups] + list(order)
+    hot_rows_df = df.join(hot_keys, groups, "left_semi")
     ranged = (
-        df.join(hot_keys, groups, "left_semi")
-        .repartitionByRange(n, *sort_cols)
+        (hot_rows_df.repartitionByRange(num_partitions, *sort_cols) if num_partitions else hot_rows_df.repartitionByRange(*sort_cols))
         .sortWithinPartitions(*sort_cols)
         .withColumns({"_part": F.spark_partition_id(), "_id": F.monotonically_increasing_id()})
         .checkpoint(eager=True)
