@@ -53,7 +53,7 @@ def row_month(c: Column) -> Column:
 
     Other texts give NULL.
     """
-    iso = F.regexp_extract(c, r"^(\d{4})-(\d{2})-\d{2}( .*)?$", 0) != F.lit("")
+    iso = c.rlike(r"^\d{4}-\d{2}-\d{2}( .*)?$")
     compact = c.rlike(r"^\d{8}$")
     return (
         F.when(iso, F.concat(F.substring(c, 1, 4), F.substring(c, 6, 2)))
