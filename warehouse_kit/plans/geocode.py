@@ -174,17 +174,19 @@ def geocode_table(
     canary: bool = True,
     store: str | None = None,
     output: str | None = None,
+    backoff: float = 0.0,
 ) -> DataFrame:
     """Any address table enriched with coordinates and match details, one lookup per distinct request.
 
     ``request`` builds the service request from the row (default
     ``address,county,country``).  Answers are stored under ``store`` before use;
-    with ``output`` the enriched table is also written as headed CSV.
+    with ``output`` the enriched table is also written as headed CSV.  ``backoff``
+    seconds are waited before each retry round of quota answers.
     """
     if request is None:
         request = geo.qualified_address(F.col("address"), F.col("county"), F.col("country"))
     with_requests = df.withColumn("request", request)
-    results = ops.lookup(with_requests, service, max_attempts=3, canary=canary, store=store)
+    results = ops.lookup(with_requests, service, max_attempts=3, canary=canary, store=store, backoff=backoff)
     enriched = _enrich(with_requests, results, df.columns)
     if output:
         write_csv(enriched, output)
