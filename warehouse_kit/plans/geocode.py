@@ -299,3 +299,35 @@ def stream_geocode_new_addresses(
 
 
 STREAM_GEOCODE_NEW_ADDRESSES_SQL = GEOCODE_ADDRESSES_SQL
+
+
+def geocode_attempt_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recorded answers per attempt number and outcome, to tune retries and back-off.
+
+    One row per attempt, readable flag and status (NULL when unreadable):
+    answers, distinct requests and answers without any HTTP status (transport failures).
+    """
+    answers = read_table(spark, tables_dir, "geo_responses")
+    ok = geo.readable(F.col("body"))
+    return (
+        answers.select(
+            "attempt", "request", "http_status",
+            ok.alias("readable"), F.when(ok, F.get_json_object("body", "$.status")).alias("status"),
+        )
+        .groupBy("attempt", "readable", "status")
+        .agg(
+            F.count(F.lit(1)).alias("n_answers"),
+            F.count_distinct("request").alias("n_requests"),
+            F.count_if(F.col("http_status").isNull()).alias("n_no_http_status"),
+        )
+    )
+
+
+GEOCODE_ATTEMPT_PROFILE_SQL = """
+WITH r AS (SELECT attempt, request, http_status, body IS NOT NULL AND json_valid(body) AS readable, body
+           FROM geo_responses)
+SELECT attempt, readable, CASE WHEN readable THEN json_extract_string(body, '$.status') END AS status,
+       count(*) AS n_answers, count(DISTINCT request) AS n_requests,
+       count(*) FILTER (WHERE http_status IS NULL) AS n_no_http_status
+FROM r GROUP BY ALL
+"""
