@@ -6,6 +6,7 @@ import base64
 import hashlib
 import hmac
 import json
+import os
 
 import pytest
 
@@ -194,3 +195,26 @@ def test_pacer_spaces_calls_by_the_task_share_of_the_rate():
     clock.now += 5.0
     pacer.wait()
     assert clock.slept == pytest.approx(4 * 0.07)
+
+
+def _made_up_transport(url):
+    # made-up service: the canary resolves, "q" is always over quota, "boom" fails in transport
+    from urllib.parse import parse_qs, urlparse
+
+    address = parse_qs(urlparse(url).query)["address"][0]
+    if "boom" in address:
+        raise OSError("made-up transport failure")
+    if address == "q":
+        return 200, '{"status": "OVER_QUERY_LIMIT", "results": []}'
+    name = "Canary Point, Testshire, Norland" if address.startswith("Canary Point") else address.upper()
+    body = '{"status": "OK", "results": [{"formatted_address": "%s", "geometry": {"location": {"lat": 1.0, "lng": 2.0}}}]}'
+    return 200, body % name
+
+
+def test_lookup_through_a_live_service(spark, tmp_path):
+    service = ops.HttpService(_made_up_transport, geo.request_url_for("https://x.invalid/geocode/json"), rate=1000.0, num_tasks=2)
+    reqs = spark.createDataFrame([("a",), ("q",), ("boom",), ("a",)], "request string")
+    store = str(tmp_path / "answers")
+    got = {r.request: (r.attempts, r.status, r.error) for r in ops.lookup(reqs, service, store=store).collect()}
+    assert got == {"a": (1, "OK", None), "q": (3, "OVER_QUERY_LIMIT", "quota"), "boom": (1, None, "no_response")}
+    assert sorted(os.listdir(store)) == ["attempt=1", "attempt=2", "attempt=3"]
