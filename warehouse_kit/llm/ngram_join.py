@@ -4,6 +4,9 @@ All shingles stand in one global order, rare ones first.  Two sets that are simi
 shingle in their first fifth, so only documents that meet there are compared.  The order is cut into
 fragments; the overlap of a pair is counted in each fragment on its own and summed.
 
+A pair that has too little in common in the first fragment is dropped
+before the others are counted.
+
 Equal sets are joined by their signature and take part once.  Groups of near copies would meet in all
 pairs, so each shingle first compares its documents with one of them only.  What that links is one
 component, and the exact pass that follows compares just those documents of a shingle that still
@@ -12,6 +15,8 @@ lie in different components.
 
 from __future__ import annotations
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -99,17 +104,17 @@ def _ordered(tokens: np.ndarray, frequent: tuple[np.ndarray, np.ndarray]) -> np.
     return np.sort(tokens).astype(np.int64)
 
 
-def _token_lists(documents: DataFrame, frequent, prefix: bool) -> DataFrame:
-    """``signature, n, tokens`` per document with shingles: all in order, or those that a similar set must share."""
+def _token_lists(documents: DataFrame, frequent: tuple[np.ndarray, np.ndarray], prefix: bool) -> DataFrame:
+    """``doc_id, n, tokens`` per document with shingles: all in order, or those of which a similar set must share one."""
     shared = documents.sparkSession.sparkContext.broadcast(frequent)
 
     def scan(batches):
         for batch in batches:
-            signatures, sizes, lists = [], [], []
-            for text in batch.column("text"):
+            rows, lists, sizes = [], [], []
+            for row, text in enumerate(batch.column("text")):
                 tokens = shingle_hashes(text.as_py())
                 if len(tokens):
-                    signatures.append(_signature(tokens))
+                    rows.append(row)
                     sizes.append(len(tokens))
                     ordered = _ordered(tokens, shared.value)
                     needed = -(-MIN_PERCENT * len(tokens) // 100)
@@ -117,120 +122,112 @@ def _token_lists(documents: DataFrame, frequent, prefix: bool) -> DataFrame:
             offsets = np.cumsum([0, *map(len, lists)]).astype(np.int32)
             flat = np.concatenate(lists) if lists else np.zeros(0, dtype=np.int64)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(signatures, pa.int64()), pa.array(sizes, pa.int64()), pa.ListArray.from_arrays(offsets, flat)],
-                ["signature", "n", "tokens"],
+                [batch.column("doc_id").take(pa.array(rows, pa.int64())), pa.array(sizes, pa.int32()), pa.ListArray.from_arrays(offsets, flat)],
+                ["doc_id", "n", "tokens"],
             )
 
-    return documents.select("text").mapInArrow(scan, "signature long, n long, tokens array<long>")
+    return documents.select("doc_id", "text").mapInArrow(scan, "doc_id long, n int, tokens array<long>")
 
 
-def _similar_sizes(a: str, b: str) -> Column:
-    return (F.col(a) * 100 >= F.col(b) * MIN_PERCENT) & (F.col(b) * 100 >= F.col(a) * MIN_PERCENT)
+def _enough(overlap: Column, both: Column) -> Column:
+    """Whether an overlap makes sets similar that have ``both`` members together."""
+    return overlap * (100 + MIN_PERCENT) >= both * MIN_PERCENT
 
 
-def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Pairs ``a, b`` of signatures whose sets are similar: overlaps per fragment, summed."""
-    fragments = F.transform(
-        F.sequence(F.lit(0), F.lit(4)),
-        lambda f: F.filter("tokens", lambda t: F.least(F.shiftright(t, _FRAGMENT_BITS).cast("int"), F.lit(4)) == f),
-    )
-    cut = sets.select("signature", "n", fragments.alias("fragments"))
-    sides = [cut.toDF(k, f"n_{k}", f"fragments_{k}") for k in ("a", "b")]
-    counted = pairs.join(sides[0], "a").join(sides[1], "b").select(
-        "a", "b", (F.col("n_a") + F.col("n_b")).alias("both"),
-        F.zip_with("fragments_a", "fragments_b", lambda x, y: F.size(F.array_intersect(x, y))).alias("overlaps"),
-    )
-    overlap = F.aggregate("overlaps", F.lit(0).cast("long"), lambda total, n: total + n)
-    return counted.where(overlap * 100 >= (F.col("both") - overlap) * MIN_PERCENT).select("a", "b")
+def _with_sets(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs ``a, b`` of documents with ``n_a, tokens_a, n_b, tokens_b``."""
+    sides = [sets.toDF(k, f"n_{k}", f"tokens_{k}") for k in ("a", "b")]
+    return pairs.join(sides[0], "a").join(sides[1], "b")
 
 
-def _labelled(meetings: DataFrame, links: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Components of ``links``, and ``meetings`` with the component of each set."""
-    components = stored(connected_components(links), "join-components")
-    known = small_side(components.withColumnRenamed("node", "signature"))
-    labelled = meetings.drop("component").join(known, "signature", "left")
-    return components, labelled.withColumn("component", F.coalesce("component", "signature"))
+def _possible(pairs: DataFrame, prefixes: DataFrame) -> DataFrame:
+    """Pairs whose overlap in the first fragment of the order leaves room for a large enough one in all."""
+    last = F.least(F.element_at("tokens_a", -1), F.element_at("tokens_b", -1))
+    beyond = lambda k: F.col(f"n_{k}") - F.size(F.filter(f"tokens_{k}", lambda t: t <= last))
+    most = F.size(F.array_intersect("tokens_a", "tokens_b")) + F.least(beyond("a"), beyond("b"))
+    return _with_sets(pairs, prefixes).where(_enough(most, F.col("n_a") + F.col("n_b"))).select("a", "b")
 
 
-def similar_documents(documents: DataFrame) -> DataFrame:
-    """``doc_id, n_shingles, component_id`` of every row of ``documents`` (``doc_id, text``).
+def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs whose sets are similar: overlaps are counted per fragment and summed."""
+    fragment = lambda tokens, f: F.filter(tokens, lambda t: F.least(F.shiftright(t, _FRAGMENT_BITS), F.lit(4)) == f)
+    overlap = F.aggregate(
+        F.transform(F.sequence(F.lit(0), F.lit(4)), lambda f: F.size(F.array_intersect(fragment("tokens_a", f), fragment("tokens_b", f)))),
+        F.lit(0), lambda total, n: total + n,
+    )
+    return _with_sets(pairs, sets).where(_enough(overlap, F.col("n_a") + F.col("n_b"))).select("a", "b")
 
-    ``component_id`` is the smallest id reachable over links.  Null and wordless texts have no
-    shingles and stay alone; texts under five words are one shingle; equal texts are always linked.
-    """
-    ship_package(documents.sparkSession)
-    documents = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    scanned = stored(_shingle_sets(documents), "join-sets")
-    frequent = _frequency_classes(scanned)
-    own = scanned.where("tokens is null").select("doc_id", "n", "signature")
 
-    prefixes = stored(_token_lists(documents, frequent, prefix=True), "join-prefixes")
-    postings = prefixes.select("signature", "n", F.explode("tokens").alias("token"))
-    meeting_points = postings.groupBy("token").agg(F.min("signature").alias("low"), F.max("signature").alias("high"))
-    meetings = stored(
-        postings.join(meeting_points.where("low <> high").select("token"), "token").distinct(), "join-meetings"
-    )
+def _met(n_a: str, n_b: str) -> Column:
+    """Whether the sizes of two sets allow them to be similar."""
+    return (F.col(n_a) * 100 >= F.col(n_b) * MIN_PERCENT) & (F.col(n_b) * 100 >= F.col(n_a) * MIN_PERCENT)
 
-    candidates = small_side(
-        own.join(meetings.select("signature").distinct(), "signature").groupBy("signature").agg(F.min("doc_id").alias("doc_id"))
-        .transform(stored, "join-candidates").select("doc_id")
-    )
-    sets = stored(
-        _token_lists(documents.join(candidates, "doc_id", "left_semi"), frequent, prefix=False)
-        .dropDuplicates(["signature"]), "join-tokens",
-    )
 
-    links = sets.select(F.col("signature").alias("a"), F.col("signature").alias("b")).limit(0)
-    meetings = meetings.withColumn("component", F.col("signature"))
-    for hub in (F.min_by, F.max_by):
-        # One document of each shingle stands for the others; sorting by size keeps its set a likely match.
-        hubs = meetings.groupBy("token").agg(
-            hub(F.struct("signature", "n", "component"), F.struct("n", "signature")).alias("hub"),
-            F.min("component").alias("low"), F.max("component").alias("high"),
-        ).where("low <> high")
-        pairs = meetings.join(hubs, "token").where(
-            (F.col("component") != F.col("hub.component")) & _similar_sizes("n", "hub.n")
-        ).select(F.col("signature").alias("a"), F.col("hub.signature").alias("b")).distinct()
-        links = stored(links.union(_verified(pairs, sets)), "join-links")
-        components, meetings = _labelled(meetings, links)
-        meetings = stored(meetings, "join-meetings")
-
-    links = links.union(_verified(_remaining_pairs(meetings), sets))
-    components = stored(connected_components(links), "join-components")
-    return _with_components(own, components)
+def _pairs_with_hubs(meetings: DataFrame, hub) -> DataFrame:
+    """Each document with one that stands for all that meet at a shingle, unless both are in one component."""
+    hubs = meetings.groupBy("token").agg(
+        hub(F.struct("doc_id", "n", "component"), F.struct("n", "doc_id")).alias("hub"),
+        F.min("component").alias("low"), F.max("component").alias("high"),
+    ).where("low <> high")
+    met = meetings.join(hubs, "token").where((F.col("component") != F.col("hub.component")) & _met("n", "hub.n"))
+    return met.select(F.col("doc_id").alias("a"), F.col("hub.doc_id").alias("b")).distinct()
 
 
 def _remaining_pairs(meetings: DataFrame) -> DataFrame:
-    """Pairs of sets that meet at a shingle and lie in different components.
+    """All pairs that meet at a shingle and lie in different components.
 
-    At each shingle the sets outside its largest component are paired with all others, so members of
-    one large component never meet each other.
+    At each shingle the documents outside its largest component are paired with all others, so
+    members of one large component never meet each other.
     """
     parts = meetings.groupBy("token", "component").agg(F.count(F.lit(1)).alias("members"))
     largest = parts.groupBy("token").agg(
         F.max_by("component", F.struct("members", "component")).alias("largest"), F.count(F.lit(1)).alias("parts")
     ).where("parts > 1")
     minor = meetings.join(largest, "token").where("component <> largest").select(
-        "token", F.col("signature").alias("a"), F.col("n").alias("n_a"), F.col("component").alias("component_a"), "largest"
+        "token", F.col("doc_id").alias("a"), F.col("n").alias("n_a"), F.col("component").alias("component_a"), "largest"
     )
     met = minor.join(meetings, "token").where(
         (F.col("component") != F.col("component_a"))
-        & ((F.col("component") == F.col("largest")) | (F.col("a") < F.col("signature")))
-        & _similar_sizes("n", "n_a")
+        & ((F.col("component") == F.col("largest")) | (F.col("a") < F.col("doc_id"))) & _met("n", "n_a")
     )
-    return met.select("a", F.col("signature").alias("b")).distinct()
+    return met.select("a", F.col("doc_id").alias("b")).distinct()
 
 
-def _with_components(own: DataFrame, components: DataFrame) -> DataFrame:
-    """Bring components of signatures back to documents, named by their smallest id."""
-    filled = own.where("n > 0").groupBy("signature").agg(F.min("doc_id").alias("first"))
-    named = filled.join(components.withColumnRenamed("node", "signature"), "signature", "left").withColumn(
-        "component", F.coalesce("component", "signature")
-    )
-    smallest = named.groupBy("component").agg(F.min("first").alias("component_id"))
-    labels = named.join(smallest, "component").select("signature", "component_id")
-    alone = F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
-    return own.join(labels, "signature", "left").select("doc_id", F.col("n").alias("n_shingles"), alone.alias("component_id"))
+def similar_documents(documents: DataFrame) -> DataFrame:
+    """``doc_id, n_shingles, component_id`` of every row of ``documents`` (``doc_id, text``).
+
+    ``component_id`` is the smallest id reachable over links.  Null and wordless texts have no
+    shingles and stay alone; texts under five words are one shingle; equal texts are always linked.
+    Rows that repeat an id count as one document, linked by any of its texts; rows without an id stay alone.
+    """
+    ship_package(documents.sparkSession)
+    documents = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    scanned = stored(_shingle_sets(documents), "join-sets")
+    frequent = _frequency_classes(scanned)
+    own = scanned.where("tokens is null").select("doc_id", "n", "signature")
+    firsts = own.where("n > 0").groupBy("signature").agg(F.min("doc_id").alias("first"))
+    copies = stored(own.where("n > 0").join(firsts, "signature").where("doc_id <> first").select("doc_id", "first"), "join-copies")
+
+    documents = documents.where("doc_id is not null")
+    prefixes = stored(_token_lists(documents, frequent, prefix=True), "join-prefixes")
+    different = prefixes.join(small_side(copies.select("doc_id")), "doc_id", "left_anti")
+    # Half of a shingle's bits are enough to meet: who meets by chance is told apart below.
+    postings = different.select("doc_id", "n", F.explode("tokens").alias("token")).withColumn("token", F.hash("token"))
+    shared = postings.groupBy("token").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1").select("token")
+    meetings = stored(postings.join(shared, "token").withColumn("component", F.col("doc_id")), "join-meetings")
+
+    links = copies.toDF("a", "b")
+    for find in (partial(_pairs_with_hubs, hub=F.min_by), partial(_pairs_with_hubs, hub=F.max_by), _remaining_pairs):
+        pairs = stored(_possible(find(meetings), prefixes), "join-pairs")
+        needed = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "join-needed")
+        texts = documents.join(small_side(needed), "doc_id", "left_semi")
+        sets = stored(_token_lists(texts, frequent, prefix=False), "join-tokens")
+        links = stored(links.union(_similar(pairs, sets)), "join-links")
+        components = stored(connected_components(links).withColumnRenamed("node", "doc_id"), "join-components")
+        known = meetings.drop("component").join(small_side(components), "doc_id", "left")
+        meetings = known.withColumn("component", F.coalesce("component", "doc_id"))
+    labelled = own.withColumnRenamed("n", "n_shingles").join(components, "doc_id", "left")
+    return labelled.select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
 
 
 def document_similarity(spark: SparkSession, tables_dir: str) -> DataFrame:
