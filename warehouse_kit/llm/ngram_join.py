@@ -158,19 +158,39 @@ def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return _with_sets(pairs, sets).where(_enough(overlap, F.col("n_a") + F.col("n_b"))).select("a", "b")
 
 
-def _met(n_a: str, n_b: str) -> Column:
-    """Whether the sizes of two sets allow them to be similar."""
-    return (F.col(n_a) * 100 >= F.col(n_b) * MIN_PERCENT) & (F.col(n_b) * 100 >= F.col(n_a) * MIN_PERCENT)
+def _can_match(a: str, b: str) -> Column:
+    """Whether two sets may be similar by their sizes and by how many of their shingles others have.
 
+    The set whose prefix ends first counts: the other's prefix would hold whatever they share up to there.
+    """
+    n_a, n_b = F.col(f"{a}.n"), F.col(f"{b}.n")
+    sizes = (n_a * 100 >= n_b * MIN_PERCENT) & (n_b * 100 >= n_a * MIN_PERCENT)
+    first = F.when(F.col(f"{a}.last") <= F.col(f"{b}.last"), F.col(f"{a}.shareable")).otherwise(F.col(f"{b}.shareable"))
+    return sizes & _enough(first, n_a + n_b)
+
+
+def _meetings(postings: DataFrame) -> DataFrame:
+    """``token, doc``: documents at each shingle of their prefix that several have.
 
-def _pairs_with_hubs(meetings: DataFrame, hub) -> DataFrame:
-    """Each document with one that stands for all that meet at a shingle, unless both are in one component."""
+    ``doc`` has ``doc_id``, size ``n``, ``component`` (itself at first), ``last`` shingle of the prefix, and ``shareable``, the
+    number of its shingles without those of the prefix that no other prefix has.
+    """
+    shared = postings.groupBy("token").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1").select("token")
+    met = stored(postings.join(shared, "token"), "join-met")
+    counts = met.groupBy("doc_id").agg(F.count(F.lit(1)).cast("int").alias("here"))
+    shareable = (F.col("n") - F.col("prefix") + F.col("here")).alias("shareable")
+    doc = F.struct("doc_id", "n", "last", shareable, F.col("doc_id").alias("component")).alias("doc")
+    return stored(met.join(counts, "doc_id").select("token", doc), "join-meetings")
+
+
+def _pairs_with_hubs(meetings: DataFrame, rank: list[Column]) -> DataFrame:
+    """Each document with the highest-ranking one that it meets at a shingle, unless both are in one component."""
     hubs = meetings.groupBy("token").agg(
-        hub(F.struct("doc_id", "n", "component"), F.struct("n", "doc_id")).alias("hub"),
-        F.min("component").alias("low"), F.max("component").alias("high"),
+        F.max_by("doc", F.struct(*rank)).alias("hub"),
+        F.min("doc.component").alias("low"), F.max("doc.component").alias("high"),
     ).where("low <> high")
-    met = meetings.join(hubs, "token").where((F.col("component") != F.col("hub.component")) & _met("n", "hub.n"))
-    return met.select(F.col("doc_id").alias("a"), F.col("hub.doc_id").alias("b")).distinct()
+    met = meetings.join(hubs, "token").where((F.col("doc.component") != F.col("hub.component")) & _can_match("doc", "hub"))
+    return met.select(F.col("doc.doc_id").alias("a"), F.col("hub.doc_id").alias("b")).distinct()
 
 
 def _remaining_pairs(meetings: DataFrame) -> DataFrame:
@@ -179,18 +199,17 @@ def _remaining_pairs(meetings: DataFrame) -> DataFrame:
     At each shingle the documents outside its largest component are paired with all others, so
     members of one large component never meet each other.
     """
-    parts = meetings.groupBy("token", "component").agg(F.count(F.lit(1)).alias("members"))
+    parts = meetings.groupBy("token", "doc.component").agg(F.count(F.lit(1)).alias("members"))
     largest = parts.groupBy("token").agg(
         F.max_by("component", F.struct("members", "component")).alias("largest"), F.count(F.lit(1)).alias("parts")
     ).where("parts > 1")
-    minor = meetings.join(largest, "token").where("component <> largest").select(
-        "token", F.col("doc_id").alias("a"), F.col("n").alias("n_a"), F.col("component").alias("component_a"), "largest"
-    )
+    minor = meetings.join(largest, "token").where("doc.component <> largest").withColumnRenamed("doc", "other")
     met = minor.join(meetings, "token").where(
-        (F.col("component") != F.col("component_a"))
-        & ((F.col("component") == F.col("largest")) | (F.col("a") < F.col("doc_id"))) & _met("n", "n_a")
+        (F.col("doc.component") != F.col("other.component"))
+        & ((F.col("doc.component") == F.col("largest")) | (F.col("other.doc_id") < F.col("doc.doc_id")))
+        & _can_match("other", "doc")
     )
-    return met.select("a", F.col("doc_id").alias("b")).distinct()
+    return met.select(F.col("other.doc_id").alias("a"), F.col("doc.doc_id").alias("b")).distinct()
 
 
 def similar_documents(documents: DataFrame) -> DataFrame:
@@ -212,20 +231,23 @@ def similar_documents(documents: DataFrame) -> DataFrame:
     prefixes = stored(_token_lists(documents, frequent, prefix=True), "join-prefixes")
     different = prefixes.join(small_side(copies.select("doc_id")), "doc_id", "left_anti")
     # Half of a shingle's bits are enough to meet: who meets by chance is told apart below.
-    postings = different.select("doc_id", "n", F.explode("tokens").alias("token")).withColumn("token", F.hash("token"))
-    shared = postings.groupBy("token").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1").select("token")
-    meetings = stored(postings.join(shared, "token").withColumn("component", F.col("doc_id")), "join-meetings")
+    ends = (F.size("tokens").alias("prefix"), F.element_at("tokens", -1).alias("last"))
+    postings = different.select("doc_id", "n", *ends, F.explode("tokens").alias("token"))
+    meetings = _meetings(postings.withColumn("token", F.hash("token")))
 
     links = copies.toDF("a", "b")
-    for find in (partial(_pairs_with_hubs, hub=F.min_by), partial(_pairs_with_hubs, hub=F.max_by), _remaining_pairs):
+    # The original of a group of copies has the fewest shingles of its own; then the largest text is tried.
+    central = [F.col("doc.shareable") / F.col("doc.n"), F.col("doc.n"), F.col("doc.doc_id")]
+    for find in (partial(_pairs_with_hubs, rank=central), partial(_pairs_with_hubs, rank=central[1:]), _remaining_pairs):
         pairs = stored(_possible(find(meetings), prefixes), "join-pairs")
         needed = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "join-needed")
         texts = documents.join(small_side(needed), "doc_id", "left_semi")
         sets = stored(_token_lists(texts, frequent, prefix=False), "join-tokens")
         links = stored(links.union(_similar(pairs, sets)), "join-links")
         components = stored(connected_components(links).withColumnRenamed("node", "doc_id"), "join-components")
-        known = meetings.drop("component").join(small_side(components), "doc_id", "left")
-        meetings = known.withColumn("component", F.coalesce("component", "doc_id"))
+        known = meetings.join(small_side(components), F.col("doc.doc_id") == components["doc_id"], "left")
+        component = F.coalesce(components["component"], "doc.component")
+        meetings = known.select("token", F.col("doc").withField("component", component).alias("doc"))
     labelled = own.withColumnRenamed("n", "n_shingles").join(components, "doc_id", "left")
     return labelled.select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
 
