@@ -89,15 +89,15 @@ def test_attach_keys_keeps_every_fact_row(spark):
     assert got == sorted([("RET", 1), ("RET", 1), ("COM ", 9), (None, None), ("  ", None), ("ZZZ", None)], key=repr)
 
 
-@pytest.mark.parametrize("hot_rows,parts", [(3, 7), (3, None), (1_000_000, None)])
-def test_numbering_within_groups_splits_hot_groups_exactly(spark, hot_rows, parts):
+@pytest.mark.parametrize("parts", [7, 1, None])
+def test_numbering_within_groups_splits_hot_groups_exactly(spark, parts):
     from warehouse_kit.operators.keys import number_within_groups
 
     # one hot group holding most rows, a few small groups and a NULL group
     rows = [("hot", i % 37, i) for i in range(400)] + [("a", 1, 1001), ("a", None, 1002), ("b", 5, 1003), (None, 2, 1004), (None, 1, 1005)]
     df = spark.createDataFrame(rows, "g string, v int, id int")
     order = [F.col("v").asc_nulls_first(), F.col("id").asc()]
-    got = {r.id: r.n for r in number_within_groups(df, ["g"], order, "n", base=0, hot_rows=hot_rows, num_partitions=parts).collect()}
+    got = {r.id: r.n for r in number_within_groups(df, ["g"], order, "n", base=0, num_partitions=parts).collect()}
     want = {}
     for g in {r[0] for r in rows}:
         members = sorted((r for r in rows if r[0] == g), key=lambda r: (r[1] is not None, r[1] if r[1] is not None else 0, r[2]))

@@ -120,8 +120,8 @@ def url_signer(secret: str):
 
 
 def readable(body: Column) -> Column:
-    """True when the body is present and valid JSON."""
-    return body.isNotNull() & F.get_json_object(body, "$").isNotNull()
+    """True when the body is present and one valid JSON value, with nothing after it."""
+    return F.coalesce(F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1, F.lit(False))
 
 
 def parse_response(body: Column) -> Column:

@@ -49,11 +49,11 @@ def month_key(c: Column) -> Column:
 
 
 def row_month(c: Column) -> Column:
-    """``yyyyMM`` of a date written ``yyyy-MM-dd`` (optionally with a time) or ``yyyyMMdd``.
+    """``yyyyMM`` of a date written ``yyyy-MM-dd`` (optionally with a time after a space or ``T``) or ``yyyyMMdd``.
 
     Other texts give NULL.
     """
-    iso = c.rlike(r"^\d{4}-\d{2}-\d{2}( .*)?$")
+    iso = c.rlike(r"^\d{4}-\d{2}-\d{2}([ T].*)?$")
     compact = c.rlike(r"^\d{8}$")
     return (
         F.when(iso, F.concat(F.substring(c, 1, 4), F.substring(c, 6, 2)))

@@ -25,7 +25,7 @@ def file_name(path: Column) -> Column:
 
 def strip_cr(line: Column) -> Column:
     """The line without one trailing carriage return."""
-    return F.regexp_replace(line, "\r$", "")
+    return F.regexp_replace(line, "\r\\z", "")
 
 
 def split_fields(line: Column, sep: str) -> Column:

@@ -204,14 +204,19 @@ def lookup(
     return out
 
 
-def read_store(spark: SparkSession, store: str) -> DataFrame | None:
-    """Stored lookup results, one row per request; ``None`` when nothing is stored yet."""
+def read_store(spark: SparkSession, store: str, wanted: DataFrame | None = None) -> DataFrame | None:
+    """Stored lookup results, one row per request; ``None`` when nothing is stored yet.
+
+    With ``wanted`` only the results of its requests are read.
+    """
     try:
         stored = spark.read.parquet(store)
     except AnalysisException as err:
         if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
             return None
         raise
+    if wanted is not None:
+        stored = stored.join(wanted, "request", "left_semi")
     return stored.dropDuplicates(["request"]).select(*RESULT_COLUMNS)
 
 

@@ -47,50 +47,34 @@ def assign_dense_keys(
     )
 
 
-# Groups with more rows than this are numbered across several tasks.
-HOT_GROUP_ROWS = 2_000_000
-
-
 def number_within_groups(
     df: DataFrame,
     groups: list[str],
     order: list[Column],
     out_col: str,
     base: int = 1,
-    hot_rows: int = HOT_GROUP_ROWS,
     num_partitions: int | None = None,
 ) -> DataFrame:
-    """``row_number`` within ``groups`` in ``order``, starting at ``base``, exact and skew-safe.
+    """``row_number`` within ``groups`` in ``order``, starting at ``base``, with no group held by one task.
 
-    Ordinary groups are numbered by a window (one group per task).  Groups with
-    more than ``hot_rows`` rows, of which there are at most ``total / hot_rows``,
-    are range-partitioned on group and order across many tasks instead, numbered
-    inside each partition in sorted order and shifted by the rows of the same
-    group in earlier partitions.  Both paths give the same numbers.
+    Rows are range-partitioned on group and order, so a large group spans several partitions.
+    They are numbered within group and partition, and groups that span partitions add the rows
+    they have in earlier ones.
     """
-    spark = df.sparkSession
-    shared_dir(spark)
-    window = Window.partitionBy(*groups).orderBy(*order)
-    sizes = df.groupBy(*groups).agg(F.count(F.lit(1)).alias("_size"))
-    hot = sizes.where(F.col("_size") > hot_rows).select(*groups).checkpoint(eager=True)
-    if hot.isEmpty():
-        return df.withColumn(out_col, (F.row_number().over(window) + (base - 1)).cast("int"))
-    hot_keys = F.broadcast(hot)
-    cold = df.join(hot_keys, groups, "left_anti").withColumn(
-        out_col, (F.row_number().over(window) + (base - 1)).cast("int")
-    )
+    shared_dir(df.sparkSession)
     sort_cols = [F.col(g).asc_nulls_first() for g in groups] + list(order)
-    hot_rows_df = df.join(hot_keys, groups, "left_semi")
-    ranged = (
-        (hot_rows_df.repartitionByRange(num_partitions, *sort_cols) if num_partitions else hot_rows_df.repartitionByRange(*sort_cols))
-        .sortWithinPartitions(*sort_cols)
-        .withColumns({"_part": F.spark_partition_id(), "_id": F.monotonically_increasing_id()})
-        .checkpoint(eager=True)
-    )
-    firsts = ranged.groupBy("_part", *groups).agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_n"))
-    earlier = Window.partitionBy(*groups).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = firsts.select("_part", *groups, "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
-    numbered = ranged.join(F.broadcast(offsets), ["_part", *groups]).withColumn(
-        out_col, (F.lit(base) + F.col("_before") + F.col("_id") - F.col("_first")).cast("int")
+    ranged = df.repartitionByRange(num_partitions, *sort_cols) if num_partitions else df.repartitionByRange(*sort_cols)
+    ranged = ranged.withColumn("_part", F.spark_partition_id()).checkpoint(eager=True)
+    counts = ranged.groupBy(*groups, "_part").agg(F.count(F.lit(1)).alias("_n"))
+    spanning = counts.groupBy(*groups).agg(F.collect_list(F.struct("_part", "_n")).alias("_parts")).where(F.size("_parts") > 1)
+    earlier = F.expr("aggregate(filter(_parts, p -> p._part < _at._part), 0L, (n, p) -> n + p._n)")
+    offsets = spanning.select(*groups, "_parts", F.explode("_parts").alias("_at")).select(
+        *(F.col(g).alias(f"_group_{k}") for k, g in enumerate(groups)), F.col("_at._part").alias("_in"), earlier.alias("_before")
     )
-    return cold.unionByName(numbered.drop("_part", "_id", "_first", "_before"))
+    same = F.col("_part") == F.col("_in")
+    for k, g in enumerate(groups):
+        same = same & F.col(g).eqNullSafe(F.col(f"_group_{k}"))
+    within = Window.partitionBy("_part", *groups).orderBy(*order)
+    numbered = ranged.withColumn("_number", F.row_number().over(within) + (base - 1))
+    number = (F.col("_number") + F.coalesce("_before", F.lit(0))).cast("int").alias(out_col)
+    return numbered.join(offsets, same, "left").select(*df.columns, number)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from warehouse_kit.operators.keys import number_within_groups
+from warehouse_kit.session import file_path
 
 BOTH, LEFT_ONLY, RIGHT_ONLY = "both", "left_only", "right_only"
 
@@ -136,11 +137,11 @@ def with_row_position(spark: SparkSession, path: str, position_col: str = "posit
 
     df = spark.read.parquet(path)
     data_cols = [F.col(f"`{c}`") for c in df.columns]
-    located = df.select(*data_cols, F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_ri"))
+    located = df.select(*data_cols, file_path().alias("_file"), F.col("_metadata.row_index").alias("_ri"))
     counts = footers(spark, {"data": path}).select(F.col("file").alias("_file"), F.col("n_rows").alias("_n"))
     before = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_file", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    return located.join(F.broadcast(offsets), "_file").select(
+    return located.join(offsets, "_file").select(
         *data_cols, (F.col("_offset") + F.col("_ri")).cast("bigint").alias(position_col)
     )
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from warehouse_kit.operators import feeds as line_ops
@@ -142,12 +142,12 @@ def infer_feed_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
         "value", F.nullif(F.col("value"), F.lit(""))
     )
     per_file = infer_types(values.join(names, ["header", "ordinal"]), ["path", "ordinal", "column_name"])
-    # One row per file and column: the common type is a window over that small result.
-    same_column = Window.partitionBy("column_name")
-    return per_file.select(
+    # Few types differ per column, however many files there are.
+    common = per_file.groupBy("column_name").agg(widest_type(F.collect_set("data_type")).alias("common_type"))
+    return per_file.join(common, "column_name").select(
         "path",
         F.col("ordinal").cast("int"),
         "column_name",
         "data_type",
-        widest_type(F.collect_list("data_type").over(same_column)).alias("common_type"),
+        "common_type",
     )

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from warehouse_kit.session import new_id
+
 
 def _quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
@@ -61,13 +63,13 @@ def publish_table(
 ) -> DataFrame:
     """Replace table ``database.table`` with the rows of ``df`` and return it read back.
 
-    The data is written as Parquet under the warehouse folder, then the table is
-    (re)registered over it.  With ``analyze`` table and column statistics are
+    Every publication is written as Parquet to a new folder under the table's folder in the
+    warehouse, then the table is pointed at it.  Results read from an earlier publication stay readable.  With ``analyze`` table and column statistics are
     gathered afterwards, so the optimizer can size joins against the table.
     """
     ensure_database(spark, database)
-    path = warehouse_location(spark, database, table)
-    df.write.mode("overwrite").parquet(path)
+    path = f"{warehouse_location(spark, database, table)}/{new_id()}"
+    df.write.parquet(path)
     out = register_table(spark, database, table, path)
     if analyze:
         table_stats(spark, database, table)

@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from warehouse_kit.functions.text import month_key, normalize_name
-from warehouse_kit.session import local_path, ship_package
+from warehouse_kit.operators.feeds import strip_cr
+from warehouse_kit.session import file_path, local_path, ship_package
 
 log = logging.getLogger(__name__)
 
@@ -52,7 +53,7 @@ def count_lines(spark: SparkSession, files: DataFrame) -> DataFrame:
     if not paths:
         return spark.createDataFrame([], "path string, n_lines int")
     text = spark.read.option("lineSep", "\n").text(paths).select(
-        F.col("_metadata.file_path").alias("path"), F.octet_length("value").alias("_b")
+        file_path().alias("path"), F.octet_length("value").alias("_b")
     )
     sums = text.groupBy("path").agg(F.sum("_b").alias("_b"))
     return files.join(sums, "path", "left").select(
@@ -60,17 +61,20 @@ def count_lines(spark: SparkSession, files: DataFrame) -> DataFrame:
     )
 
 
-def _first_line(uri: str, limit: int = 1 << 20) -> str:
+def _first_line(uri: str) -> str:
     if uri.startswith("file:") or "://" not in uri:
         with open(local_path(uri), "rb") as fh:
-            raw = fh.readline(limit)
+            raw = fh.readline()
     else:
         from pyarrow import fs
 
         filesystem, p = fs.FileSystem.from_uri(uri)
         with filesystem.open_input_stream(p) as fh:
-            raw = fh.read(limit).split(b"\n", 1)[0]
-    return raw.decode("utf-8").rstrip("\n").rstrip("\r")
+            raw = b""
+            while b"\n" not in raw and (more := fh.read(1 << 20)):
+                raw += more
+            raw = raw.split(b"\n", 1)[0]
+    return raw.decode("utf-8").removesuffix("\n").removesuffix("\r")
 
 
 def sniff_headers(files: DataFrame) -> DataFrame:
@@ -159,8 +163,11 @@ def read_feed(
             .option("sep", sep)
             .option("quote", "")
             .option("mode", "DROPMALFORMED")
+            .option("columnPruning", False)  # else a line counts as malformed only if its columns are read
+            .option("lineSep", "\n")
             .csv(paths)
-            .withColumn("_file", F.col("_metadata.file_path"))
+            .withColumn("_file", file_path())
+            .withColumn(cols[-1], F.nullif(strip_cr(_col(cols[-1])), F.lit("")))
         )
         frames.append(df)
     if not frames:
@@ -181,8 +188,8 @@ def quarantined_lines(spark: SparkSession, expected: Sequence[tuple[str, int]],
     always has that count, so only data lines can be quarantined.
     """
     counts = spark.createDataFrame(list(expected), "path string, _expected int")
-    text = spark.read.text([p for p, _ in expected]).select(
-        F.col("_metadata.file_path").alias("path"), F.col("value").alias("line")
+    text = spark.read.option("lineSep", "\n").text([p for p, _ in expected]).select(
+        file_path().alias("path"), strip_cr(F.col("value")).alias("line")
     )
     n_fields = F.size(F.split(F.col("line"), re.escape(sep), -1))
     return (

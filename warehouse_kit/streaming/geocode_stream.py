@@ -35,14 +35,16 @@ def start_geocode_stream(
     """
 
     def process(batch: DataFrame, batch_id: int) -> None:
+        # The id in the checkpoint's metadata is the same after a restart and new for a new checkpoint.
+        run = spark.read.text(f"{checkpoint}/metadata").select(F.get_json_object("value", "$.id")).first()[0]
         with_requests = to_requests(batch)
         wanted = with_requests.select("request").where(F.col("request").isNotNull()).distinct()
         stored = lookup_ops.read_store(spark, store)
         new = lookup_ops.not_yet_stored(wanted, stored)
         if new.limit(1).count():
             answers = run_dir(spark, f"stream-answers-{batch_id}")
-            lookup_ops.commit_to_store(lookup_ops.lookup(new, service, canary=True, store=answers), store, f"stream-{batch_id}")
-        results = lookup_ops.read_store(spark, store)
+            lookup_ops.commit_to_store(lookup_ops.lookup(new, service, canary=True, store=answers), store, f"stream-{run}-{batch_id}")
+        results = lookup_ops.read_store(spark, store, wanted)
         enriched = enrich(with_requests, results).withColumn("batch_id", F.lit(batch_id))
         (
             enriched.write.mode("overwrite")
