@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from warehouse_kit.llm.storage import without
 from warehouse_kit.session import ship_package
 from warehouse_kit.tables import read_table
 
@@ -162,4 +163,4 @@ def document_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that are not contaminated, with all their columns."""
     report = contamination_report(find_benchmark_items(docs, read_table(spark, tables_dir, "benchmark")))
-    return docs.join(report.where("contaminated").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    return without(docs, report.where("contaminated"))

@@ -92,21 +92,35 @@ def budget_thresholds(sized: DataFrame, budgets: DataFrame) -> DataFrame:
     return state.select("source", (F.col("range") + closer).alias("threshold"))
 
 
-def mix_sources(documents: DataFrame) -> DataFrame:
-    """How often the mix takes each document: ``doc_id, size, source_size, target, copies, taken``.
+def mix_key(doc_id: Column) -> Column:
+    """Pseudo-random 63-bit number of a document, the same in every run."""
+    return F.shiftrightunsigned(F.xxhash64(doc_id), 1)
 
-    ``size`` counts words, ``taken`` those of all copies.  Null sources form a source of their own,
-    documents without words take part with size 0, and equal ids are taken or left together.
-    """
-    key = F.shiftrightunsigned(F.xxhash64("doc_id"), 1)
-    sized = stored(documents.select("doc_id", "source", word_count(F.col("text")).alias("size"), key.alias("key")), "mix-sizes")
+
+def _sizes(documents: DataFrame) -> DataFrame:
+    size = word_count(F.col("text")).alias("size")
+    return stored(documents.select("doc_id", "source", size, mix_key(F.col("doc_id")).alias("key")), "mix-sizes")
+
+
+def mix_plan(sized: DataFrame) -> DataFrame:
+    """Per source its ``source_size, target``, whole ``epochs`` and the ``threshold`` below which keys count once more."""
     sizes = stored(sized.groupBy("source").agg(F.sum("size").alias("source_size")), "mix-totals")
     epochs = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
     targets = stored(source_targets(sizes).withColumn("epochs", epochs.cast("long")), "mix-targets")
     budgets = targets.select("source", (F.col("target") - F.col("epochs") * F.col("source_size")).alias("budget"))
     thresholds = budget_thresholds(sized, budgets)
     plan = targets.join(thresholds, _same_source(targets, thresholds), "left").drop(thresholds["source"])
-    plan = small_side(stored(plan, "mix-plan"))
+    return small_side(stored(plan, "mix-plan"))
+
+
+def mix_sources(documents: DataFrame) -> DataFrame:
+    """How often the mix takes each document: ``doc_id, size, source_size, target, copies, taken``.
+
+    ``size`` counts words, ``taken`` those of all copies.  Null sources form a source of their own,
+    documents without words take part with size 0, and equal ids are taken or left together.
+    """
+    sized = _sizes(documents)
+    plan = mix_plan(sized)
     copies = F.col("epochs") + F.coalesce((F.col("key") < F.col("threshold")).cast("long"), F.lit(0))
     mixed = sized.join(plan, _same_source(sized, plan)).withColumn("copies", copies)
     return mixed.select(
@@ -123,7 +137,9 @@ def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def mixed_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The documents of the mix, each as often as it is taken; those it leaves out are gone."""
-    copies = mix_sources(docs).where("copies > 0").groupBy("doc_id").agg(F.max("copies").cast("int").alias("_copies"))
-    return docs.join(copies, "doc_id").select(
-        *docs.columns, F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("_copy")
-    ).drop("_copy")
+    plan = mix_plan(_sizes(docs)).select(F.col("source").alias("_source"), "epochs", "threshold")
+    plan = plan.select("_source", F.struct("epochs", "threshold").alias("_plan"))
+    copies = F.col("_plan.epochs") + F.coalesce((mix_key(docs["doc_id"]) < F.col("_plan.threshold")).cast("long"), F.lit(0))
+    repeated = F.explode(F.sequence(F.lit(1).cast("long"), copies)).alias("_copy")
+    mixed = docs.join(plan, docs["source"].eqNullSafe(F.col("_source"))).where(copies > 0)
+    return mixed.select(*(docs[c] for c in docs.columns), repeated).drop("_copy")

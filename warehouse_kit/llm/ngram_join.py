@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from warehouse_kit.llm.components import connected_components
 from warehouse_kit.llm.shingles import shingle_hashes
-from warehouse_kit.llm.storage import small_side, stored
+from warehouse_kit.llm.storage import small_side, stored, without
 from warehouse_kit.session import ship_package
 from warehouse_kit.tables import read_table
 
@@ -259,5 +259,4 @@ def document_similarity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of every component (the smallest id), with all columns."""
-    others = similar_documents(docs).where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    return without(docs, similar_documents(docs).where("doc_id <> component_id"))

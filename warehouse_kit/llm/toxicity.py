@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from warehouse_kit.llm import string_kernel
+from warehouse_kit.llm.storage import without
 from warehouse_kit.session import ship_package
 from warehouse_kit.tables import read_table
 
@@ -185,5 +186,4 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that do not count as toxic, with all their columns."""
     model = train_on_tables(spark, tables_dir, docs)
-    toxic = score_toxicity(docs, model).where(F.col("score") >= THRESHOLD).select("doc_id").distinct()
-    return docs.join(toxic, "doc_id", "left_anti").select(docs.columns)
+    return without(docs, score_toxicity(docs, model).where(F.col("score") >= THRESHOLD))
