@@ -82,14 +82,21 @@ def word_scores(table: np.ndarray, text: str) -> np.ndarray:
     return sums / (length if sums.ndim == 1 else length[:, None])
 
 
-def _landmark_table(landmarks: list[str]) -> np.ndarray:
-    """Column per landmark word: its unit-length feature vector."""
-    table = np.zeros((FEATURES, len(landmarks)), dtype=np.float32)
-    for column, word in enumerate(landmarks):
-        for found, weight in _subsequences(encode(word)):
-            np.add.at(table[:, column], found, weight)
-        table[:, column] /= max(float(np.linalg.norm(table[:, column])), 1e-6)
-    return table
+def _landmark_table(landmarks: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Unit-length feature vectors, a column per landmark word, with rows only for the subsequences they have.
+
+    The first array gives each subsequence's row; row 0 is empty.
+    """
+    found = [list(_subsequences(encode(word))) for word in landmarks]
+    used = np.unique(np.concatenate([at[weight > 0] for word in found for at, weight in word]))
+    index = np.zeros(FEATURES, dtype=np.int32)
+    index[used] = np.arange(1, len(used) + 1)
+    rows = np.zeros((len(used) + 1, len(landmarks)), dtype=np.float32)
+    for column, word in enumerate(found):
+        for at, weight in word:
+            np.add.at(rows[:, column], index[at], weight)
+        rows[:, column] /= max(float(np.linalg.norm(rows[:, column])), 1e-6)
+    return index, rows
 
 
 def fit_hinge(x: np.ndarray, y: np.ndarray, weigh: np.ndarray, cost: float, rounds: int = 20) -> np.ndarray:
@@ -121,11 +128,7 @@ def fit_kernel_machine(
 
     ``word_scores`` of the result are the machine's decision values without their constant.
     """
-    marks = _landmark_table(landmarks)
-    used = np.flatnonzero(marks.any(axis=1))
-    compact = np.zeros(FEATURES, dtype=np.int32)
-    compact[used] = np.arange(1, len(used) + 1)
-    marks = np.vstack([np.zeros((1, len(landmarks)), dtype=np.float32), marks[used]])
+    compact, marks = _landmark_table(landmarks)
     values, vectors = np.linalg.eigh((marks.T @ marks).astype(np.float64))
     keep = values > 1e-3
     project = vectors[:, keep] / np.sqrt(values[keep])
