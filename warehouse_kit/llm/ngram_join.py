@@ -20,7 +20,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from warehouse_kit.llm.components import connected_components
@@ -169,18 +169,36 @@ def _can_match(a: str, b: str) -> Column:
     return sizes & _enough(first, n_a + n_b)
 
 
+def _can_start(a: str, b: str) -> Column:
+    """Whether two sets may be similar if this shingle is the first that they share.
+
+    Similar sets pass at the first one, so it is enough to pair them where this holds.
+    """
+    a_first = F.col(f"{a}.last") <= F.col(f"{b}.last")
+    most_a = F.when(a_first, F.col(f"{a}.ahead")).otherwise(F.col(f"{a}.rest"))
+    most_b = F.when(a_first, F.col(f"{b}.rest")).otherwise(F.col(f"{b}.ahead"))
+    return _enough(F.least(most_a, most_b), F.col(f"{a}.n") + F.col(f"{b}.n"))
+
+
 def _meetings(postings: DataFrame) -> DataFrame:
     """``token, doc``: documents at each shingle of their prefix that several have.
 
     ``doc`` has ``doc_id``, size ``n``, ``component`` (itself at first), ``last`` shingle of the prefix, and ``shareable``, the
-    number of its shingles without those of the prefix that no other prefix has.
+    number of its shingles without those of the prefix that no other prefix has.  Of these, ``ahead`` counts the ones from
+    this shingle on; ``rest`` counts all its shingles from this one on.
     """
     shared = postings.groupBy("token").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1").select("token")
     met = stored(postings.join(shared, "token"), "join-met")
-    counts = met.groupBy("doc_id").agg(F.count(F.lit(1)).cast("int").alias("here"))
-    shareable = (F.col("n") - F.col("prefix") + F.col("here")).alias("shareable")
-    doc = F.struct("doc_id", "n", "last", shareable, F.col("doc_id").alias("component")).alias("doc")
-    return stored(met.join(counts, "doc_id").select("token", doc), "join-meetings")
+    own = Window.partitionBy("doc_id")
+    beyond = F.col("n") - F.col("prefix")
+    doc = F.struct(
+        "doc_id", "n", "last",
+        (beyond + F.count(F.lit(1)).over(own)).cast("int").alias("shareable"),
+        (beyond + F.row_number().over(own.orderBy(F.desc("place")))).alias("ahead"),
+        (F.col("n") - F.col("place")).alias("rest"),
+        F.col("doc_id").alias("component"),
+    ).alias("doc")
+    return stored(met.select("token", doc), "join-meetings")
 
 
 def _pairs_with_hubs(meetings: DataFrame, rank: list[Column]) -> DataFrame:
@@ -207,7 +225,7 @@ def _remaining_pairs(meetings: DataFrame) -> DataFrame:
     met = minor.join(meetings, "token").where(
         (F.col("doc.component") != F.col("other.component"))
         & ((F.col("doc.component") == F.col("largest")) | (F.col("other.doc_id") < F.col("doc.doc_id")))
-        & _can_match("other", "doc")
+        & _can_match("other", "doc") & _can_start("other", "doc")
     )
     return met.select(F.col("other.doc_id").alias("a"), F.col("doc.doc_id").alias("b")).distinct()
 
@@ -232,7 +250,7 @@ def similar_documents(documents: DataFrame) -> DataFrame:
     different = prefixes.join(small_side(copies.select("doc_id")), "doc_id", "left_anti")
     # Half of a shingle's bits are enough to meet: who meets by chance is told apart below.
     ends = (F.size("tokens").alias("prefix"), F.element_at("tokens", -1).alias("last"))
-    postings = different.select("doc_id", "n", *ends, F.explode("tokens").alias("token"))
+    postings = different.select("doc_id", "n", *ends, F.posexplode("tokens").alias("place", "token"))
     meetings = _meetings(postings.withColumn("token", F.hash("token")))
 
     links = copies.toDF("a", "b")
