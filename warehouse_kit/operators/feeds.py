@@ -108,3 +108,36 @@ def file_summary(lines: DataFrame, pattern: str = FEED_PATTERN, sep: str = "|")
             "has_crlf",
         )
     )
+
+
+def entry_name(path: Column, folder: str) -> Column:
+    """Name of the file or folder directly under ``folder`` that a path belongs to; empty for other paths."""
+    return F.regexp_extract(path, f"(?:^|/){re.escape(folder.strip('/'))}/([^/]+)", 1)
+
+
+def schema_drift(lines: DataFrame, folder: str, pattern: str, sep: str = "|") -> DataFrame:
+    """Columns that each monthly delivery of a sender adds or drops against that sender's previous one.
+
+    A delivery is an entry of ``folder``, a file or a folder of part files, named by sender and month
+    (``...yyyymm.txt``).  Names are compared as the ingest normalizes them.
+    """
+    heads = lines.where("line_no = 1").withColumn("entry", entry_name(F.col("path"), folder))
+    names = F.transform(split_fields(strip_cr(F.col("line")), sep), normalize_name_col)
+    # Few distinct names per entry, however many part files it has.
+    entries = (
+        heads.where(F.col("entry").rlike(pattern))
+        .select("entry", F.explode(names).alias("name"))
+        .groupBy("entry").agg(F.collect_set("name").alias("names"))
+        .withColumn("feed_month", F.regexp_extract("entry", r"(\d{6})\.txt$", 1))
+        .withColumn("sender", F.regexp_replace("entry", r"\d{6}\.txt$", ""))
+    )
+    before = F.lag(F.struct("entry", "names")).over(Window.partitionBy("sender").orderBy("feed_month"))
+    compared = entries.withColumn("before", before).where("before is not null")
+    labelled = lambda names, change: F.transform(names, lambda name: F.struct(name.alias("name"), F.lit(change).alias("change")))
+    changes = F.concat(
+        labelled(F.array_except("names", "before.names"), "added"),
+        labelled(F.array_except("before.names", "names"), "dropped"),
+    )
+    return compared.select("entry", "feed_month", F.col("before.entry").alias("previous_entry"), F.inline(changes)).select(
+        "entry", "feed_month", "previous_entry", F.col("name").alias("column_name"), "change"
+    )

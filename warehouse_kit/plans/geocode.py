@@ -219,6 +219,49 @@ FROM addresses a LEFT JOIN flat f ON f.request = a.address || ',' || a.county ||
 """
 
 
+def geocode_address_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every match that the service offered for each address, with its full response.
+
+    One row per address and match, numbered from 1; an address without a match keeps one row.
+    """
+    addresses = _requests(read_table(spark, tables_dir, "addresses")).select("addr_id", "request")
+    results = ops.lookup(addresses, _service(spark, tables_dir), max_attempts=3, canary=True)
+    matches = results.select(
+        "request", "status", "error", F.col("body").alias("response"),
+        F.posexplode_outer(geo.parse_response(F.col("body"))["results"]).alias("place", "match"),
+    )
+    return addresses.join(matches, "request", "left").select(
+        "addr_id",
+        (F.col("place") + 1).alias("match_no"),
+        "match.formatted_address",
+        F.col("match.geometry.location.lat").alias("latitude"),
+        F.col("match.geometry.location.lng").alias("longitude"),
+        F.col("match.geometry.location_type").alias("accuracy"),
+        "match.place_id",
+        F.col("request").alias("input_string"),
+        "status", "error", "response",
+    )
+
+
+GEOCODE_ADDRESS_CANDIDATES_SQL = f"""
+WITH req AS (SELECT DISTINCT address || ',' || county || ',' || country AS request FROM addresses
+             WHERE address IS NOT NULL AND county IS NOT NULL AND country IS NOT NULL),
+{_LOOKUP_CTES},
+found AS (
+  SELECT request, CAST(unnest(range(1, len(r) + 1)) AS INTEGER) AS match_no, unnest(r) AS m
+  FROM (SELECT request, CAST(json_extract(body, '$.results') AS JSON[]) AS r FROM looked WHERE readable))
+SELECT a.addr_id, f.match_no, json_extract_string(f.m, '$.formatted_address') AS formatted_address,
+       CAST(json_extract(f.m, '$.geometry.location.lat') AS DOUBLE) AS latitude,
+       CAST(json_extract(f.m, '$.geometry.location.lng') AS DOUBLE) AS longitude,
+       json_extract_string(f.m, '$.geometry.location_type') AS accuracy,
+       json_extract_string(f.m, '$.place_id') AS place_id,
+       a.address || ',' || a.county || ',' || a.country AS input_string, l.status, l.error, l.body AS response
+FROM addresses a
+LEFT JOIN looked l ON l.request = a.address || ',' || a.county || ',' || a.country
+LEFT JOIN found f ON f.request = l.request
+"""
+
+
 def geocode_quality_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Geocoded addresses counted by status, error and match accuracy."""
     enriched = geocode_addresses(spark, tables_dir)

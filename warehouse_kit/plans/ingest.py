@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from warehouse_kit.operators import feeds as line_ops
 from warehouse_kit.operators.infer import infer_types, widest_type
 from warehouse_kit.sources import feeds as feed_src
-from warehouse_kit.sources.catalog import register_table
+from warehouse_kit.sources.catalog import publish_table, register_table
+from warehouse_kit.sources.typed_feed import read_typed_feed
 from warehouse_kit.tables import read_table
 
 FEED_PATTERN = line_ops.FEED_PATTERN
@@ -24,6 +25,19 @@ DATE_PROXY = "As Of Date"
 PARTITION_COL = "date_pull"
 NUMERIC_COLUMNS = ("balance____",)
 
+# The premium feed: name of its entries, and its columns by normalized header name.
+PREMIUM_FOLDER = "landing/prem"
+PREMIUM_PATTERN = r"PREM_\d{6}\.txt$"
+PREMIUM_COLUMNS = {
+    "policy_no": "string",
+    "premium____": "decimal(12,2)",
+    "eff_date": "date",
+    "term__months_": "int",
+    "agent_code": "string",
+    "commission____": "decimal(12,2)",
+    "region": "string",
+}
+
 
 def ingest_feed(
     spark: SparkSession,
@@ -61,6 +75,45 @@ def ingest_feed(
     return stored.select(*[F.col("`" + f.name.replace("`", "``") + "`") for f in schema.fields])
 
 
+def ingest_premium_feed(
+    spark: SparkSession, source: str, database: str = "warehouse", table: str = "premium_feed"
+) -> DataFrame:
+    """Land the premium feed's files and folders as a table with declared types, partitioned by month.
+
+    Lines that cannot be read are published as ``<table>_quarantine``.  Both replace earlier output.
+    """
+    rows, bad = read_typed_feed(spark, source, PREMIUM_PATTERN, PREMIUM_COLUMNS)
+    publish_table(spark, bad, database, f"{table}_quarantine")
+    rows = rows.withColumn(PARTITION_COL, F.date_format("eff_date", "yyyyMM"))
+    stored = publish_table(spark, rows, database, table, partition_col=PARTITION_COL)
+    feed_src.report_schema(stored)
+    return stored
+
+
+def ingest_feed_schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Columns that each premium delivery adds or drops against the same sender's previous one."""
+    return line_ops.schema_drift(read_table(spark, tables_dir, "prem_lines"), PREMIUM_FOLDER, PREMIUM_PATTERN)
+
+
+INGEST_FEED_SCHEMA_DRIFT_SQL = r"""
+WITH heads AS (
+  SELECT regexp_extract(path, 'landing/prem/([^/]+)', 1) AS entry,
+         unnest(string_split(regexp_replace(line, '\r$', ''), '|')) AS name FROM prem_lines WHERE line_no = 1),
+cols AS (SELECT DISTINCT entry, translate(lower(trim(name, ' ')), '$~ ,;{}()=-', '___________') AS column_name
+         FROM heads WHERE regexp_matches(entry, 'PREM_\d{6}\.txt$')),
+entries AS (SELECT entry, left(right(entry, 10), 6) AS feed_month, left(entry, -10) AS sender
+            FROM (SELECT DISTINCT entry FROM cols)),
+pairs AS (SELECT *, lag(entry) OVER (PARTITION BY sender ORDER BY feed_month) AS previous_entry FROM entries)
+SELECT p.entry, feed_month, previous_entry, column_name, 'added' AS change
+FROM pairs p JOIN cols c ON c.entry = p.entry
+WHERE previous_entry IS NOT NULL AND (previous_entry, column_name) NOT IN (SELECT (entry, column_name) FROM cols)
+UNION ALL
+SELECT p.entry, feed_month, previous_entry, column_name, 'dropped'
+FROM pairs p JOIN cols c ON c.entry = p.previous_entry
+WHERE (p.entry, column_name) NOT IN (SELECT (entry, column_name) FROM cols)
+"""
+
+
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "feed_lines")
 

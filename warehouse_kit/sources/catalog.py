@@ -60,17 +60,23 @@ def publish_table(
     database: str,
     table: str,
     analyze: bool = False,
+    partition_col: str | None = None,
 ) -> DataFrame:
     """Replace table ``database.table`` with the rows of ``df`` and return it read back.
 
     Every publication is written as Parquet to a new folder under the table's folder in the
-    warehouse, then the table is pointed at it.  Results read from an earlier publication stay readable.  With ``analyze`` table and column statistics are
-    gathered afterwards, so the optimizer can size joins against the table.
+    warehouse, partitioned by ``partition_col`` if given, then the table is pointed at it.  Results read
+    from an earlier publication stay readable.  With ``analyze`` table and column statistics are gathered
+    afterwards, so the optimizer can size joins against the table.
     """
     ensure_database(spark, database)
     path = f"{warehouse_location(spark, database, table)}/{new_id()}"
-    df.write.parquet(path)
-    out = register_table(spark, database, table, path)
+    if partition_col:
+        df.hint("rebalance", partition_col).write.partitionBy(partition_col).parquet(path)
+        out = register_table(spark, database, table, path, partition_col, schema=df.schema).select(df.columns)
+    else:
+        df.write.parquet(path)
+        out = register_table(spark, database, table, path)
     if analyze:
         table_stats(spark, database, table)
     return out
