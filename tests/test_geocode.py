@@ -218,3 +218,20 @@ def test_lookup_through_a_live_service(spark, tmp_path):
     got = {r.request: (r.attempts, r.status, r.error) for r in ops.lookup(reqs, service, store=store).collect()}
     assert got == {"a": (1, "OK", None), "q": (3, "OVER_QUERY_LIMIT", "quota"), "boom": (1, None, "no_response")}
     assert sorted(os.listdir(store)) == ["attempt=1", "attempt=2", "attempt=3"]
+
+
+def test_concurrent_jobs_share_the_rate():
+    service = ops.HttpService(_made_up_transport, lambda r: r, rate=40.0, num_tasks=2)
+    assert service.shared_by(4).rate == 10.0
+
+
+def test_enriched_table_keeps_the_full_response_on_request(spark, small_dir):
+    from pyspark.sql import functions as F
+
+    tables = {n: spark.read.parquet(f"{small_dir}/{n}.parquet") for n in ("addresses", "geo_responses")}
+    service = ops.RecordedService(tables["geo_responses"])
+    enriched = plans.geocode_table(tables["addresses"], service, keep_response=True)
+    wanted = plans.geocode_lookup_requests(spark, small_dir).select("request", "body")
+    joined = enriched.join(wanted, enriched["input_string"] == wanted["request"], "left")
+    assert joined.where(~F.col("response").eqNullSafe(F.col("body"))).isEmpty()
+    assert enriched.where("response is not null").count() > 0

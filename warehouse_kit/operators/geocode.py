@@ -106,6 +106,10 @@ class HttpService:
         self.clock = clock
         self.sleep = sleep
 
+    def shared_by(self, jobs: int) -> HttpService:
+        """This service for each of ``jobs`` concurrent jobs, which keep to ``rate`` together."""
+        return HttpService(self.transport, self.url_for, self.rate / jobs, self.num_tasks, self.clock, self.sleep)
+
     def respond(self, pending: DataFrame, attempt: int) -> DataFrame:
         ship_package(pending.sparkSession)
         transport, url_for, clock, sleep = self.transport, self.url_for, self.clock, self.sleep
@@ -258,7 +262,7 @@ def resumable_lookup(
     window) and processed batch by batch; each batch's results are one commit
     of the store.  A stop loses at most the batches in flight; a restart skips
     every stored request.  ``concurrent_batches`` runs that many batches as
-    concurrent Spark jobs (a live service's rate then applies per batch).
+    concurrent Spark jobs, which share a live service's rate.
     ``max_batches`` stops early on purpose (a planned partial run).  Returns
     the store's content.
     """
@@ -281,6 +285,9 @@ def resumable_lookup(
     if batches and canary:
         check_canary(spark, service)
 
+    if isinstance(service, HttpService):
+        service = service.shared_by(concurrent_batches)
+
     def run_batch(b: int) -> None:
         batch = pending.where(F.col("_batch") == b).select("request")
         result = lookup(batch, service, max_attempts, canary=False, store=f"{scratch}/answers-{b}")

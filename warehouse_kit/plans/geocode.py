@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from warehouse_kit.functions import geo
 from warehouse_kit.operators import geocode as ops
-from warehouse_kit.session import run_dir, ship_package
+from warehouse_kit.session import run_dir, ship_package, stored_once
 from warehouse_kit.sources.text_files import write_csv
 from warehouse_kit.tables import read_table
 
@@ -148,22 +148,25 @@ SELECT request, attempts, status, error, body FROM looked
 """
 
 
-def _enrich(addresses: DataFrame, results: DataFrame, columns: list[str] | None = None) -> DataFrame:
+def _enrich(
+    addresses: DataFrame, results: DataFrame, columns: list[str] | None = None, keep_response: bool = False
+) -> DataFrame:
     parsed = geo.parse_response(F.col("body"))
     fields = geo.first_result_fields(F.col("_p"))
-    flat = results.select("request", "status", "error", parsed.alias("_p")).select(
+    flat = results.select("request", "status", "error", "body", parsed.alias("_p")).select(
         "request",
         *[v.alias(k) for k, v in fields.items()],
         geo.result_count(F.col("_p")).alias("number_of_results"),
         "status",
         "error",
+        *([F.col("body").alias("response")] if keep_response else []),
     )
     joined = addresses.join(flat, on="request", how="left")
     return joined.select(
         *(columns or ADDRESS_COLUMNS),
         "formatted_address", "latitude", "longitude", "accuracy", "place_id", "type", "postcode",
         F.col("request").alias("input_string"),
-        "number_of_results", "status", "error",
+        "number_of_results", "status", "error", *(["response"] if keep_response else []),
     )
 
 
@@ -175,20 +178,23 @@ def geocode_table(
     store: str | None = None,
     output: str | None = None,
     backoff: float = 0.0,
+    keep_response: bool = False,
 ) -> DataFrame:
     """Any address table enriched with coordinates and match details, one lookup per distinct request.
 
     ``request`` builds the service request from the row (default
     ``address,county,country``).  Answers are stored under ``store`` before use;
     with ``output`` the enriched table is also written as headed CSV.  ``backoff``
-    seconds are waited before each retry round of quota answers.
+    seconds are waited before each retry round of quota answers.  ``keep_response``
+    adds the service's full answer as column ``response``.
     """
     if request is None:
         request = geo.qualified_address(F.col("address"), F.col("county"), F.col("country"))
     with_requests = df.withColumn("request", request)
     results = ops.lookup(with_requests, service, max_attempts=3, canary=canary, store=store, backoff=backoff)
-    enriched = _enrich(with_requests, results, df.columns)
+    enriched = _enrich(with_requests, results, df.columns, keep_response)
     if output:
+        enriched = stored_once(enriched, "geocoded")
         write_csv(enriched, output)
     return enriched
 
@@ -264,7 +270,7 @@ LEFT JOIN found f ON f.request = l.request
 
 def geocode_quality_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Geocoded addresses counted by status, error and match accuracy."""
-    enriched = geocode_addresses(spark, tables_dir)
+    enriched = geocode_table(read_table(spark, tables_dir, "addresses"), _service(spark, tables_dir))
     return enriched.groupBy("status", "error", "accuracy").agg(
         F.count(F.lit(1)).alias("n_addresses"), F.count_distinct("input_string").alias("n_requests")
     )

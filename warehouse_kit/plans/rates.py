@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from warehouse_kit.operators import rates as ops
-from warehouse_kit.session import run_dir
+from warehouse_kit.session import run_dir, stored_once
 from warehouse_kit.sources.text_files import write_csv
 from warehouse_kit.sources.workbook import read_workbook_cells
 from warehouse_kit.tables import read_table
@@ -36,7 +36,7 @@ def rate_workbooks_to_long(spark: SparkSession, tables_dir: str, output: str | N
 
     The table is also written as headed CSV to ``output``, replacing earlier output.
     """
-    long = ops.grid_to_long(_cells(spark, tables_dir), AS_OF, EXCLUDED_SHEETS, keep_empty=False)
+    long = stored_once(ops.grid_to_long(_cells(spark, tables_dir), AS_OF, EXCLUDED_SHEETS, keep_empty=False), "rates")
     write_csv(long, output or run_dir(spark, "rates-long"))
     return long
 

@@ -8,7 +8,7 @@ import threading
 import uuid
 import zipfile
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _ship_lock = threading.Lock()
@@ -42,6 +42,13 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def stored_once(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a new folder of the shared storage and read back, for results with several uses."""
+    path = run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def file_path() -> Column:
     """Path of the file that a row was read from, written as in a listing of files.
 
