@@ -49,5 +49,12 @@ def test_links_equal_all_pairs(spark, monkeypatch, shard, batch):
     assert got == {i: (count[i], component[i], component[i] == i) for i in label}
 
 
+def test_very_large_and_very_small_vectors(spark):
+    rows = [(0, [1e200, 0.0], 1), (1, [3e200, 1e199], 1), (2, [1e-200, 0.0], 1), (3, [0.0, 1e-200], 1)]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+    got = {r.vec_id: (r.n_links, r.component_id) for r in vector_dedup.link_vectors(df).collect()}
+    assert got == {0: (2, 0), 1: (2, 0), 2: (2, 0), 3: (0, 3)}
+
+
 def test_empty_table(spark):
     assert vector_dedup.link_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>, label int")).count() == 0

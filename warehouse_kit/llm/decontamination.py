@@ -24,7 +24,8 @@ WINDOW_WORDS = 13
 #: A document is contaminated if at least one word in this many stands in a test item's window.
 MIN_SHARE = 20
 #: Bytes of benchmark text that one automaton takes; more text is searched in several scans.
-AUTOMATON_BYTES = 16_000_000
+#: So few bytes cannot hold more different words than there are characters to number them with.
+AUTOMATON_BYTES = 4_000_000
 
 #: Bytes outside words become spaces, A-Z become lower case.
 _FOLD = bytes(

@@ -35,6 +35,8 @@ _ROUNDING = 1e-5  # single-precision searches look this much further than the do
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
+    """Rows of length 1; scaled by their largest number first, so that no square overflows or vanishes."""
+    vectors = vectors / np.abs(vectors).max(axis=1)[:, None]
     return vectors / np.sqrt((vectors * vectors).sum(axis=1))[:, None]
 
 
