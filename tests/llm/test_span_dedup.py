@@ -33,6 +33,12 @@ def test_one_long_sentence_short_repeats_and_copies(spark):
     assert list(cleaned(spark, texts).values()) == [texts[0], "Other start. End two.", texts[2], texts[2], ""]
 
 
+def test_short_last_sentences_of_a_passage_go(spark):
+    passage = " ".join(words(start, n) + "." for start, n in [(0, 30), (100, 30), (200, 15)])
+    texts = [f"{passage} {said(1_000, 3)}", f"{said(2_000, 2)} {passage} {said(3_000, 3)}", passage]
+    assert list(cleaned(spark, texts).values()) == [texts[0], f"{said(2_000, 2)} {said(3_000, 3)}", ""]
+
+
 def test_repeats_within_a_text_keep_their_first_run(spark):
     passage = said(0, 4)
     text = f"{passage} {said(5_000, 2)} {passage}"

@@ -1,8 +1,9 @@
 """Removing passages that repeat across a corpus, by runs of consecutive sentences.
 
-From every sentence on, consecutive sentences are put together until they have enough words, and the
-run is hashed.  Runs with the same hash are joined over the whole corpus; the first one stays, and
-sentences that any other one covers are removed.
+From every sentence on, and back from every sentence, consecutive sentences are put together until
+they have enough words, and the run is hashed.  So each sentence of a repeated passage lies in a run
+inside the passage, whatever surrounds it.  Runs with the same hash are joined over the whole corpus;
+the first one stays, and sentences that any other one covers are removed.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from warehouse_kit.llm.storage import stored
+from warehouse_kit.llm.storage import small_side, stored
 from warehouse_kit.session import ship_package
 from warehouse_kit.tables import read_table
 
@@ -30,21 +31,23 @@ def sentences(text: str | None) -> list[str]:
     return [m[0] for m in _SENTENCE.finditer(text or "") if m[0]]
 
 
-def sentence_runs(text: str | None) -> tuple[list[int], list[int]]:
-    """For each sentence that enough words follow: the end of its run (exclusive) and the run's hash."""
+def sentence_runs(text: str | None) -> list[tuple[int, int, int]]:
+    """``(start, end, hash)`` of the shortest runs with enough words that start or end with each sentence.
+
+    Ends are exclusive, and a run found from both sides is listed once.
+    """
     words = [piece.lower().split() for piece in sentences(text)]
     hashes = [xxhash.xxh3_64_intdigest(" ".join(w)) for w in words]
     before = np.concatenate([[0], np.cumsum([len(w) for w in words], dtype=np.int64)])
-    ends = np.searchsorted(before, before[:-1] + RUN_WORDS)
-    out: list[int] = []
-    keys: list[int] = []
-    for start, end in enumerate(ends.tolist()):
-        if end >= len(before):
-            break
+    ends = np.searchsorted(before, before[:-1] + RUN_WORDS).tolist()
+    starts = (np.searchsorted(before, before[1:] - RUN_WORDS, side="right") - 1).tolist()
+    runs = {(start, end) for start, end in enumerate(ends) if end < len(before)}
+    runs.update((start, end) for end, start in enumerate(starts, 1) if start >= 0)
+    out = []
+    for start, end in sorted(runs):
         run = [h for w, h in zip(words[start:end], hashes[start:end]) if w]
-        keys.append(xxhash.xxh3_64_intdigest(np.array(run, dtype=np.uint64).tobytes()) - (1 << 63))
-        out.append(end)
-    return out, keys
+        out.append((start, end, xxhash.xxh3_64_intdigest(np.array(run, dtype=np.uint64).tobytes()) - (1 << 63)))
+    return out
 
 
 def repeated_runs(documents: DataFrame) -> DataFrame:
@@ -58,20 +61,21 @@ def repeated_runs(documents: DataFrame) -> DataFrame:
     def scan(batches):
         for batch in batches:
             found = [sentence_runs(text.as_py()) for text in batch.column("text")]
-            counts = [len(ends) for ends, _ in found]
-            flat = lambda values, kind: pa.array([x for v in values for x in v], kind)
-            rows = pa.array(np.repeat(np.arange(len(counts)), counts))
+            rows = pa.array(np.repeat(np.arange(len(found)), [len(runs) for runs in found]))
+            flat = lambda part, kind: pa.array([run[part] for runs in found for run in runs], kind)
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id").take(rows), batch.column("version").take(rows),
-                    flat((range(n) for n in counts), pa.int32()), flat((e for e, _ in found), pa.int32()),
-                    flat((k for _, k in found), pa.int64()),
+                    flat(0, pa.int32()), flat(1, pa.int32()), flat(2, pa.int64()),
                 ],
                 ["doc_id", "version", "start", "end", "run"],
             )
 
     texts = documents.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("version"), F.col("text").cast("string"))
     runs = stored(texts.mapInArrow(scan, "doc_id long, version long, start int, end int, run long"), "span-runs")
+    # Most runs occur once.  Only their hashes are shuffled to find that out, not their places.
+    several = stored(runs.groupBy("run").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("run"), "span-hashes")
+    runs = stored(runs.join(small_side(several), "run", "left_semi").select(runs.columns), "span-repeats")
     place = F.struct("doc_id", "version", "start", "end")
     firsts = runs.groupBy("run").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first <> last")
     own = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("version") == F.col("first.version"))
@@ -84,8 +88,8 @@ def repeated_runs(documents: DataFrame) -> DataFrame:
 def remove_repeats(documents: DataFrame) -> DataFrame:
     """Every row's ``doc_id``, ``text`` without repeated passages, ``n_sentences`` and ``removed`` sentence numbers.
 
-    Null texts stay null and empty ones empty.  Exact copies of a document lose all text that has
-    enough words; rows that repeat an id with the same text count as one document.
+    Null texts stay null and empty ones empty.  Exact copies of a document that has
+    enough words lose all text; rows that repeat an id with the same text count as one document.
     """
     covered = F.array_distinct(F.flatten(F.collect_set(F.sequence("start", F.col("end") - 1))))
     cuts = repeated_runs(documents).groupBy("doc_id", "version").agg(covered.alias("covered"))
