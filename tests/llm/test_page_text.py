@@ -34,6 +34,16 @@ def test_pages_follow_the_majority_of_their_host(spark):
     assert out[10] == ("main text " * 9).strip()
 
 
+def test_layout_words_do_not_hide_the_article(spark):
+    inside = "<div class=sidebar>Side</div><p>the article</p>"
+    bodies = [
+        f'<body class="single has-sidebar">{inside}', f'<body><main class="content with-sidebar">{inside}</main>',
+        f'<body><article id="post-comments" class="post sidebar">{inside}</article>', f'<body><div class="page no-sidebar hasComments">{inside}</div>',
+    ]
+    rows = [(i, f"http://host{i}.example.invalid/", page) for i, page in enumerate(bodies)]
+    assert [r.text for r in page_text.extract_pages(pages(spark, rows)).orderBy("page_id").collect()] == ["the article"] * 4
+
+
 def test_broken_empty_and_plain_pages(spark):
     rows = [
         (1, None, None), (2, "", ""), (3, "no address", "just text &amp"), (4, "http://c.example.invalid", "<p>open <b>bold"),

@@ -39,10 +39,25 @@ _MARKS = set(
     "footer header login masthead menu modal nav navbar navigation newsletter notice notices pagination popup promo "
     "promotion related replies reply share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Containers of the article itself.  Their names often tell what else the page has, so marks do not count.
+_CONTENT = {"body", "main", "article"}
+#: Words before a mark that only tell what stands beside the element, as in ``has-sidebar``.
+_LAYOUT = {"has", "with", "without", "no"}
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _DIGITS = re.compile(r"\d+")
 
 
+def _marked(names: str) -> bool:
+    """Whether a class, id or role marks an element that does not belong to the article."""
+    for name in names.split():
+        for part in map(str.lower, _NAME_PARTS.findall(name)):
+            if part in _LAYOUT:
+                break
+            if part in _MARKS:
+                return True
+    return False
+
+
 def _described(tag: str, attributes: str) -> tuple[str, bool]:
     """Generalised name of an element (its tag and first class without numbers), and whether it stands apart."""
     first, apart = "", tag in _APART
@@ -51,8 +66,8 @@ def _described(tag: str, attributes: str) -> tuple[str, bool]:
             value, name = "".join(values), name.lower()
             if name == "hidden" or name == "aria-hidden" and value == "true":
                 apart = True
-            elif name != "aria-hidden":
-                apart |= not _MARKS.isdisjoint(part.lower() for part in _NAME_PARTS.findall(value))
+            elif name != "aria-hidden" and tag not in _CONTENT:
+                apart = apart or _marked(value)
             if name == "class" and value.split():
                 first = "." + _DIGITS.sub("#", value.split()[0])
     return tag + first, apart
