@@ -44,6 +44,19 @@ def test_layout_words_do_not_hide_the_article(spark):
     assert [r.text for r in page_text.extract_pages(pages(spark, rows)).orderBy("page_id").collect()] == ["the article"] * 4
 
 
+def test_heading_and_lead_stay_with_a_long_inner_block(spark):
+    start, body = "<h1>Heading</h1><p>Lead</p>", f"<div class=body><p>{'long text ' * 100}</p></div>"
+    bodies = [
+        f"<article>{start}{body}</article>", f"<main><div>{start}</div><article>{body}</article></main>",
+        f"<div class=post>{start}{body}</div><div>More</div>", f"{start}{body}",
+        f"<div class=post><div class=top>{start}</div>{body}</div><div>More</div>",
+    ]
+    rows = [(10 * i + k, f"http://host{i}.example.invalid/{k}", f"<body>Skip{page}") for i, page in enumerate(bodies) for k in range(3)]
+    for r in page_text.extract_pages(pages(spark, rows)).collect():
+        skip = "Skip\n" if r.page_id // 10 == 3 else ""  # the body itself is the article
+        assert r.text == f"{skip}Heading\nLead\n{('long text ' * 100).strip()}", r.page_id
+
+
 def test_broken_empty_and_plain_pages(spark):
     rows = [
         (1, None, None), (2, "", ""), (3, "no address", "just text &amp"), (4, "http://c.example.invalid", "<p>open <b>bold"),

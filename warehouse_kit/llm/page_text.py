@@ -3,6 +3,7 @@
 Pages of a host share their layout.  Each page scores its containers by the text that stands in them
 and names the best one by a generalised path of tags and classes.  The path with most votes on a host
 is then used for all its pages, so a page with little text or a long notice follows the others.
+The best container may be only the largest part of an article, so each page widens it to the whole.
 """
 
 from __future__ import annotations
@@ -33,6 +34,8 @@ _CONTAINERS = {
     "figure", "figcaption", "blockquote", "details", "center", *_APART,
 }
 _BLOCKS = _CONTAINERS | {"p", "h1", "h2", "h3", "h4", "h5", "h6", "pre", "hr", "address", "summary", "caption", "html"}
+#: Elements of running text.
+_PROSE = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "pre"}
 #: Words in a class, id or role that mark menus, adverts, notices, reader comments and the like.
 _MARKS = set(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus "
@@ -73,16 +76,17 @@ def _described(tag: str, attributes: str) -> tuple[str, bool]:
     return tag + first, apart
 
 
-def page_blocks(page: str | None) -> list[tuple[str, str]]:
-    """``(path, text)`` of each block of text outside menus, adverts and the like, in page order.
+def page_blocks(page: str | None) -> list[tuple[str, str, str]]:
+    """``(path, text, element)`` of each block of text outside menus, adverts and the like, in page order.
 
-    A path names the containers around the block.  Character references are decoded and white
+    A path names the containers around the block; ``element`` is its paragraph or heading tag, or empty.  Character references are decoded and white
     space inside a block is one space.
     """
     page = page or ""
     stack: list[tuple[str, str, bool]] = []  # tag, path, apart
-    blocks: list[tuple[str, str]] = []
+    blocks: list[tuple[str, str, str]] = []
     held: list[str] = []
+    element = ""
     at = 0
 
     def flush():
@@ -90,7 +94,7 @@ def page_blocks(page: str | None) -> list[tuple[str, str]]:
             text = " ".join(html.unescape("".join(held)).split())
             held.clear()
             if text:
-                blocks.append((stack[-1][1] if stack else "", text))
+                blocks.append((stack[-1][1] if stack else "", text, element))
 
     while True:
         m = _MARKUP.search(page, at)
@@ -114,6 +118,7 @@ def page_blocks(page: str | None) -> list[tuple[str, str]]:
         if tag not in _BLOCKS:
             continue
         flush()
+        element = tag if tag in _PROSE and not m[1] else ""
         if tag not in _CONTAINERS:
             continue
         if m[1]:
@@ -131,10 +136,10 @@ def page_blocks(page: str | None) -> list[tuple[str, str]]:
             stack.append((tag, f"{above[1]}/{name}", apart or above[2]))
 
 
-def best_container(blocks: list[tuple[str, str]]) -> str:
+def best_container(blocks: list[tuple[str, str, str]]) -> str:
     """Path of the container with most text, counting a block fully for its own and less for each outer one."""
     scores: Counter[str] = Counter()
-    for path, text in blocks:
+    for path, text, _ in blocks:
         weight = float(len(text))
         while path:
             scores[path] += weight
@@ -143,10 +148,32 @@ def best_container(blocks: list[tuple[str, str]]) -> str:
     return max(scores, key=lambda path: (scores[path], path), default="")
 
 
-def text_inside(blocks: list[tuple[str, str]], path: str | None) -> str:
-    """Blocks inside containers of ``path``, one per line; the page's own best container if there are none."""
-    inside = lambda path: [text for own, text in blocks if own == path or own.startswith(f"{path}/")]
-    return "\n".join((inside(path) if path else []) or inside(best_container(blocks)))
+def whole_article(blocks: list[tuple[str, str, str]], path: str) -> str:
+    """Path of the article that the container ``path`` is a part of.
+
+    That is the outermost ``main`` or ``article`` around it.  Without one, it is the outermost container
+    in which paragraphs or headings stand directly beside the part, or a main heading in a box of its own.
+    """
+    steps = path.split("/")
+    for n, step in enumerate(steps, 1):
+        if step.partition(".")[0] in ("main", "article"):
+            return "/".join(steps[:n])
+    widest = len(steps)
+    for own, element in {(own, element) for own, _, element in blocks if element}:
+        others = own.split("/")
+        shared = next((n for n, (a, b) in enumerate(zip(steps, others)) if a != b), min(len(steps), len(others)))
+        boxed = element == "h1" and shared > 1 and steps[shared - 1].partition(".")[0] != "body"
+        if shared == len(others) or boxed:
+            widest = min(widest, shared)
+    return "/".join(steps[:widest])
+
+
+def text_inside(blocks: list[tuple[str, str, str]], path: str | None) -> str:
+    """Blocks of the article around ``path``, one per line; around the page's own best container if it has no such path."""
+    inside = lambda path: [text for own, text, _ in blocks if own == path or own.startswith(f"{path}/")]
+    if not path or not inside(path):
+        path = best_container(blocks)
+    return "\n".join(inside(whole_article(blocks, path)))
 
 
 def host_of(url: Column) -> Column:
