@@ -95,18 +95,24 @@ def link_parts(parts: DataFrame) -> DataFrame:
     """``row, part, partner``: weak parts with a complementary part at most ``SCOPE`` characters away.
 
     Secrets (keys, assigned secrets, hexadecimal strings) complement accounts, access keys and
-    endpoints.  Parts meet by intervals: each lies in a cell of the text and looks into its own and
-    both neighbouring cells, so a text of any length only compares what stands close together.
+    endpoints.  Parts meet in cells of the text: secrets lie in every cell they touch, the others also in
+    those within ``SCOPE``, so a text of any length only compares what stands close together.  A pair
+    that shares several cells counts in the first.
     """
     part = parts.where(F.size("weak") > 0).select("row", F.explode(F.concat("certain", "weak")).alias("part"))
     part = part.withColumn("secret", F.col("part.kind").isin("assign", "hex", "key"))
-    cell = F.floor(F.col("part.start") / SCOPE)
-    secrets = part.where("secret").select("row", F.col("part").alias("secret_part"), cell.alias("cell"))
+    cell = lambda at: F.floor(at / SCOPE)
+    first, last = cell(F.col("part.start")), cell(F.col("part.end"))
+    secrets = part.where("secret").select(
+        "row", F.col("part").alias("secret_part"), first.alias("secret_first"), F.explode(F.sequence(first, last)).alias("cell")
+    )
     others = part.where("not secret").select(
-        "row", F.col("part").alias("other_part"), F.explode(F.array(cell - 1, cell, cell + 1)).alias("cell")
+        "row", F.col("part").alias("other_part"), (first - 1).alias("other_first"), F.explode(F.sequence(first - 1, last + 1)).alias("cell")
     )
     near = F.greatest(F.col("secret_part.start"), F.col("other_part.start")) - F.least(F.col("secret_part.end"), F.col("other_part.end"))
-    linked = secrets.join(others, ["row", "cell"]).where(near <= SCOPE)
+    linked = secrets.join(others, ["row", "cell"]).where(near <= SCOPE).where(
+        F.col("cell") == F.greatest("secret_first", "other_first")
+    )
     both = F.array(
         F.struct(F.col("secret_part").alias("part"), F.col("other_part").alias("partner")),
         F.struct(F.col("other_part").alias("part"), F.col("secret_part").alias("partner")),
