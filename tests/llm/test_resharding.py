@@ -48,12 +48,24 @@ def test_rewrites_only_affected_shards(spark, tmp_path):
     )
     places = resharding.reshard(df, shards=3)
     path = str(tmp_path / "shards")
-    resharding.rewrite_affected(df.drop("old_shard"), places, path)
+    assert resharding.rewrite_affected(places, path) == [1, 2]
     written = spark.read.parquet(path)
     assert {r.shard for r in written.select("shard").distinct().collect()} == {1, 2}
     assert written.count() == 40 and written.select("doc_id").distinct().count() == 40
 
 
+def test_documents_move_with_their_texts(spark):
+    texts = [words(i, 1 + i % 9) for i in range(300)] + [None, ""]
+    df = documents(spark, texts)
+    df = df.unionByName(df.where("doc_id % 3 = 0")).unionByName(df.where("doc_id % 3 = 0"))
+    out = resharding.place_documents(spark, df, "")
+    assert sorted(map(str, out.select(df.columns).collect())) == sorted(map(str, df.collect()))
+    assert out.select("shard", "slot").distinct().count() == df.count()
+    assert all("/shards-" in path for path in out.inputFiles())
+    stay = df.withColumn("old_shard", F.when(F.col("doc_id") < 150, 0).otherwise(1))
+    assert sorted(map(str, resharding.resharded(stay, 3).select(df.columns).collect())) == sorted(map(str, df.collect()))
+
+
 def test_empty_table_and_repeated_rows(spark):
     assert resharding.reshard(documents(spark, [])).count() == 0
     twice = documents(spark, ["a b"] * 3).unionByName(documents(spark, ["a b"] * 3))

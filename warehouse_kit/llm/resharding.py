@@ -3,7 +3,8 @@
 Old shards are divided into blocks of documents by a hash.  The sizes of the old shards and the
 capacities of the new ones form a minimum-cost flow problem, in which only bytes that change their
 shard cost anything.  Blocks are then handed out along the flow.  The number of blocks is fixed, so
-the problem stays as small for a hundred terabytes as for a test.
+the problem stays as small for a hundred terabytes as for a test.  At last the documents of all shards
+that gain or lose any are written anew.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from warehouse_kit.llm.storage import stored
+from warehouse_kit.session import run_dir
 from warehouse_kit.tables import read_table
 
 SHARDS = 24
@@ -22,6 +23,8 @@ OLD_SHARDS = 16
 BLOCKS_PER_SHARD = 2048
 #: Bytes a document takes besides its text.
 DOCUMENT_OVERHEAD = 8
+#: Columns that tell a document's place; those of the input are replaced.
+PLACE = ("old_shard", "shard", "slot")
 
 
 def minimum_cost_flow(sizes: list[int], capacities: list[int]) -> dict[tuple[int, int], int]:
@@ -83,60 +86,75 @@ def assign_blocks(blocks: list[tuple[int, int, int]], shards: int) -> list[int]:
     return placed
 
 
+def _measured(documents: DataFrame) -> DataFrame:
+    """Add ``size``, the text's bytes in UTF-8 plus 8, and ``text_crc32``; null texts count as empty."""
+    text = F.coalesce(F.col("text"), F.lit(""))
+    size = (F.octet_length(text) + DOCUMENT_OVERHEAD).cast("long")
+    return documents.withColumns({"size": size, "text_crc32": F.crc32(text.cast("binary"))})
+
+
 def reshard(documents: DataFrame, shards: int = SHARDS, old_shards: int = OLD_SHARDS) -> DataFrame:
-    """New place of every row: ``doc_id, size, text_crc32, old_shard, shard, slot``.
+    """Every row with its ``size, text_crc32`` and new place: ``old_shard, shard, slot``.
 
-    ``size`` is the text's bytes in UTF-8 plus 8, ``slot`` numbers a shard's rows from 0.  Without a
-    column ``old_shard`` the documents count as spread over ``old_shards`` by a hash of their id.
-    Null texts count as empty; repeated rows get a slot each.
+    ``slot`` numbers a shard's rows from 0.  Without a column ``old_shard`` the documents count as
+    spread over ``old_shards`` by a hash of their id.  Repeated rows get a slot each.  The documents are
+    read more than once, so they should be stored.
     """
-    spark = documents.sparkSession
-    text = F.coalesce(F.col("text"), F.lit(""))
     old = F.col("old_shard") if "old_shard" in documents.columns else F.pmod(F.xxhash64("doc_id"), F.lit(old_shards))
-    placed = stored(
-        documents.select(
-            "doc_id",
-            (F.octet_length(text) + DOCUMENT_OVERHEAD).cast("long").alias("size"),
-            F.crc32(text.cast("binary")).alias("text_crc32"),
-            old.cast("int").alias("old_shard"),
-        ).withColumn("block", F.pmod(F.xxhash64("text_crc32", "doc_id"), F.lit(BLOCKS_PER_SHARD)).cast("int")),
-        "reshard-sizes",
-    )
+    measured = _measured(documents.withColumn("old_shard", old.cast("int")).drop("shard", "slot"))
+    columns = [c for c in measured.columns if c != "old_shard"]
+    block = F.pmod(F.xxhash64("text_crc32", "doc_id"), F.lit(BLOCKS_PER_SHARD)).cast("int")
+    measured = measured.withColumn("_block", block)
     # At most old_shards * BLOCKS_PER_SHARD rows, whatever the size of the corpus.
-    rows = placed.groupBy("old_shard", "block").agg(F.sum("size"), F.count(F.lit(1))).collect()
+    rows = measured.groupBy("old_shard", "_block").agg(F.sum("size"), F.count(F.lit(1))).collect()
     rows = sorted(tuple(r) for r in rows)
     before: dict[int, int] = defaultdict(int)
     plan = []
-    for (old_shard, block, _, count), shard in zip(rows, assign_blocks([r[:3] for r in rows], shards)):
-        plan.append((old_shard, block, shard, before[shard]))
+    for (old_shard, number, _, count), shard in zip(rows, assign_blocks([r[:3] for r in rows], shards)):
+        plan.append((old_shard, number, shard, before[shard]))
         before[shard] += count
-    blocks = spark.createDataFrame(plan, "old_shard int, block int, shard int, first long")
-    order = Window.partitionBy("old_shard", "block").orderBy("doc_id", "text_crc32", "size")
-    return (
-        placed.withColumn("at", F.row_number().over(order) - 1)
-        .join(F.broadcast(blocks), ["old_shard", "block"])
-        .select("doc_id", "size", "text_crc32", "old_shard", "shard", (F.col("first") + F.col("at")).alias("slot"))
-    )
+    blocks = documents.sparkSession.createDataFrame(plan, "old_shard int, _block int, shard int, _first long")
+    # A block has one shard; naming it here lets a choice of shards be made before texts are shuffled.
+    order = Window.partitionBy("shard", "old_shard", "_block").orderBy("doc_id", "text_crc32", "size")
+    placed = measured.join(F.broadcast(blocks), ["old_shard", "_block"])
+    return placed.withColumn("slot", F.col("_first") + F.row_number().over(order) - 1).select(*columns, *PLACE)
 
 
-def rewrite_affected(documents: DataFrame, places: DataFrame, path: str) -> None:
-    """Write the documents of every new shard that gains or loses rows, one folder ``shard=N`` each.
+def rewrite_affected(placed: DataFrame, path: str) -> list[int]:
+    """Write the documents of every shard that gains or loses rows, one folder ``shard=N`` each.
 
-    ``documents`` must have unique ids.  Shards whose rows all stay are not written again.
+    ``placed`` is a result of :func:`reshard`.  Shards whose rows all stay are not written again; the
+    numbers of the others are returned.
     """
-    moved = places.where("old_shard <> shard").select(F.explode(F.array("old_shard", "shard")).alias("shard")).distinct()
-    affected = places.select("doc_id", "shard").join(F.broadcast(moved), "shard", "left_semi")
-    documents.join(affected, "doc_id").write.partitionBy("shard").parquet(path)
+    moved = placed.where("old_shard <> shard").select(F.explode(F.array("old_shard", "shard")).alias("shard"))
+    affected = sorted(r.shard for r in moved.distinct().collect())
+    placed.where(F.col("shard").isin(affected)).drop("size", "text_crc32").write.partitionBy("shard").parquet(path)
+    return affected
+
+
+def resharded(documents: DataFrame, shards: int = SHARDS) -> DataFrame:
+    """All documents as they lie in their new shards, with the columns of :func:`reshard`.
+
+    Affected shards are written to a new folder of the shared storage and read from there, the others
+    from where they are.
+    """
+    placed = reshard(documents, shards)
+    path = run_dir(documents.sparkSession, "shards")
+    affected = rewrite_affected(placed, path)
+    written = documents.sparkSession.read.schema(placed.drop("size", "text_crc32").schema).parquet(path)
+    written = _measured(written).select(placed.columns)
+    if set(range(shards)) <= set(affected):
+        return written
+    return written.unionByName(placed.where(~F.col("shard").isin(affected)))
 
 
 def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All ``documents`` in 24 shards of near equal bytes."""
-    return place_documents(spark, read_table(spark, tables_dir, "documents"), tables_dir)
+    """Places of all ``documents`` after they were written to 24 shards of near equal bytes."""
+    return place_documents(spark, read_table(spark, tables_dir, "documents"), tables_dir).select(
+        "doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard", "old_shard"
+    )
 
 
 def place_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Shard and slot of every document, with the law that holds for the shards (near equal bytes)."""
-    return reshard(docs).select(
-        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
-        F.lit(None).cast("int").alias("grown_shard"), "old_shard",
-    )
+    """The documents in their new shards, with the law that holds for the shards (near equal bytes)."""
+    return resharded(docs).withColumns({"law": F.lit("bytes"), "grown_shard": F.lit(None).cast("int")})
