@@ -9,6 +9,7 @@ import json
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.conftest import assert_same_rows, duck_for
 from warehouse_kit.functions import geo
@@ -235,3 +236,11 @@ def test_enriched_table_keeps_the_full_response_on_request(spark, small_dir):
     joined = enriched.join(wanted, enriched["input_string"] == wanted["request"], "left")
     assert joined.where(~F.col("response").eqNullSafe(F.col("body"))).isEmpty()
     assert enriched.where("response is not null").count() > 0
+
+
+def test_large_commits_are_written_by_all_tasks(spark, tmp_path):
+    columns = [F.lit(None).cast("string").alias(c) for c in ops.RESULT_COLUMNS if c != "request"]
+    results = spark.range(0, 4000, 1, 4).select(F.col("id").cast("string").alias("request"), *columns)
+    ops.commit_to_store(results, str(tmp_path / "store"), "one")
+    stored = spark.read.parquet(str(tmp_path / "store"))
+    assert len(stored.inputFiles()) == 4 and stored.count() == 4000

@@ -230,7 +230,7 @@ def commit_to_store(results: DataFrame, store: str, commit: str) -> None:
     Each commit is written alone (rewriting it on a retry is harmless), so
     several commits can be written at the same time.
     """
-    results.select(*RESULT_COLUMNS).coalesce(1).write.mode("overwrite").parquet(f"{store}/commit={commit}")
+    results.select(*RESULT_COLUMNS).write.mode("overwrite").parquet(f"{store}/commit={commit}")
 
 
 def not_yet_stored(wanted: DataFrame, stored: DataFrame | None) -> DataFrame:
@@ -291,7 +291,7 @@ def resumable_lookup(
     def run_batch(b: int) -> None:
         batch = pending.where(F.col("_batch") == b).select("request")
         result = lookup(batch, service, max_attempts, canary=False, store=f"{scratch}/answers-{b}")
-        commit_to_store(result, store, f"{run}-{b:06d}")
+        commit_to_store(result.coalesce(1), store, f"{run}-{b:06d}")  # a batch is small: one file
 
     if concurrent_batches > 1:
         with ThreadPoolExecutor(max_workers=concurrent_batches) as pool:
