@@ -37,7 +37,11 @@ def nodes(spark, conversations, **extra):
     return sorted(map(tuple, prefix_tree.shared_beginnings(spark.createDataFrame(rows, TURNS), **extra).collect()))
 
 
-def test_equals_a_tree_built_conversation_by_conversation(spark):
+def test_equals_a_tree_built_conversation_by_conversation(spark, request):
+    # Keep many small partitions, so that beginnings span several.
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(merging, "false")
+    request.addfinalizer(lambda: spark.conf.unset(merging))
     # Turns made up for the test, from few words, so that many conversations begin alike.
     pick = random.Random(7)
     say = lambda k: (("user", "assistant")[k % 2], " ".join(pick.choices(["yes", "no  no", "ü"], k=pick.randint(0, 2))))
@@ -46,6 +50,13 @@ def test_equals_a_tree_built_conversation_by_conversation(spark):
     assert nodes(spark, conversations) == expected(conversations)
 
 
+def test_very_long_conversations(spark):
+    conversations = {c: [("user", f"{k} {c if k > 300 else ''}") for k in range(300 + c)] for c in range(9)}
+    got = nodes(spark, conversations)
+    assert len(got) == 301 + 1 + sum(range(8)) and got == sorted(got)
+    assert [row[:4] for row in got if row[1] == 300] == [(0, 300, 0, 9)]
+
+
 def test_long_lists_of_ids_are_digested_in_order(spark, monkeypatch):
     monkeypatch.setattr(prefix_tree, "_ID_BYTES", 50)
     conversations = {c: [("user", "a" if c % 3 else "b")] for c in range(95, 200)}

@@ -1,15 +1,14 @@
 """The tree of shared beginnings of conversations, built from its leaves to its root.
 
-A node stands for one sequence of turns that some conversation starts with.  The deepest conversations
-come first.  On each level the conversations that end there are merged with the nodes that came up from
-below; then every node loses its last turn, and those that became equal are grouped.  So all totals of a
-subtree are ready when its top is found, and no conversation is expanded into all its beginnings at once.
+A node stands for one sequence of turns that some conversation starts with.  Conversations are sorted, so
+that equal beginnings lie together.  From its full length on, each one loses its last turn again and again;
+what becomes equal to the beginning of the next conversation, or to one that ended there, is merged with it.
+So all totals of a subtree are ready when its top is found, in one pass over the conversations.
 """
 
 from __future__ import annotations
 
 import hashlib
-from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -17,7 +16,7 @@ from pyspark.sql import functions as F
 
 from warehouse_kit.llm.mixing import word_count
 from warehouse_kit.llm.storage import stored
-from warehouse_kit.session import run_dir, ship_package
+from warehouse_kit.session import ship_package
 
 #: A conversation's path has one step of so many bytes for each turn: what tells the turn, then its words.
 STEP_BYTES = 20
@@ -32,15 +31,6 @@ def _step(role: Column, text: Column) -> Column:
     return F.concat(digest, F.unhex(F.lpad(F.hex(word_count(text)), 8, "0")))
 
 
-def _last_words(path: Column) -> Column:
-    """Words of a path's last turn; 0 at the root."""
-    return F.coalesce(F.conv(F.hex(F.substring(path, -4, 4)), 16, 10).cast("long"), F.lit(0))
-
-
-def _parent(path: Column) -> Column:
-    return F.substring(path, F.lit(1), F.length(path) - STEP_BYTES)
-
-
 def _paths(turns: DataFrame, conversations: DataFrame | None) -> DataFrame:
     """``conv_id, path`` of every conversation, turns in order."""
     steps = turns.select(F.col("conv_id").cast("long"), "turn", _step(F.col("role"), F.col("text")).alias("step"))
@@ -102,22 +92,80 @@ def _endings(paths: DataFrame) -> DataFrame:
     )
 
 
-def _grow(ended: DataFrame, survivors: DataFrame | None) -> DataFrame:
-    """The nodes of one level, from conversations that end there and the nodes of the level below."""
-    none = F.lit(0).cast("long")
-    found = ended.select(
-        "path", "conv_id", "n_convs", none.alias("n_children"), none.alias("n_leaves"), none.alias("saved_tokens"), "ends_sha256"
-    )
-    if survivors is not None:
-        found = found.union(survivors.select(
-            _parent(F.col("path")), "conv_id", "n_convs", F.lit(1).cast("long"), "n_leaves", "saved_tokens", F.lit(None).cast("string")
-        ))
-    return found.groupBy("path").agg(
-        F.min("conv_id").alias("conv_id"), F.sum("n_convs").alias("n_convs"), F.sum("n_children").alias("n_children"),
-        F.greatest(F.sum("n_leaves"), F.lit(1)).alias("n_leaves"),
-        (F.sum("saved_tokens") + (F.sum("n_convs") - 1) * _last_words(F.col("path"))).alias("saved_tokens"),
-        F.max("ends_sha256").alias("ends_sha256"),
-    )
+class _Node:
+    """A node whose subtree is still being read."""
+
+    __slots__ = ("key", "partial", "conv_id", "n_convs", "n_children", "n_leaves", "saved", "ends")
+
+    def __init__(self, key: bytes, partial: bool):
+        self.key, self.partial = key, partial
+        self.conv_id, self.n_convs, self.n_children, self.n_leaves, self.saved, self.ends = None, 0, 0, 0, 0, None
+
+    def add(self, conv_id: int, n_convs: int, n_children: int, n_leaves: int, saved: int, ends: str | None = None) -> None:
+        self.conv_id = conv_id if self.conv_id is None else min(self.conv_id, conv_id)
+        self.n_convs += n_convs
+        self.n_children += n_children
+        self.n_leaves += n_leaves
+        self.saved += saved
+        self.ends = ends or self.ends
+
+
+def _peel(endings: DataFrame, ranges: bool) -> DataFrame:
+    """Nodes found in paths that are sorted within partitions.
+
+    Each path loses its last turns until the next one begins with what is left.  A node that was peeled off
+    is complete and adds its totals to the one above it.  With ``ranges``, other partitions may know more of
+    the beginnings of a partition's first and last path.  These come out with their ``path`` and with what was
+    found of them here, for another pass.
+    """
+
+    def key_below(parent: bytes, step: bytes) -> bytes:
+        return hashlib.blake2b(parent + step, digest_size=16).digest()
+
+    def scan(batches):
+        open_nodes: list[_Node] = [_Node(bytes(16), ranges)]
+        path, rows = b"", []
+
+        def peel(partial: bool = False) -> None:
+            node, depth = open_nodes.pop(), len(open_nodes)
+            found = [node.conv_id, node.n_convs, node.n_children, node.n_leaves, node.saved]
+            if partial or node.partial:
+                rows.append((path[:depth * STEP_BYTES], None, None, depth, *found, node.ends))
+                return
+            words = int.from_bytes(path[depth * STEP_BYTES - 4:depth * STEP_BYTES], "big") if depth else 0
+            found[3:] = found[3] or 1, found[4] + (node.n_convs - 1) * words
+            rows.append((None, node.key, open_nodes[-1].key if depth else None, depth, *found, node.ends))
+            if depth:
+                open_nodes[-1].add(found[0], found[1], 1, *found[3:])
+
+        def batch():
+            columns = zip(*rows) if rows else [[] for _ in schema]
+            return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
+
+        first = True
+        for found in batches:
+            for its_path, *totals in zip(*(c.to_pylist() for c in found.columns)):
+                while not its_path.startswith(path[:(len(open_nodes) - 1) * STEP_BYTES]):
+                    peel()
+                for at in range((len(open_nodes) - 1) * STEP_BYTES, len(its_path), STEP_BYTES):
+                    open_nodes.append(_Node(key_below(open_nodes[-1].key, its_path[at:at + STEP_BYTES]), ranges and first))
+                path, first = its_path, False
+                open_nodes[-1].add(*totals)
+                if len(rows) > 10_000:
+                    yield batch()
+                    rows.clear()
+        while open_nodes and not first:
+            peel(partial=ranges)
+        yield batch()
+
+    schema = pa.schema([
+        ("path", pa.binary()), ("key", pa.binary()), ("parent", pa.binary()), ("depth", pa.int64()), ("conv_id", pa.int64()),
+        ("n_convs", pa.int64()), ("n_children", pa.int64()), ("n_leaves", pa.int64()), ("saved_tokens", pa.int64()), ("ends_sha256", pa.string()),
+    ])
+    return endings.mapInArrow(scan, (
+        "path binary, key binary, parent binary, depth long, conv_id long, n_convs long, n_children long, n_leaves long, "
+        "saved_tokens long, ends_sha256 string"
+    ))
 
 
 def shared_beginnings(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
@@ -132,26 +180,17 @@ def shared_beginnings(turns: DataFrame, conversations: DataFrame | None = None)
     Turns are ordered by ``turn``, null first.  A null role or text is an empty one, a repeated row is a
     turn of its own, and rows without ``conv_id`` are left out.  ``conversations`` may list ids that have
     no turns; these end at the root.  Other columns are ignored.  Without any conversation there is no node.
-    There is one Spark job for each level, so their number grows with the longest conversation.
     """
-    spark = turns.sparkSession
-    ship_package(spark)
+    ship_package(turns.sparkSession)
     paths = stored(_paths(turns, conversations).where("conv_id is not null"), "tree-paths")
-    depth = (F.length("path") / STEP_BYTES).cast("int")
-    ended = _endings(paths).withColumn("depth", depth)
-    folder = run_dir(spark, "tree-endings")
-    ended.repartitionByRange("depth", "path").write.partitionBy("depth").parquet(folder)
-    ended = spark.read.schema(ended.schema).parquet(folder)
-    deepest = ended.agg(F.max("depth")).first()[0]
-    levels: list[DataFrame] = []
-    for level in range(deepest or 0, -1, -1):
-        nodes = _grow(ended.where(F.col("depth") == level), levels[-1] if levels else None)
-        levels.append(stored(nodes, "tree-level"))
-    nodes = reduce(DataFrame.union, levels)
-    parents = nodes.where("n_children > 0").select(F.col("path").alias("parent"), F.col("conv_id").alias("parent_conv_id"))
-    # The root's own path is empty, so it must not meet itself.
-    above = F.when(F.length("path") > 0, _parent(F.col("path")))
-    return nodes.withColumn("parent", above).join(parents, "parent", "left").select(
-        "conv_id", depth.cast("long").alias("depth"), "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens",
+    none = F.lit(0).cast("long")
+    ended = _endings(paths).select("path", "conv_id", "n_convs", none.alias("n_children"), none.alias("n_leaves"), none.alias("saved_tokens"), "ends_sha256")
+    found = stored(_peel(ended.repartitionByRange("path").sortWithinPartitions("path"), ranges=True), "tree-nodes")
+    # Two paths of each partition are left, however many conversations it has.
+    borders = found.where("path is not null").select(ended.columns).repartition(1).sortWithinPartitions("path")
+    nodes = found.where("path is null").union(stored(_peel(borders, ranges=False), "tree-nodes"))
+    parents = nodes.where("n_children > 0").select(F.col("key").alias("parent"), F.col("conv_id").alias("parent_conv_id"))
+    return nodes.join(parents, "parent", "left").select(
+        "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens",
         F.coalesce("ends_sha256", F.lit(hashlib.sha256().hexdigest())).alias("ends_sha256"),
     )
