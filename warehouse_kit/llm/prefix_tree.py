@@ -101,8 +101,10 @@ class _Node:
         self.key, self.partial = key, partial
         self.conv_id, self.n_convs, self.n_children, self.n_leaves, self.saved, self.ends = None, 0, 0, 0, 0, None
 
-    def add(self, conv_id: int, n_convs: int, n_children: int, n_leaves: int, saved: int, ends: str | None = None) -> None:
-        self.conv_id = conv_id if self.conv_id is None else min(self.conv_id, conv_id)
+    def add(self, conv_id: int | None, n_convs: int, n_children: int, n_leaves: int, saved: int, ends: str | None = None) -> None:
+        # A partition may know that a node exists without holding a whole conversation below it.
+        if conv_id is not None and (self.conv_id is None or conv_id < self.conv_id):
+            self.conv_id = conv_id
         self.n_convs += n_convs
         self.n_children += n_children
         self.n_leaves += n_leaves
