@@ -77,6 +77,36 @@ def test_listing_and_line_counts(spark, tmp_path):
     assert counts["F.PAS_201810.txt"] == 5 and counts["H.PAS_201812.txt"] == 1 and counts["G.PAS_201811.txt"] == 5
 
 
+def test_hidden_and_empty_files_count(spark, tmp_path):
+    src = _landing(tmp_path)
+    _write(src, "_K.PAS_201901.txt", "Acct ID|LOB-CD|As Of Date\n5|HID|2019-01-31")
+    _write(src, ".sub/L.PAS_201902.txt", "LOB-CD|Acct ID\nSUB|6\n")
+    _write(src, "M.PAS_201903.txt", "")
+    files = feed_src.list_feed_files(spark, src, ingest.FEED_PATTERN)
+    counts = {os.path.basename(r.path): r.n_lines for r in feed_src.count_lines(spark, files).collect()}
+    assert len(counts) == 8
+    assert (counts["_K.PAS_201901.txt"], counts["L.PAS_201902.txt"], counts["M.PAS_201903.txt"]) == (2, 3, 1)
+    rows = ingest.ingest_feed(spark, src, str(tmp_path / "out"))
+    assert {("5", "HID"), ("6", "SUB")} < {(r.acct_id, r.lob_cd) for r in rows.collect()} and rows.count() == 6
+
+
+@pytest.mark.parametrize("part_bytes", [1, 2, 3, 7, 1000])
+def test_lines_are_whole_whatever_the_parts(tmp_path, part_bytes):
+    import pyarrow as pa
+
+    from warehouse_kit.sources.landing import lines_of_part
+
+    for text in [b"", b"a", b"\n", b"\n\n", b"ab\ncdefghijk\n\nl\r\nm", b"ab\nc\n", b"abcdefgh"]:
+        got = []
+        for start in range(0, max(len(text), 1), part_bytes):
+            at, lines = lines_of_part(pa.BufferReader(text), start, min(start + part_bytes, len(text)), len(text))
+            for line in lines:
+                got.append((at, line))
+                at += len(line) + 1
+        assert [line for _, line in got] == text.split(b"\n")
+        assert all(text[at:at + len(line)] == line for at, line in got)
+
+
 def test_infer_feed_schema(spark, small_dir):
     rows = ingest.infer_feed_schema(spark, small_dir).collect()
     types = {(r.column_name, r.data_type) for r in rows}

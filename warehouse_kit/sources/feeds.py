@@ -1,64 +1,49 @@
 """Landing folders of delimited feed files: listing, header sniffing and reading into one table.
 
-Files are read with Spark's CSV source, one scan per distinct header, so
-files whose columns come in another order are still combined by name.  Lines
-whose field count differs from their header are dropped by the CSV scan and
-kept aside (quarantined) from a text scan of the same files.
+All files are read in one scan, whatever their headers: each distinct header is a layout that says at which
+position a column stands, so files whose columns come in another order are combined by name.  Lines whose
+field count differs from their header's are kept aside (quarantined).
 """
 
 from __future__ import annotations
 
 import logging
-import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from warehouse_kit.functions.text import month_key, normalize_name
-from warehouse_kit.operators.feeds import strip_cr
-from warehouse_kit.session import file_path, local_path, ship_package
+from warehouse_kit.operators.feeds import split_fields, strip_cr
+from warehouse_kit.session import local_path, run_dir, ship_package, stored_once
+from warehouse_kit.sources.landing import list_files, read_lines
 
 log = logging.getLogger(__name__)
 
-def _col(name: str) -> F.Column:
+
+def _col(name: str) -> Column:
     """A column by its exact name (names may contain dots)."""
     return F.col("`" + name.replace("`", "``") + "`")
 
 
 def list_feed_files(spark: SparkSession, folder: str, pattern: str | None = None) -> DataFrame:
-    """Entries of a landing folder (recursively): ``path, file_name, matches, n_bytes``.
+    """Files of a landing folder (recursively): ``path, file_name, matches, n_bytes``.
 
     ``matches`` is true when the file name contains a match of ``pattern``
-    (case-sensitive); without a pattern every file matches.  File contents are
-    not read.
+    (case-sensitive); without a pattern every file matches.  Empty files and
+    names starting with ``_`` or ``.`` count like any other.  File contents are not read.
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
     name = F.regexp_extract(F.col("path"), r"[^/]*$", 0)
     matches = name.rlike(pattern) if pattern else F.lit(True)
-    return files.select("path", name.alias("file_name"), matches.alias("matches"), F.col("length").alias("n_bytes"))
+    return list_files(spark, folder).select("path", name.alias("file_name"), matches.alias("matches"), "n_bytes")
 
 
 def count_lines(spark: SparkSession, files: DataFrame) -> DataFrame:
-    """Lines per file (``\\n``-separated, empty lines included): ``path, n_lines``.
-
-    Counted from a text scan split like any other: the newline count is the
-    file size minus the bytes of its lines, and a file has one line more than
-    it has newlines.
-    """
-    paths = [r["path"] for r in files.select("path").collect()]
-    if not paths:
-        return spark.createDataFrame([], "path string, n_lines int")
-    text = spark.read.option("lineSep", "\n").text(paths).select(
-        file_path().alias("path"), F.octet_length("value").alias("_b")
-    )
-    sums = text.groupBy("path").agg(F.sum("_b").alias("_b"))
-    return files.join(sums, "path", "left").select(
-        "path", (F.col("n_bytes") - F.coalesce(F.col("_b"), F.lit(0)) + 1).cast("int").alias("n_lines")
-    )
+    """Lines per file (``\\n``-separated, empty lines included, so an empty file has one): ``path, n_lines``."""
+    lines = read_lines(files.select("path", "n_bytes", F.lit(0).alias("layout")))
+    return lines.groupBy("path").agg(F.count(F.lit(1)).cast("int").alias("n_lines"))
 
 
 def _first_line(uri: str) -> str:
@@ -78,14 +63,14 @@ def _first_line(uri: str) -> str:
 
 
 def sniff_headers(files: DataFrame) -> DataFrame:
-    """First line of each file, read on executors (only the first line is read): ``path, header``."""
+    """``files`` (``path, n_bytes``) with the ``header`` of each, read on executors (only the first line is read)."""
     ship_package(files.sparkSession)
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame({"path": batch["path"], "header": [_first_line(p) for p in batch["path"]]})
+            yield batch.assign(header=[_first_line(p) for p in batch["path"]])
 
-    return files.select("path").mapInPandas(read, "path string, header string")
+    return files.select("path", "n_bytes").repartition("path").mapInPandas(read, "path string, n_bytes long, header string")
 
 
 def normalize_columns(df: DataFrame) -> DataFrame:
@@ -118,14 +103,38 @@ class FeedRead:
     columns: list[str]
 
 
+def read_fields(headers: DataFrame, sep: str = "|") -> tuple[DataFrame, list[str]]:
+    """Data lines of files with a header (``path, n_bytes, header``), and the distinct headers by first path.
+
+    Lines come as ``path, layout, line, fields``: ``layout`` is the place of the file's header in the list.
+    Empty lines and files without a header have no data.  A carriage return before a newline is no part of a line.
+    """
+    variants = headers.where("header <> ''").groupBy("header").agg(F.min("path").alias("first")).orderBy("first")
+    known = [r["header"] for r in variants.collect()]
+    layouts = headers.sparkSession.createDataFrame(list(enumerate(known)), "layout int, header string")
+    lines = read_lines(headers.join(layouts, "header")).where("at > 0").select("path", "layout", strip_cr(F.col("line")).alias("line"))
+    return lines.where("line <> ''").withColumn("fields", split_fields(F.col("line"), sep)), known
+
+
+def field_of(column: str, layouts: Sequence[Sequence[str]]) -> Column:
+    """A line's text for ``column``, found by the line's layout; NULL if the layout lacks it or the field is empty."""
+    places = F.array(*[F.lit(names.index(column) if column in names else None).cast("int") for names in layouts])
+    return F.nullif(F.get("fields", F.get(places, F.col("layout"))), F.lit(""))
+
+
+def has_all_fields(layouts: Sequence[Sequence[str]]) -> Column:
+    """Whether a line has as many fields as its header."""
+    return F.size("fields") == F.get(F.array(*[F.lit(len(names)) for names in layouts]), F.col("layout"))
+
+
 def read_feed(
     spark: SparkSession,
-    headers: Sequence[tuple[str, str]],
+    headers: DataFrame,
     sep: str = "|",
     numeric_columns: Sequence[str] = (),
     by_name: bool = True,
 ) -> FeedRead:
-    """Read headed delimited files given as ``(path, header)`` pairs into one table.
+    """Read headed delimited files, given as ``path, n_bytes, header``, into one table.
 
     Values stay text as written (empty fields are NULL) except
     ``numeric_columns``, cast to double.  Column order follows the first
@@ -134,76 +143,35 @@ def read_feed(
     and a header that merely reorders the first one raises (its values would
     land in the wrong columns).  ``rows`` carries the source file in ``_file``;
     ``quarantine`` holds ``(path, line)`` of lines with the wrong field count.
+    The text is scanned once and stored.
     """
-    groups: dict[str, list[str]] = {}
-    expected: list[tuple[str, int]] = []
-    for path, header in sorted(headers):
-        groups.setdefault(header, []).append(path)
-        expected.append((path, len(header.split(sep))))
-    order: list[str] = []
-    frames = []
-    first_cols: list[str] | None = None
-    for header, paths in sorted(groups.items(), key=lambda kv: kv[1][0]):
-        cols = header_columns(header, sep)
-        if not by_name:
-            if first_cols is None:
-                first_cols = cols
-            elif sorted(cols) == sorted(first_cols) and cols != first_cols:
+    lines, known = read_fields(headers, sep)
+    layouts = [header_columns(header, sep) for header in known]
+    if not layouts:
+        return FeedRead(spark.createDataFrame([], "_file string"), spark.createDataFrame([], "path string, line string"), [])
+    first = layouts[0]
+    if not by_name:
+        for header, names in zip(known, layouts):
+            if names != first and sorted(names) == sorted(first):
                 raise ValueError(f"header {header!r} reorders the first header; combine by name instead")
-            elif len(cols) != len(first_cols):
-                raise ValueError(f"header {header!r} has {len(cols)} fields, the first header {len(first_cols)}")
-            cols = first_cols
-        for c in cols:
-            if c not in order:
-                order.append(c)
-        schema = T.StructType([T.StructField(c, T.StringType()) for c in cols])
-        df = (
-            spark.read.schema(schema)
-            .option("header", True)
-            .option("sep", sep)
-            .option("quote", "")
-            .option("mode", "DROPMALFORMED")
-            .option("columnPruning", False)  # else a line counts as malformed only if its columns are read
-            .option("lineSep", "\n")
-            .csv(paths)
-            .withColumn("_file", file_path())
-            .withColumn(cols[-1], F.nullif(strip_cr(_col(cols[-1])), F.lit("")))
-        )
-        frames.append(df)
-    if not frames:
-        empty = spark.createDataFrame([], "path string, line string")
-        return FeedRead(spark.createDataFrame([], "_file string"), empty, [])
-    rows = frames[0]
-    for f in frames[1:]:
-        rows = rows.unionByName(f, allowMissingColumns=True)
-    casts = {c: _col(c).try_cast("double") for c in numeric_columns if c in order}
-    rows = rows.withColumns(casts).select(*[_col(c) for c in order], "_file")
-    return FeedRead(rows, quarantined_lines(spark, expected, sep), order)
-
-
-def quarantined_lines(spark: SparkSession, expected: Sequence[tuple[str, int]], sep: str = "|") -> DataFrame:
-    """Non-empty lines whose field count differs from their file's header: ``path, line``.
-
-    ``expected`` gives each file's header field count; the header itself
-    always has that count, so only data lines can be quarantined.
-    """
-    counts = spark.createDataFrame(list(expected), "path string, _expected int")
-    text = spark.read.option("lineSep", "\n").text([p for p, _ in expected]).select(
-        file_path().alias("path"), strip_cr(F.col("value")).alias("line")
-    )
-    n_fields = F.size(F.split(F.col("line"), re.escape(sep), -1))
-    return (
-        text.where(F.col("line") != "")
-        .join(counts, "path")
-        .where(n_fields != F.col("_expected"))
-        .select("path", "line")
-    )
-
-
-def landing_headers(spark: SparkSession, folder: str, pattern: str) -> list[tuple[str, str]]:
-    """``(path, header)`` of every matching file of a landing folder (file metadata only)."""
-    files = list_feed_files(spark, folder, pattern).where("matches")
-    return [(r["path"], r["header"]) for r in sniff_headers(files).collect()]
+            if len(names) != len(first):
+                raise ValueError(f"header {header!r} has {len(names)} fields, the first header {len(first)}")
+        layouts = [first] * len(layouts)
+    order = list(dict.fromkeys(name for names in layouts for name in names))
+    values = [field_of(name, layouts).alias(name) for name in order]
+    whole = has_all_fields(layouts)
+    staged = lines.select("path", whole.alias("whole"), F.when(~whole, F.col("line")).alias("line"), F.when(whole, F.struct(*values)).alias("row"))
+    path = run_dir(spark, "feed-lines")
+    staged.write.partitionBy("whole").parquet(path)
+    staged = spark.read.schema(staged.schema).parquet(path)
+    rows = staged.where("whole").select("row.*", F.col("path").alias("_file"))
+    rows = rows.withColumns({c: _col(c).try_cast("double") for c in numeric_columns if c in order})
+    return FeedRead(rows, staged.where("not whole").select("path", "line"), order)
+
+
+def landing_headers(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+    """``path, n_bytes, header`` of every matching file of a landing folder, stored."""
+    return stored_once(sniff_headers(list_feed_files(spark, folder, pattern).where("matches")), "feed-headers")
 
 
 def stamp_month(rows: DataFrame, date_proxy: str, partition_col: str = "date_pull") -> DataFrame:

@@ -8,10 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from warehouse_kit.functions.text import normalize_name_col
-from warehouse_kit.operators.feeds import entry_name, split_fields, strip_cr
-from warehouse_kit.session import file_path, run_dir
-from warehouse_kit.sources.feeds import list_feed_files, sniff_headers
+from warehouse_kit.operators.feeds import entry_name
+from warehouse_kit.session import local_path, run_dir, stored_once
+from warehouse_kit.sources.feeds import field_of, has_all_fields, header_columns, list_feed_files, read_fields, sniff_headers
 
 
 def typed_value(text: Column, data_type: T.DataType) -> Column:
@@ -33,19 +32,6 @@ def typed_value(text: Column, data_type: T.DataType) -> Column:
     return F.when(text.rlike(form), text.try_cast(data_type))
 
 
-def _headers(spark: SparkSession, folder: str, pattern: str, sep: str) -> DataFrame:
-    """``path, header, names`` of every file of the matching entries; raises when two names of a header collide."""
-    files = list_feed_files(spark, folder).where(entry_name(F.col("path"), folder.split(":", 1)[-1]).rlike(pattern))
-    path = run_dir(spark, "feed-headers")
-    names = F.transform(split_fields(F.col("header"), sep), normalize_name_col)
-    sniff_headers(files).withColumn("names", names).write.parquet(path)
-    headers = spark.read.schema("path string, header string, names array<string>").parquet(path)
-    clash = headers.where(F.size(F.array_distinct("names")) < F.size("names")).first()
-    if clash:
-        raise ValueError(f"header {clash['header']!r} has names that normalize to the same column")
-    return headers
-
-
 def read_typed_feed(
     spark: SparkSession, folder: str, pattern: str, columns: Mapping[str, str], sep: str = "|"
 ) -> tuple[DataFrame, DataFrame]:
@@ -55,33 +41,24 @@ def read_typed_feed(
     Columns go by name; missing columns and empty fields are NULL.  Non-empty lines with a wrong field
     count or a value that is not readable in its column's type are quarantined.  The text is scanned once.
     """
-    headers = _headers(spark, folder, pattern, sep)
-    lines = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(folder)
-    lines = lines.select(file_path().alias("path"), strip_cr(F.col("value")).alias("line")).where("line <> ''")
-    fields = lines.join(headers, "path").withColumn("fields", split_fields(F.col("line"), sep))
+    files = list_feed_files(spark, folder).where(entry_name(F.col("path"), local_path(folder)).rlike(pattern))
+    lines, known = read_fields(stored_once(sniff_headers(files), "feed-headers"), sep)
+    layouts = [header_columns(header, sep) for header in known]
+    if not layouts:
+        empty = ", ".join(f"`{name}` {kind}" for name, kind in columns.items())
+        return spark.createDataFrame([], empty), spark.createDataFrame([], "path string, line string")
     types = {name: T._parse_datatype_string(kind) for name, kind in columns.items()}
-    # Position 0 stands for a missing column.
-    text = {
-        name: F.nullif(F.get("fields", F.array_position("names", name).cast("int") - 1), F.lit("")) for name in columns
-    }
-    raw = fields.select("path", "line", "header", (F.size("fields") == F.size("names")).alias("whole"), F.struct(
-        *[value.alias(name) for name, value in text.items()]
+    raw = lines.select("path", "line", has_all_fields(layouts).alias("whole"), F.struct(
+        *[field_of(name, layouts).alias(name) for name in columns]
     ).alias("raw"))
     typed = raw.withColumn("row", F.struct(*[typed_value(F.col("raw")[n], t).alias(n) for n, t in types.items()]))
     readable = F.col("whole")
     for name in columns:
         readable &= F.col("raw")[name].isNull() | F.col("row")[name].isNotNull()
-    kind = F.when(F.col("line") == F.col("header"), "header").when(readable, "row").otherwise("bad")
-    staged = typed.withColumn("kind", kind).select(
-        "kind", "path", F.when(F.col("kind") != "row", F.col("line")).alias("line"),
-        F.when(F.col("kind") != "bad", F.col("row")).alias("row"), readable.alias("readable"),
+    staged = typed.select(
+        readable.alias("readable"), "path", F.when(~readable, F.col("line")).alias("line"), F.when(readable, F.col("row")).alias("row")
     )
     path = run_dir(spark, "feed-lines")
-    staged.write.partitionBy("kind").parquet(path)
+    staged.write.partitionBy("readable").parquet(path)
     staged = spark.read.schema(staged.schema).parquet(path)
-    # Each file has its header once; further lines with the same text are data like any other.
-    repeated = staged.where("kind = 'header'").groupBy("path", "line", "row", "readable").agg(F.count(F.lit(1)).alias("n"))
-    repeated = repeated.where("n > 1").withColumn("copy", F.explode(F.sequence(F.lit(2), F.col("n").cast("int"))))
-    rows = staged.where("kind = 'row'").select("row").union(repeated.where("readable").select("row"))
-    bad = staged.where("kind = 'bad'").select("path", "line").union(repeated.where("not readable").select("path", "line"))
-    return rows.select("row.*"), bad
+    return staged.where("readable").select("row.*"), staged.where("not readable").select("path", "line")

@@ -3,7 +3,8 @@
 The landing folder is read as a stream of files (names and sizes only); each
 micro-batch runs the batch ingest on its files and writes them under
 ``date_pull=<month>/ingest_batch=<id>`` with dynamic partition overwrite, so a
-micro-batch replayed after a failure replaces exactly its own output.
+micro-batch replayed after a failure replaces exactly its own output.  Spark's file
+stream does not see files whose names start with ``_`` or ``.``; the batch ingest does.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from warehouse_kit.operators.feeds import FEED_PATTERN
+from warehouse_kit.session import stored_once
 from warehouse_kit.sources import feeds as feed_src
 
 FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
@@ -38,30 +40,34 @@ def start_feed_stream(
     reader = spark.readStream.schema(FILE_SCHEMA).format("binaryFile").option("recursiveFileLookup", "true")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    files = reader.load(source).select("path")
+    files = reader.load(source).select("path", F.col("length").alias("n_bytes"))
     quarantine = f"{dest.rstrip('/')}_quarantine"
+    # A new checkpoint starts with all files again, so its first output replaces what an earlier one left.
+    replace = False
 
     def ingest_batch(batch: DataFrame, batch_id: int) -> None:
-        names = batch.select("path", F.regexp_extract("path", r"[^/]*$", 0).alias("name"))
-        matching = names.where(F.col("name").rlike(pattern)).select("path")
-        headers = [(r["path"], r["header"]) for r in feed_src.sniff_headers(matching).collect()]
-        if not headers:
+        nonlocal replace
+        replace = replace or batch_id == 0
+        matching = batch.where(F.regexp_extract("path", r"[^/]*$", 0).rlike(pattern))
+        read = feed_src.read_feed(spark, stored_once(feed_src.sniff_headers(matching), "feed-headers"), sep, numeric_columns)
+        if not read.columns:
             return
-        read = feed_src.read_feed(spark, headers, sep, numeric_columns)
+        overwrite = "static" if replace else "dynamic"
         rows = feed_src.stamp_month(read.rows.drop("_file"), date_proxy).withColumn(BATCH_COL, F.lit(batch_id))
         (
             rows.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
+            .option("partitionOverwriteMode", overwrite)
             .partitionBy("date_pull", BATCH_COL)
             .parquet(dest)
         )
         (
             read.quarantine.withColumn(BATCH_COL, F.lit(batch_id))
             .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
+            .option("partitionOverwriteMode", overwrite)
             .partitionBy(BATCH_COL)
             .parquet(quarantine)
         )
+        replace = False
 
     writer = files.writeStream.foreachBatch(ingest_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
