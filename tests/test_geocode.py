@@ -7,6 +7,7 @@ import hashlib
 import hmac
 import json
 import os
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -117,6 +118,16 @@ def test_attempt_rules(spark):
     }
 
 
+def test_urls_are_signed_without_python_workers(spark, small_dir):
+    signed = plans.signed_request_urls(spark, small_dir)
+    assert "Python" not in signed._jdf.queryExecution().toString()
+    urls = ["https://x.invalid", "x.invalid/a?b=://c/d", "/é ü", "https://x.invalid/a\nb"]
+    for secret in ("a2V5", "YWJj" * 30):
+        sign = geo.url_signer(secret)
+        got = spark.createDataFrame([(u,) for u in urls], "url string").select("url", sign(F.col("url")).alias("s")).collect()
+        assert {r.url: r.s for r in got} == {u: geo.url_signature(u, base64.urlsafe_b64decode(secret)) for u in urls}
+
+
 def test_canary_failure_stops_before_requests(spark):
     service = _recorded(spark, [(ops.CANARY_REQUEST, 1, 200, _ok("Elsewhere")), ("a", 1, 200, _ok("A"))])
     reqs = spark.createDataFrame([("a",)], "request string")
@@ -221,9 +232,68 @@ def test_lookup_through_a_live_service(spark, tmp_path):
     assert sorted(os.listdir(store)) == ["attempt=1", "attempt=2", "attempt=3"]
 
 
-def test_concurrent_jobs_share_the_rate():
-    service = ops.HttpService(_made_up_transport, lambda r: r, rate=40.0, num_tasks=2)
-    assert service.shared_by(4).rate == 10.0
+def test_tasks_that_are_done_leave_their_rate_to_the_others():
+    import threading
+
+    calls, lock, barrier, told = [], threading.Lock(), threading.Barrier(3), {}
+
+    def gather(message):
+        told[threading.get_ident()] = message
+        barrier.wait(timeout=20)
+        everyone = list(told.values())
+        barrier.wait(timeout=20)
+        return everyone
+
+    def task(n):
+        pacer = ops.SharedPacer(100.0, 0.1, time.monotonic, time.sleep, gather)
+        for _ in range(n):
+            pacer.wait()
+            with lock:
+                calls.append(time.monotonic())
+        pacer.finish()
+
+    threads = [threading.Thread(target=task, args=(n,)) for n in (150, 3, 0)]
+    for t in threads:
+        t.start()
+    for t in threads:
+        t.join(timeout=30)
+    took = max(calls) - min(calls)
+    # A fixed third of the rate would take 4.5 seconds.
+    assert len(calls) == 153 and 1.4 < took < 3.0
+
+
+def test_stopped_run_resumes_without_resending(spark, tmp_path):
+    log, stopped = tmp_path / "sent", tmp_path / "stopped"
+
+    def transport(url):
+        sent = log.read_text().split() if log.exists() else []
+        if len(sent) == 13 and not stopped.exists():
+            stopped.touch()
+            raise SystemExit("made-up stop")
+        log.write_text(" ".join([*sent, url]))
+        return 200, _ok(url)
+
+    service = ops.HttpService(transport, lambda request: request, rate=10_000.0, num_tasks=1)
+    reqs = spark.createDataFrame([(f"r{k:02d}",) for k in range(20)], "request string")
+    run = lambda: ops.resumable_lookup(reqs, service, str(tmp_path / "store"), batch_size=5, canary=False)
+    with pytest.raises(Exception):
+        run()
+    assert run().count() == 20
+    sent = log.read_text().split()
+    # Two batches were saved; of the third, three requests had been sent.
+    assert sorted(sent) == sorted([f"r{k:02d}" for k in range(20)] + ["r10", "r11", "r12"])
+
+
+def test_number_of_jobs_does_not_grow_with_requests(spark, tmp_path):
+    service = ops.HttpService(_made_up_transport, geo.request_url_for("https://x.invalid/geocode/json"), rate=100_000.0, num_tasks=2)
+    jobs = []
+    for n in (20, 200):
+        spark.sparkContext.setJobGroup(f"lookup-{n}", "lookup")
+        reqs = spark.range(n).select(F.concat(F.lit("a"), F.col("id").cast("string")).alias("request"))
+        assert ops.resumable_lookup(reqs, service, str(tmp_path / f"store-{n}"), batch_size=5).count() == n
+        jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"lookup-{n}")))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert jobs[0] == jobs[1]
 
 
 def test_enriched_table_keeps_the_full_response_on_request(spark, small_dir):

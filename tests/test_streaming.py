@@ -61,6 +61,31 @@ def test_feed_stream_matches_batch_ingest_after_restart(spark, tmp_path):
     assert streamed.count() == 3
 
 
+def test_feed_stream_with_a_new_checkpoint_replaces_its_output(spark, tmp_path):
+    src, dest = str(tmp_path / "landing"), str(tmp_path / "staged")
+    _write(src, "A.PAS_201801.txt", "Acct ID|As Of Date\n1|2018-01-31\nbad\n2|\n")
+    feed_stream.start_feed_stream(spark, src, dest, str(tmp_path / "ck1"), max_files=1).awaitTermination()
+    _write(src, "B.PAS_201802.txt", "Acct ID|As Of Date\n3|2018-02-28\n")
+    feed_stream.start_feed_stream(spark, src, dest, str(tmp_path / "ck2"), max_files=1).awaitTermination()
+    assert sorted(r.acct_id for r in feed_stream.read_ingested(spark, dest, ["acct_id"]).collect()) == ["1", "2", "3"]
+    assert spark.read.parquet(f"{dest}_quarantine").count() == 1
+
+
+def test_geocode_stream_with_a_new_checkpoint_gives_each_address_once(spark, small_dir, tmp_path):
+    tables, store, out = tmp_path / "tables", str(tmp_path / "store"), str(tmp_path / "out")
+    for name in ("addresses", "geo_responses"):
+        (tables / f"{name}.parquet").mkdir(parents=True)
+    addresses = spark.read.parquet(f"{small_dir}/addresses.parquet")
+    spark.read.parquet(f"{small_dir}/geo_responses.parquet").write.mode("append").parquet(str(tables / "geo_responses.parquet"))
+    addresses.where("addr_id % 2 = 0").write.mode("append").parquet(str(tables / "addresses.parquet"))
+    run = lambda ck: geocode.stream_geocode_new_addresses(spark, str(tables), store, out, str(tmp_path / ck), max_files=1)
+    run("ck1").count()
+    addresses.where("addr_id % 2 = 1").write.mode("append").parquet(str(tables / "addresses.parquet"))
+    assert_same_rows(run("ck2"), duck_for(small_dir), geocode.GEOCODE_ADDRESSES_SQL)
+    requests = spark.read.parquet(store).select("request")
+    assert requests.count() == requests.distinct().count()
+
+
 def test_geocode_stream_never_resends_stored_requests(spark, small_dir, tmp_path):
     store, out = str(tmp_path / "store"), str(tmp_path / "out")
     ck = str(tmp_path / "ck")

@@ -7,11 +7,9 @@ import hashlib
 import hmac
 from collections.abc import Mapping
 
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.functions import pandas_udf
 
 # Shape of a geocoder answer; fields the jobs do not use are not parsed.
 RESPONSE_SCHEMA = T.StructType(
@@ -104,17 +102,22 @@ def url_signature(url: str, key: bytes) -> str:
 
 
 def url_signer(secret: str):
-    """A vectorized column function signing URLs with ``secret`` (URL-safe base64 text).
+    """A column function signing URLs with ``secret`` (URL-safe base64 text); NULL URLs stay NULL.
 
-    Spark has no HMAC function, so signing runs in a pandas UDF; NULL URLs stay NULL.
+    Composed of Spark's own hash functions, so signing needs no Python worker.
     """
     if not secret:
         raise ValueError("a signing secret is required")
     key = base64.urlsafe_b64decode(secret.encode("ascii"))
-
-    @pandas_udf(T.StringType())
-    def sign(urls: pd.Series) -> pd.Series:
-        return urls.map(lambda u: None if u is None else url_signature(u, key))
+    key = (hashlib.sha1(key).digest() if len(key) > 64 else key).ljust(64, b"\0")
+    inner, outer = (F.lit(bytes(b ^ pad for b in key)) for pad in (0x36, 0x5C))
+
+    def sign(url: Column) -> Column:
+        signed = F.regexp_extract(url, r"(?s)^(?:.*?://)?[^/]*(.*)$", 1)
+        signed = F.when(signed == "", "/").otherwise(signed)
+        digest = F.unhex(F.sha1(F.concat(outer, F.unhex(F.sha1(F.concat(inner, signed.cast("binary")))))))
+        empty = F.raise_error("cannot sign an empty URL").cast("string")
+        return F.when(url == "", empty).otherwise(F.translate(F.base64(digest), "+/", "-_"))
 
     return sign
 

@@ -6,23 +6,29 @@ recorded answers with a join; :class:`HttpService` calls a live endpoint from
 executors at a rate shared by all tasks.  :func:`lookup` runs bounded attempt
 rounds (only quota answers are retried) and stores each round's answers before
 using them, so a request is never sent twice for one attempt even when Spark
-recomputes a plan.  :func:`resumable_lookup` commits results in batches and
-skips requests already stored.
+recomputes a plan.  In :func:`resumable_lookup` each task saves its results in
+batches, and requests already stored are skipped.
 """
 
 from __future__ import annotations
 
+import itertools
+import json
 import time
 from collections.abc import Callable, Iterator
 
 import pandas as pd
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow.fs import FileType
+from pyspark import BarrierTaskContext, TaskContext
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from warehouse_kit.functions import geo
-from warehouse_kit.operators.keys import assign_dense_keys
-from warehouse_kit.session import run_dir, ship_package
+from warehouse_kit.session import new_id, run_dir, ship_package, stored_once
+from warehouse_kit.sources.landing import file_system
 
 ANSWER_SCHEMA = "request string, http_status int, body string"
 RESULT_COLUMNS = ["request", "attempts", "status", "error", "body"]
@@ -41,11 +47,22 @@ class RecordedService:
 
     def __init__(self, recorded: DataFrame):
         self.recorded = recorded.select("request", "attempt", "http_status", "body")
+        self.num_tasks = recorded.sparkSession.sparkContext.defaultParallelism
+        self.barrier = False
 
     def respond(self, pending: DataFrame, attempt: int) -> DataFrame:
         answers = self.recorded.where(F.col("attempt") == attempt).drop("attempt")
         return pending.select("request").join(answers, on="request", how="left")
 
+    def known(self, pending: DataFrame) -> DataFrame:
+        """``pending`` with all recorded bodies of each request by attempt, for :meth:`sender`."""
+        bodies = F.map_from_entries(F.collect_list(F.struct(F.col("attempt").cast("string"), "body")))
+        return pending.select("request").join(self.recorded.groupBy("request").agg(F.to_json(bodies).alias("known")), "request", "left")
+
+    @staticmethod
+    def sender() -> Sender:
+        return Sender(lambda request, known, attempt: json.loads(known).get(str(attempt)) if known else None)
+
 
 def http_transport(timeout: float = 50.0) -> Callable[[str], tuple[int | None, str | None]]:
     """A transport for :class:`HttpService` doing one GET with ``timeout`` seconds."""
@@ -80,14 +97,51 @@ class Pacer:
         self.next_at = max(now, self.next_at or now) + self.interval
 
 
+class SharedPacer:
+    """Shares one request rate among the tasks that still have requests.
+
+    Every ``period`` seconds the tasks of a barrier stage tell each other whether they go on; those that
+    do split the rate evenly.  ``gather`` exchanges one text between all tasks.
+    """
+
+    def __init__(self, rate: float, period: float, clock, sleep, gather: Callable[[str], list[str]]):
+        self.rate, self.period, self.clock, self.gather = rate, period, clock, gather
+        self.pacer = Pacer(0.0, clock, sleep)
+        self.until: float | None = None
+
+    def _share(self, going_on: bool) -> int:
+        active = sum(map(bool, self.gather("go" if going_on else "")))
+        self.pacer.interval = active / self.rate
+        self.until = self.clock() + self.period
+        return active
+
+    def wait(self) -> None:
+        if self.until is None or self.clock() >= self.until:
+            self._share(True)
+        self.pacer.wait()
+
+    def finish(self) -> None:
+        """Leave the rate to the others; returns when all have finished."""
+        while self._share(False):
+            pass
+
+
+class Sender:
+    """Sends requests from within a task: ``send(request, known, attempt)`` gives a body or None."""
+
+    def __init__(self, send: Callable[[str, str | None, int], str | None], finish: Callable[[], None] = lambda: None):
+        self.send, self.finish = send, finish
+
+
 class HttpService:
     """A live endpoint called from executors.
 
     ``transport(url) -> (http_status, body)`` performs one request;
-    ``url_for(request) -> url`` builds it.  Requests are spread over
-    ``num_tasks`` tasks and each task paces itself to ``rate / num_tasks``
-    requests per second, so all tasks together respect ``rate``.  A transport
-    error gives an answer without status or body for that request only.
+    ``url_for(request) -> url`` builds it.  ``num_tasks`` tasks send requests, at
+    ``rate`` per second together.  They share the rate out again every ``period`` seconds, so
+    a task that is done early leaves its part to the others.  This needs a barrier stage: all
+    tasks run at once, without dynamic allocation.  With ``barrier=False`` each task keeps to a fixed
+    part of the rate.  A transport error gives an answer without status or body for that request only.
     """
 
     def __init__(
@@ -98,6 +152,8 @@ class HttpService:
         num_tasks: int = 4,
         clock: Callable[[], float] = time.monotonic,
         sleep: Callable[[float], None] = time.sleep,
+        barrier: bool = True,
+        period: float = 5.0,
     ):
         self.transport = transport
         self.url_for = url_for
@@ -105,31 +161,44 @@ class HttpService:
         self.num_tasks = num_tasks
         self.clock = clock
         self.sleep = sleep
+        self.barrier = barrier and rate > 0
+        self.period = period
 
-    def shared_by(self, jobs: int) -> HttpService:
-        """This service for each of ``jobs`` concurrent jobs, which keep to ``rate`` together."""
-        return HttpService(self.transport, self.url_for, self.rate / jobs, self.num_tasks, self.clock, self.sleep)
+    def _pacer(self) -> Pacer | SharedPacer:
+        """Called within a task."""
+        if self.barrier:
+            return SharedPacer(self.rate, self.period, self.clock, self.sleep, BarrierTaskContext.get().allGather)
+        return Pacer(self.num_tasks / self.rate if self.rate else 0.0, self.clock, self.sleep)
+
+    def _call(self, pacer: Pacer | SharedPacer, request: str) -> tuple[int | None, str | None]:
+        pacer.wait()
+        try:
+            return self.transport(self.url_for(request))
+        except Exception:
+            return None, None
 
     def respond(self, pending: DataFrame, attempt: int) -> DataFrame:
         ship_package(pending.sparkSession)
-        transport, url_for, clock, sleep = self.transport, self.url_for, self.clock, self.sleep
-        interval = self.num_tasks / self.rate if self.rate else 0.0
 
         def call(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            pacer = Pacer(interval, clock, sleep)
+            pacer = self._pacer()
             for batch in batches:
-                statuses, bodies = [], []
-                for request in batch["request"]:
-                    pacer.wait()
-                    try:
-                        status, body = transport(url_for(request))
-                    except Exception:
-                        status, body = None, None
-                    statuses.append(status)
-                    bodies.append(body)
-                yield pd.DataFrame({"request": batch["request"], "http_status": statuses, "body": bodies})
+                answers = [self._call(pacer, request) for request in batch["request"]]
+                yield pd.DataFrame({
+                    "request": batch["request"], "http_status": [a[0] for a in answers], "body": [a[1] for a in answers]
+                })
+            if self.barrier:
+                pacer.finish()
+
+        return pending.select("request").repartition(self.num_tasks).mapInPandas(call, ANSWER_SCHEMA, barrier=self.barrier)
+
+    def known(self, pending: DataFrame) -> DataFrame:
+        return pending.select("request", F.lit(None).cast("string").alias("known"))
 
-        return pending.select("request").repartition(self.num_tasks).mapInPandas(call, ANSWER_SCHEMA)
+    def sender(self) -> Sender:
+        pacer = self._pacer()
+        finish = pacer.finish if self.barrier else lambda: None
+        return Sender(lambda request, known, attempt: self._call(pacer, request)[1], finish)
 
 
 def _classify(answers: DataFrame) -> DataFrame:
@@ -148,8 +217,8 @@ def check_canary(
 ) -> None:
     """Send the service's known test address first; raise :class:`CanaryFailed` unless it resolves."""
     probe = spark.createDataFrame([(request,)], "request string")
-    row = service.respond(probe, 1).first()
-    body = row["body"] if row else None
+    rows = service.respond(probe, 1).collect()
+    body = rows[0]["body"] if rows else None
     parsed = spark.createDataFrame([(body,)], "body string").select(
         geo.parse_response(F.col("body")).alias("p")
     ).select(F.col("p.status").alias("status"), F.get(F.col("p.results"), 0)["formatted_address"].alias("addr")).first()
@@ -246,6 +315,23 @@ def not_yet_stored(wanted: DataFrame, stored: DataFrame | None) -> DataFrame:
     return wanted.join(held, "request", "left_anti")
 
 
+def _result(request: str, known: str | None, sender: Sender, max_attempts: int) -> tuple:
+    """One request's row of :data:`RESULT_COLUMNS` by the attempt rules of :func:`lookup`."""
+    for attempt in range(1, max_attempts + 1):
+        body = sender.send(request, known, attempt)
+        if body is None:
+            return request, attempt, None, "no_response", None
+        try:
+            answer = json.loads(body)
+        except ValueError:
+            return request, attempt, None, "unreadable", body
+        status = answer.get("status") if isinstance(answer, dict) else None
+        status = status if status is None or isinstance(status, str) else json.dumps(status)
+        if status != geo.QUOTA_STATUS:
+            return request, attempt, status, None, body
+    return request, max_attempts, status, "quota", body
+
+
 def resumable_lookup(
     requests: DataFrame,
     service,
@@ -254,49 +340,51 @@ def resumable_lookup(
     max_attempts: int = 3,
     canary: bool = True,
     max_batches: int | None = None,
-    concurrent_batches: int = 1,
 ) -> DataFrame:
-    """Look up requests not yet in ``store``, committing results every ``batch_size`` requests.
-
-    Remaining requests are numbered in request order (without a single-task
-    window) and processed batch by batch; each batch's results are one commit
-    of the store.  A stop loses at most the batches in flight; a restart skips
-    every stored request.  ``concurrent_batches`` runs that many batches as
-    concurrent Spark jobs, which share a live service's rate.
-    ``max_batches`` stops early on purpose (a planned partial run).  Returns
-    the store's content.
-    """
-    from concurrent.futures import ThreadPoolExecutor
+    """Look up requests not yet in ``store``; each task saves its results every ``batch_size`` requests.
 
+    The number of Spark jobs does not depend on the number of requests.  A saved batch is a file of the
+    store, named by the run, its task and its place in it, so a task that runs again finds what it saved and
+    sends only the rest.  A stop loses at most the batch in flight of each task; the next run skips every
+    stored request.  Quota answers are retried at once, up to ``max_attempts``.  ``max_batches`` stops early
+    on purpose, after the first requests in order.  Returns the store's content.
+    """
     spark = requests.sparkSession
+    ship_package(spark)
     wanted = requests.select("request").where(F.col("request").isNotNull()).distinct()
     remaining = not_yet_stored(wanted, read_store(spark, store))
-    scratch = run_dir(spark, "lookup-pending")
-    run = scratch.rsplit("-", 1)[-1]
-    numbered = assign_dense_keys(remaining, "request", "_n")
-    numbered.withColumn("_batch", ((F.col("_n") - 1) / batch_size).cast("bigint")).select(
-        "request", "_batch"
-    ).repartitionByRange("_batch").sortWithinPartitions("_batch").write.parquet(f"{scratch}/pending")
-    pending = spark.read.parquet(f"{scratch}/pending")
-    last = pending.agg(F.max("_batch")).first()[0]
-    batches = [] if last is None else list(range(last + 1))
     if max_batches is not None:
-        batches = batches[:max_batches]
-    if batches and canary:
+        remaining = remaining.orderBy("request").limit(max_batches * batch_size)
+    # Fixed before the first answer is saved: later the store would give another set.
+    remaining = stored_once(service.known(remaining), "lookup-pending")
+    if remaining.isEmpty():
+        return read_store(spark, store)
+    if canary:
         check_canary(spark, service)
-
-    if isinstance(service, HttpService):
-        service = service.shared_by(concurrent_batches)
-
-    def run_batch(b: int) -> None:
-        batch = pending.where(F.col("_batch") == b).select("request")
-        result = lookup(batch, service, max_attempts, canary=False, store=f"{scratch}/answers-{b}")
-        commit_to_store(result.coalesce(1), store, f"{run}-{b:06d}")  # a batch is small: one file
-
-    if concurrent_batches > 1:
-        with ThreadPoolExecutor(max_workers=concurrent_batches) as pool:
-            list(pool.map(run_batch, batches))
-    else:
-        for b in batches:
-            run_batch(b)
+    folder = f"{store.rstrip('/')}/commit={new_id()}"
+    open_sender = service.sender
+    types = [pa.string(), pa.int32(), pa.string(), pa.string(), pa.string()]
+
+    def save(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, base = file_system(folder)
+        system.create_dir(base, recursive=True)
+        task, sender = TaskContext.get(), open_sender()
+        rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
+        saved = 0
+        while some := list(itertools.islice(rows, batch_size)):
+            name = f"{task.partitionId():05d}-{saved:06d}.parquet"
+            if system.get_file_info(f"{base}/{name}").type == FileType.NotFound:
+                columns = zip(*(_result(request, known, sender, max_attempts) for request, known in some))
+                table = pa.table([pa.array(c, t) for c, t in zip(columns, types)], names=RESULT_COLUMNS)
+                # Readers skip the file until it is whole.
+                unfinished = f"{base}/.{task.taskAttemptId()}-{name}"
+                with system.open_output_stream(unfinished) as out:
+                    pq.write_table(table, out)
+                system.move(unfinished, f"{base}/{name}")
+            saved += 1
+        sender.finish()
+        yield pa.RecordBatch.from_pydict({"batches": pa.array([saved], pa.int64())})
+
+    dealt = remaining.repartition(service.num_tasks, "request").sortWithinPartitions("request")
+    dealt.select("request", "known").mapInArrow(save, "batches long", barrier=service.barrier).collect()
     return read_store(spark, store)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from warehouse_kit.functions import geo
 from warehouse_kit.operators import geocode as ops
-from warehouse_kit.session import run_dir, ship_package, stored_once
+from warehouse_kit.session import run_dir, stored_once
 from warehouse_kit.sources.text_files import write_csv
 from warehouse_kit.tables import read_table
 
@@ -69,7 +69,6 @@ def _signed(urls: DataFrame, secret: str) -> DataFrame:
 
 def signed_request_urls(spark: SparkSession, tables_dir: str, secret: str = DEMO_SECRET) -> DataFrame:
     """Each distinct request URL signed with the client secret (HMAC-SHA1, URL-safe base64)."""
-    ship_package(spark)
     return _signed(_plus_urls(read_table(spark, tables_dir, "addresses")), secret)
 
 
@@ -288,9 +287,8 @@ def geocode_resume_after_stop(
     store: str | None = None,
     batch_size: int = 500,
     max_batches: int | None = None,
-    concurrent_batches: int = 4,
 ) -> DataFrame:
-    """Resumable lookups: results committed every ``batch_size`` requests; a restart skips stored ones.
+    """Resumable lookups: each task saves its results every ``batch_size`` requests; a restart skips stored ones.
 
     Run it again with the same ``store`` after a stop; the final store holds one
     row per request.
@@ -298,14 +296,12 @@ def geocode_resume_after_stop(
     requests = _requests(read_table(spark, tables_dir, "addresses"))
     store = store or run_dir(spark, "geocode-store")
     return ops.resumable_lookup(
-        requests, _service(spark, tables_dir), store, batch_size=batch_size, max_batches=max_batches,
-        concurrent_batches=concurrent_batches,
+        requests, _service(spark, tables_dir), store, batch_size=batch_size, max_batches=max_batches
     )
 
 
 def geocode_addresses_signed(spark: SparkSession, tables_dir: str, secret: str = DEMO_SECRET) -> DataFrame:
     """Signed-client geocoding: plus-joined requests, signed URLs, coordinates of the first result."""
-    ship_package(spark)
     addresses = _plus_urls(read_table(spark, tables_dir, "addresses"))
     signed = _signed(addresses, secret).select("url", "signed_url")
     results = ops.lookup(

@@ -20,7 +20,7 @@ PART_BYTES = 32 << 20
 _MORE = 1 << 16  # read at once to find the end of a part's last line
 
 
-def _open(uri: str) -> tuple[fs.FileSystem, str]:
+def file_system(uri: str) -> tuple[fs.FileSystem, str]:
     """File system of a URI and the path in it."""
     return (fs.LocalFileSystem(), local_path(uri)) if uri.startswith(("file:", "/")) else fs.FileSystem.from_uri(uri)
 
@@ -37,7 +37,7 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
         def scan(batches):
             for batch in batches:
                 for uri in batch.column(0).to_pylist():
-                    system, base = _open(uri)
+                    system, base = file_system(uri)
                     found = system.get_file_info(fs.FileSelector(base, recursive=recursive))
                     yield pa.RecordBatch.from_pydict({
                         "path": pa.array([uri.rstrip("/") + info.path[len(base.rstrip("/")):] for info in found], pa.string()),
@@ -87,7 +87,7 @@ def read_lines(files: DataFrame) -> DataFrame:
     def scan(batches):
         for batch in batches:
             for path, size, layout, start in zip(*(c.to_pylist() for c in batch.columns)):
-                system, name = _open(path)
+                system, name = file_system(path)
                 with system.open_input_file(name) as file:
                     at, lines = lines_of_part(file, start, min(start + PART_BYTES, size), size)
                 begins = at + np.concatenate([[0], np.cumsum([len(line) + 1 for line in lines], dtype=np.int64)])[:-1]

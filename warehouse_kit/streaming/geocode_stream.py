@@ -48,7 +48,8 @@ def start_geocode_stream(
         enriched = enrich(with_requests, results).withColumn("batch_id", F.lit(batch_id))
         (
             enriched.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
+            # A new checkpoint starts with all addresses again and replaces what an earlier one left.
+            .option("partitionOverwriteMode", "dynamic" if batch_id else "static")
             .partitionBy("batch_id")
             .parquet(output)
         )
