@@ -8,7 +8,7 @@ per-column counts, samples, changed keys) are single aggregations over it.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -150,17 +150,20 @@ def compared_columns(aligned: DataFrame) -> list[str]:
     return [c[: -len("_eq")] for c in aligned.columns if c.endswith("_eq")]
 
 
-def summary(aligned: DataFrame, columns_equal: bool) -> DataFrame:
-    """Counts of paired and unpaired rows and unequal pairs, with a match verdict."""
+def summary(aligned: DataFrame, columns_equal: bool, n_equal: int = 0) -> DataFrame:
+    """Counts of paired and unpaired rows and unequal pairs, with a match verdict.
+
+    ``n_equal`` pairs of equal rows that were left out of ``aligned`` are added.
+    """
     cols = compared_columns(aligned)
     all_equal = F.lit(True)
     for c in cols:
         all_equal = all_equal & F.col(f"`{c}_eq`")
     status = F.col("status")
     agg = aligned.agg(
-        F.count_if(status != RIGHT_ONLY).alias("n_left"),
-        F.count_if(status != LEFT_ONLY).alias("n_right"),
-        F.count_if(status == BOTH).alias("n_both"),
+        (F.count_if(status != RIGHT_ONLY) + n_equal).alias("n_left"),
+        (F.count_if(status != LEFT_ONLY) + n_equal).alias("n_right"),
+        (F.count_if(status == BOTH) + n_equal).alias("n_both"),
         F.count_if(status == LEFT_ONLY).alias("n_left_only"),
         F.count_if(status == RIGHT_ONLY).alias("n_right_only"),
         F.count_if((status == BOTH) & ~all_equal).alias("n_unequal"),
@@ -176,8 +179,11 @@ def summary(aligned: DataFrame, columns_equal: bool) -> DataFrame:
     )
 
 
-def column_report(aligned: DataFrame, left: DataFrame, right: DataFrame) -> DataFrame:
-    """Per shared column: both types, unequal pairs, largest numeric difference, one-sided NULLs."""
+def column_report(aligned: DataFrame, left: DataFrame, right: DataFrame, numbers: Collection[str] = ()) -> DataFrame:
+    """Per shared column: both types, unequal pairs, largest numeric difference, one-sided NULLs.
+
+    ``numbers`` are numeric columns with a value in equal pairs that were left out of ``aligned``.
+    """
     ltypes = {f.name: f.dataType for f in left.schema.fields}
     rtypes = {f.name: f.dataType for f in right.schema.fields}
     both = F.col("status") == BOTH
@@ -188,7 +194,8 @@ def column_report(aligned: DataFrame, left: DataFrame, right: DataFrame) -> Data
         aggs.append(F.count_if(both & ~eq).alias(f"_u{i}"))
         if _is_numeric(ltypes[c]) and _is_numeric(rtypes[c]):
             diff = F.when(both & lv.isNotNull() & rv.isNotNull(), F.abs(lv.cast("double") - rv.cast("double")))
-            aggs.append(F.max(diff).alias(f"_d{i}"))
+            least = F.lit(0.0 if c in numbers else None).cast("double")
+            aggs.append(F.greatest(F.max(diff), least).alias(f"_d{i}"))
         else:
             aggs.append(F.lit(None).cast("double").alias(f"_d{i}"))
         aggs.append(F.count_if(both & (lv.isNull() != rv.isNull())).alias(f"_n{i}"))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from warehouse_kit.operators import reconcile as ops
+from warehouse_kit.operators.checksums import Differences, differing_rows
 from warehouse_kit.sources import parquet_meta
 from warehouse_kit.tables import read_table, table_path
 
@@ -86,6 +87,12 @@ def _aligned(spark: SparkSession, tables_dir: str, abs_tol: float = 0.0, rel_tol
     return ops.align_rows(left, right, keys=[KEY], abs_tol=abs_tol, rel_tol=rel_tol)
 
 
+def _differences(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, Differences]:
+    """Aligned rows of the parts in which the snapshots differ."""
+    found = differing_rows(read_table(spark, tables_dir, LEFT), read_table(spark, tables_dir, RIGHT), [KEY])
+    return ops.align_rows(found.left, found.right, keys=[KEY]), found
+
+
 def align_snapshot_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows paired by account key and occurrence, with an equality flag per shared column."""
     aligned = _aligned(spark, tables_dir)
@@ -131,7 +138,8 @@ def _columns_equal(spark: SparkSession, tables_dir: str) -> bool:
 
 def reconcile_snapshots_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keyed reconciliation counts and the match verdict."""
-    return ops.summary(_aligned(spark, tables_dir), _columns_equal(spark, tables_dir))
+    aligned, found = _differences(spark, tables_dir)
+    return ops.summary(aligned, _columns_equal(spark, tables_dir), found.n_equal)
 
 
 _COLUMNS_EQUAL_SQL = """(
@@ -173,9 +181,8 @@ RECONCILE_SNAPSHOTS_TOLERANT_SQL = f"WITH {_aligned_sql(_tolerant('amount'), _to
 
 def reconcile_snapshots_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per shared column: types on each side, unequal pairs, largest difference, one-sided NULLs."""
-    left = read_table(spark, tables_dir, LEFT)
-    right = read_table(spark, tables_dir, RIGHT)
-    return ops.column_report(_aligned(spark, tables_dir), left, right)
+    aligned, found = _differences(spark, tables_dir)
+    return ops.column_report(aligned, found.left, found.right, found.numbers)
 
 
 RECONCILE_SNAPSHOTS_COLUMNS_SQL = f"""
@@ -202,7 +209,7 @@ SELECT 'region', 'string', 'string', count(*) FILTER (WHERE status = 'both' AND
 
 def reconcile_snapshots_samples(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
     """A few example differences per column and example one-sided rows."""
-    return ops.samples(_aligned(spark, tables_dir), [KEY], n)
+    return ops.samples(_differences(spark, tables_dir)[0], [KEY], n)
 
 
 RECONCILE_SNAPSHOTS_SAMPLES_SQL = f"""
@@ -305,7 +312,8 @@ def compare_tables(
     """Reconcile two Parquet datasets by key, or by stored row position when no key is given.
 
     Position only means something when both datasets were written in the same
-    order; prefer keys for anything that went through a shuffle.
+    order; prefer keys for anything that went through a shuffle.  Without a tolerance the
+    reports align only rows of slices whose checksums differ.
     """
     if keys:
         left, right = spark.read.parquet(first), spark.read.parquet(second)
@@ -315,11 +323,15 @@ def compare_tables(
         pair_cols = ["position"]
     aligned = ops.align_rows(left, right, keys=keys, abs_tol=abs_tol, rel_tol=rel_tol)
     columns_equal = set(spark.read.parquet(first).columns) == set(spark.read.parquet(second).columns)
+    found, reported = Differences(left, right), aligned
+    if not abs_tol and not rel_tol:
+        found = differing_rows(left, right, pair_cols)
+        reported = ops.align_rows(found.left, found.right, keys=keys)
     if not keys:
-        aligned = aligned.withColumn("occurrence", F.lit(1))
+        aligned, reported = (df.withColumn("occurrence", F.lit(1)) for df in (aligned, reported))
     return TableComparison(
         aligned,
-        ops.summary(aligned, columns_equal),
-        ops.column_report(aligned, left, right),
-        ops.samples(aligned, pair_cols, samples),
+        ops.summary(reported, columns_equal, found.n_equal),
+        ops.column_report(reported, left, right, found.numbers),
+        ops.samples(reported, pair_cols, samples),
     )
