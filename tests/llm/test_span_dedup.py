@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 from tests.llm.rows import documents, words
 from warehouse_kit.llm import span_dedup
 
@@ -51,3 +53,29 @@ def test_null_empty_and_repeated_rows(spark):
     twice = documents(spark, [said(0, 9)]).unionByName(documents(spark, [said(0, 9)]))
     assert [r.text for r in span_dedup.remove_repeats(twice).collect()] == [said(0, 9)] * 2
     assert span_dedup.remove_repeats(documents(spark, [])).count() == 0
+
+
+def covered(texts):
+    """Sentences in a run of enough words that also stands before, found by comparing all runs."""
+    pieces = [[" ".join(p.lower().split()) for p in span_dedup.sentences(t)] for t in texts]
+    firsts, gone = {}, {i: set() for i in range(len(texts))}
+    for i, said_here in enumerate(pieces):
+        for start in range(len(said_here)):
+            for end in range(start + 1, len(said_here) + 1):
+                run = " ".join(said_here[start:end])
+                n = len(run.split())
+                if n >= span_dedup.RUN_WORDS:
+                    first = firsts.setdefault(run, (i, start, end))
+                    if first != (i, start, end):
+                        gone[i].update(range(max(start, first[2]) if first[0] == i else start, end))
+    return {i: sorted(g) for i, g in gone.items()}
+
+
+def test_equals_comparing_all_runs(spark):
+    # Texts made up from few sentences of several lengths, so that runs repeat within and across them.
+    pick = random.Random(5)
+    known = [words(100 * k, pick.choice([3, 8, 15, 25]), "v") + "." for k in range(25)]
+    texts = [" ".join(pick.choices(known, k=pick.randint(0, 9))) for _ in range(60)] + [" ".join(known[:4])] * 40
+    docs = documents(spark, texts).repartition(5)
+    got = {r.doc_id: r.removed for r in span_dedup.remove_repeats(docs).collect()}
+    assert got == covered(texts)

@@ -2,7 +2,7 @@
 
 From every sentence on, and back from every sentence, consecutive sentences are put together until
 they have enough words, and the run is hashed.  So each sentence of a repeated passage lies in a run
-inside the passage, whatever surrounds it.  Runs with the same hash are joined over the whole corpus;
+inside the passage, whatever surrounds it.  Runs with the same hash meet over the whole corpus;
 the first one stays, and sentences that any other one covers are removed.
 """
 
@@ -13,10 +13,9 @@ import re
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from warehouse_kit.llm.storage import small_side, stored
 from warehouse_kit.session import ship_package
 from warehouse_kit.tables import read_table
 
@@ -50,37 +49,57 @@ def sentence_runs(text: str | None) -> list[tuple[int, int, int]]:
     return out
 
 
+def _first_of_batch(doc: np.ndarray, version: np.ndarray, start: np.ndarray, end: np.ndarray, run: np.ndarray):
+    """Order of runs, the start of what each covers if the batch's first of its kind stays, and which ones are that first."""
+    order = np.lexsort((start, version, doc, run))
+    doc, version, start, end, run = (x[order] for x in (doc, version, start, end, run))
+    is_first = np.ones(len(run), dtype=bool)
+    is_first[1:] = run[1:] != run[:-1]
+    first = np.flatnonzero(is_first)[np.cumsum(is_first) - 1] if len(run) else order
+    own = (doc == doc[first]) & (version == version[first]) & ~is_first
+    return order, np.where(own, np.maximum(start, end[first]), start), is_first
+
+
 def repeated_runs(documents: DataFrame) -> DataFrame:
     """``doc_id, version, start, end``: sentences that a run covers which is not the first of its kind.
 
     The first run is the one with the smallest id and position.  ``version`` is a hash of the text, for
     ids that have several.  A run that overlaps the first one in its own text covers only what follows it.
+
+    Runs that a task meets several times are settled there: only the first of them goes on to be compared with
+    other tasks' runs, so a very common one does not gather in one place.
     """
     ship_package(documents.sparkSession)
 
     def scan(batches):
         for batch in batches:
             found = [sentence_runs(text.as_py()) for text in batch.column("text")]
-            rows = pa.array(np.repeat(np.arange(len(found)), [len(runs) for runs in found]))
-            flat = lambda part, kind: pa.array([run[part] for runs in found for run in runs], kind)
+            rows = np.repeat(np.arange(len(found)), [len(runs) for runs in found])
+            flat = np.array([run for runs in found for run in runs], dtype=np.int64).reshape(-1, 3)
+            doc = batch.column("doc_id").fill_null(-(1 << 63)).to_numpy()[rows]
+            version = batch.column("version").to_numpy()[rows]
+            order, start, is_first = _first_of_batch(doc, version, *flat.T)
+            rows, end, run = rows[order], flat[order, 1], flat[order, 2]
+            # Settled runs keep no key of their own; theirs only spreads them.
+            run = np.where(is_first, run, run + (version[order] ^ (start << 20)))
+            some = np.flatnonzero(start < end)
+            taken = pa.array(rows[some])
             yield pa.RecordBatch.from_arrays(
                 [
-                    batch.column("doc_id").take(rows), batch.column("version").take(rows),
-                    flat(0, pa.int32()), flat(1, pa.int32()), flat(2, pa.int64()),
+                    batch.column("doc_id").take(taken), batch.column("version").take(taken),
+                    pa.array(start[some].astype(np.int32)), pa.array(end[some].astype(np.int32)),
+                    pa.array(run[some]), pa.array(~is_first[some]),
                 ],
-                ["doc_id", "version", "start", "end", "run"],
+                ["doc_id", "version", "start", "end", "run", "settled"],
             )
 
     texts = documents.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("version"), F.col("text").cast("string"))
-    runs = stored(texts.mapInArrow(scan, "doc_id long, version long, start int, end int, run long"), "span-runs")
-    # Most runs occur once.  Only their hashes are shuffled to find that out, not their places.
-    several = stored(runs.groupBy("run").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("run"), "span-hashes")
-    runs = stored(runs.join(small_side(several), "run", "left_semi").select(runs.columns), "span-repeats")
+    runs = texts.mapInArrow(scan, "doc_id long, version long, start int, end int, run long, settled boolean")
     place = F.struct("doc_id", "version", "start", "end")
-    firsts = runs.groupBy("run").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first <> last")
+    first = F.min(F.when(~F.col("settled"), place)).over(Window.partitionBy("run"))
     own = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("version") == F.col("first.version"))
-    start = F.when(own, F.greatest("start", "first.end")).otherwise(F.col("start"))
-    return runs.join(firsts, "run").where(~(own & (F.col("start") == F.col("first.start")))).select(
+    start = F.when(own & ~F.col("settled"), F.greatest("start", "first.end")).otherwise(F.col("start"))
+    return runs.withColumn("first", first).where(F.col("settled") | (place != F.col("first"))).select(
         "doc_id", "version", start.alias("start"), "end"
     ).where("start < end")
 
