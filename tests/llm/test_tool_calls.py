@@ -41,5 +41,15 @@ def test_canonical_json_is_stable():
     assert tool_calls.canonical_json(json.loads(once)) == once
 
 
+def test_odd_arguments_and_broken_schemas_are_invalid():
+    check = lambda arguments, schema="{}": tool_calls.check_call("a", "find", arguments, schema, None)
+    assert check('{"q":"\\ud800"}') == (["$: not valid Unicode"], None)
+    assert check('{"\\udfff":1}', SCHEMA)[0] == ["$: not valid Unicode"]
+    for schema in ("{", "[]", "7", '{"properties":3}', '{"minimum":"x"}'):
+        assert check("1" if "minimum" in schema else "{}", schema)[0] == ["the tool's schema is not valid"]
+    assert check("9" * 400, '{"type":"integer"}')[0] == []
+    assert check(json.dumps({"q": "é" * 1_000_000}), SCHEMA)[0] == []
+
+
 def test_empty_tables(spark):
     assert run(spark, [], []) == {}

@@ -31,7 +31,7 @@ def schema_errors(value, schema: dict, path: str = "$") -> list[str]:
     kinds = schema.get("type", [])
     kinds = [kinds] if isinstance(kinds, str) else kinds
     number = isinstance(value, (int, float)) and not isinstance(value, bool)
-    whole = number and float(value).is_integer()
+    whole = number and (isinstance(value, int) or value.is_integer())
     fits = lambda kind: {"number": number, "integer": whole}.get(kind, isinstance(value, _TYPES.get(kind, object)))
     if kinds and not any(fits(kind) for kind in kinds):
         return [f"{path}: not of type {' or '.join(kinds)}"]
@@ -75,8 +75,18 @@ def check_call(call_id, name, arguments, schema, result) -> tuple[list[str], str
         value = _plain(json.loads(arguments or ""))
     except (ValueError, RecursionError):
         return ["$: not valid JSON"], None
-    errors = ["unknown tool"] if schema is None else schema_errors(value, json.loads(schema))
-    return errors, canonical_json({"arguments": value, "id": call_id, "name": name, "result": result})
+    line = canonical_json({"arguments": value, "id": call_id, "name": name, "result": result})
+    try:
+        line.encode("utf-8")
+    except UnicodeEncodeError:
+        # JSON may escape half of a surrogate pair, which is no character that can be written.
+        return ["$: not valid Unicode"], None
+    if schema is None:
+        return ["unknown tool"], line
+    try:
+        return schema_errors(value, json.loads(schema)), line
+    except (ValueError, TypeError, AttributeError, RecursionError):
+        return ["the tool's schema is not valid"], line
 
 
 def call_layers(calls: DataFrame) -> DataFrame:
@@ -109,7 +119,8 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: DataFrame) ->
     ``calls``: ``conv_id, call_id, name, arguments, after``; ``results``: ``conv_id, call_id, content``;
     ``schemas``: ``name, schema`` with one row per tool.  Of repeated calls and results the smallest
     counts.  ``status`` is ``ok``, ``invalid`` (see ``errors``), ``unanswered`` or ``circular``; results without
-    a call come as ``orphan``.  Rows without an identifier are left out.  ``layer`` orders a conversation's calls.
+    a call come as ``orphan``.  Arguments that cannot be written as UTF-8, and tools whose schema is no JSON object,
+    make a call invalid.  Rows without an identifier are left out; texts may have any length.  ``layer`` orders a conversation's calls.
     """
     ship_package(calls.sparkSession)
     key = ["conv_id", "call_id"]
