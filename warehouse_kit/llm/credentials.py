@@ -28,7 +28,8 @@ _ASSIGN = re.compile(
 )
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
-_KEY = re.compile(r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[^A-Z\s]*[A-Z])(?=[^a-z\s]*[a-z])[A-Za-z0-9+/_-]{20,}")
+_LONG = re.compile(r"[A-Za-z0-9+/_-]{20,}")
+_KEY_SIGNS = [re.compile(sign) for sign in ("[0-9]", "[A-Z]", "[a-z]")]  # a random-looking string has all of them
 _ACCOUNT = re.compile(
     r"""\b(?:user(?:_?name)?|login|client_?id|account(?:_?id)?)["']?\x20*[:=]\x20*["']?[A-Za-z0-9_.@-]{3,}""", re.ASCII | re.IGNORECASE
 )
@@ -53,7 +54,8 @@ def weak_spans(text: str, folded: bytes, certain: list[tuple[str, int, int]]) ->
     """Parts that only count next to a complementary one; those inside certain spans are left out."""
     if not any(hint in folded for hint in _PARTNER_HINTS):
         return []
-    found = [(kind, *m.span()) for kind, p in zip(KINDS[3:], (_KEY, _ACCOUNT, _ENDPOINT)) for m in p.finditer(text)]
+    found = [("key", *m.span()) for m in _LONG.finditer(text) if all(sign.search(m[0]) for sign in _KEY_SIGNS)]
+    found += [(kind, *m.span()) for kind, p in zip(KINDS[4:], (_ACCOUNT, _ENDPOINT)) for m in p.finditer(text)]
     taken = sorted((start, end) for _, start, end in certain)
     free, at = [], 0
     for kind, start, end in sorted(found, key=lambda s: s[1:]):
@@ -131,7 +133,8 @@ def _joined(spans) -> F.Column:
 def find_credentials(documents: DataFrame) -> DataFrame:
     """Secrets of every row: counts, ``base_sha256`` of the certain spans, and all ``spans`` as text.
 
-    Offsets count code points and ends are exclusive.  Repeated rows are each reported.
+    Offsets count code points and ends are exclusive.  Repeated rows are each reported.  Texts of any length are
+    scanned whole, in time that grows in proportion.
     """
     parts = stored(credential_parts(documents), "credential-parts")
     linked = link_parts(parts).groupBy("row").agg(F.collect_set("part").alias("linked"))
