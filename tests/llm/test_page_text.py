@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 from warehouse_kit.llm import page_text
 
 PAGE = """<!DOCTYPE html><html><head><title>Site | Title</title><style>p{{}}</style><script>var t="</p><article>";</script></head>
@@ -57,6 +59,24 @@ def test_heading_and_lead_stay_with_a_long_inner_block(spark):
         assert r.text == f"{skip}Heading\nLead\n{('long text ' * 100).strip()}", r.page_id
 
 
+def test_only_adverts_and_notices_go_whatever_their_element():
+    text = lambda page: page_text.text_inside(page_text.page_blocks(page), None)
+    page = """<article><h1>Head</h1><p>Lead</p><section id="related-work"><p>Earlier work</p></section>
+      <div class="share-price">12.50</div><p class="advert">Buy <b>this</b> now</p>after<p class="cookie-notice">Cookies</p>
+      <div class="share-buttons">Share</div><h2 class="ad">Advert</h2><p class="notice-period">Three months</p>
+      <div class="related-posts">More</div><p hidden>Hidden</p><p>End</p></article>"""
+    assert text(page) == "Head\nLead\nEarlier work\n12.50\nafter\nThree months\nEnd"
+
+
+def test_elements_without_closing_tags_do_not_nest():
+    started = time.monotonic()
+    blocks = page_text.page_blocks("<article><ul>" + "<li>item" * 20_000 + "</ul></article>")
+    assert page_text.text_inside(blocks, None) == "\n".join(["item"] * 20_000)
+    assert time.monotonic() - started < 2
+    rows = page_text.page_blocks("<table><tr><td>a<td><ul><li>b<li>c</ul>d<tr><th>e</table><dl><dt>f<dd>g<dt>h</dl>")
+    assert [path.count("/") for path, _, _ in rows] == [3, 5, 5, 3, 3, 2, 2, 2]
+
+
 def test_broken_empty_and_plain_pages(spark):
     rows = [
         (1, None, None), (2, "", ""), (3, "no address", "just text &amp"), (4, "http://c.example.invalid", "<p>open <b>bold"),

@@ -36,16 +36,31 @@ _CONTAINERS = {
 _BLOCKS = _CONTAINERS | {"p", "h1", "h2", "h3", "h4", "h5", "h6", "pre", "hr", "address", "summary", "caption", "html"}
 #: Elements of running text.
 _PROSE = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "pre"}
-#: Words in a class, id or role that mark menus, adverts, notices, reader comments and the like.
+#: Words in a class, id or role that mark menus, adverts, reader comments and the like wherever they stand.
 _MARKS = set(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus "
-    "footer header login masthead menu modal nav navbar navigation newsletter notice notices pagination popup promo "
-    "promotion related replies reply share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
+    "ads advert advertisement adverts banner breadcrumb breadcrumbs comments cookies disqus footer login masthead modal "
+    "nav navbar navigation newsletter pagination popup sidebar signup sponsor sponsored subscribe toolbar widget".split()
+)
+#: Words that articles use as well.  They only count where all other words of the name are of this list or the
+#: next one: ``share-buttons`` is marked, ``share-price`` is not.
+_AMBIGUOUS_MARKS = set(
+    "ad comment consent cookie header menu notice notices promo promotion related replies reply share sharing social".split()
+)
+_NEUTRAL = set(
+    "area articles bar block body bottom box button buttons container content fixed form global icons inner item items left "
+    "link links list main media message overlay page panel policy posts right section site slot stories sticky top unit wrap "
+    "wrapper".split()
 )
 #: Containers of the article itself.  Their names often tell what else the page has, so marks do not count.
 _CONTENT = {"body", "main", "article"}
 #: Words before a mark that only tell what stands beside the element, as in ``has-sidebar``.
 _LAYOUT = {"has", "with", "without", "no"}
+#: Elements whose closing tag may be missing: the next one of their kind ends them, within the same list or table.
+_ROWS, _CELLS = {"tr", "td", "th"}, {"td", "th"}
+_ENDED_BY = {
+    "li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
+    "tr": (_ROWS, {"table"}), "td": (_CELLS, {"table", "tr"}), "th": (_CELLS, {"table", "tr"}), "tbody": ({"tbody", *_ROWS}, {"table"}),
+}
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _DIGITS = re.compile(r"\d+")
 
@@ -53,11 +68,12 @@ _DIGITS = re.compile(r"\d+")
 def _marked(names: str) -> bool:
     """Whether a class, id or role marks an element that does not belong to the article."""
     for name in names.split():
-        for part in map(str.lower, _NAME_PARTS.findall(name)):
-            if part in _LAYOUT:
-                break
-            if part in _MARKS:
-                return True
+        parts = [part.lower() for part in _NAME_PARTS.findall(name)]
+        parts = parts[:next((k for k, part in enumerate(parts) if part in _LAYOUT), len(parts))]
+        if not _MARKS.isdisjoint(parts):
+            return True
+        if not _AMBIGUOUS_MARKS.isdisjoint(parts) and _AMBIGUOUS_MARKS.union(_NEUTRAL).issuperset(parts):
+            return True
     return False
 
 
@@ -87,9 +103,12 @@ def page_blocks(page: str | None) -> list[tuple[str, str, str]]:
     blocks: list[tuple[str, str, str]] = []
     held: list[str] = []
     element = ""
+    dropped = False  # the open paragraph or heading is an advert or a notice
     at = 0
 
     def flush():
+        if dropped:
+            held.clear()
         if held:
             text = " ".join(html.unescape("".join(held)).split())
             held.clear()
@@ -119,6 +138,7 @@ def page_blocks(page: str | None) -> list[tuple[str, str, str]]:
             continue
         flush()
         element = tag if tag in _PROSE and not m[1] else ""
+        dropped = tag not in _CONTAINERS and not m[1] and _described(tag, m[3])[1]
         if tag not in _CONTAINERS:
             continue
         if m[1]:
@@ -132,6 +152,12 @@ def page_blocks(page: str | None) -> list[tuple[str, str, str]]:
                 apart = False  # the article's own heading
             if tag == "body":
                 stack.clear()
+            ended, around = _ENDED_BY.get(tag, ((), ()))
+            depth = len(stack)
+            while ended and depth and stack[depth - 1][0] not in around:
+                depth -= 1
+                if stack[depth][0] in ended:
+                    del stack[depth:]
             above = stack[-1] if stack else ("", "", False)
             stack.append((tag, f"{above[1]}/{name}", apart or above[2]))
 
