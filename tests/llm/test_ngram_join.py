@@ -84,3 +84,13 @@ def test_keeps_one_of_each_and_survives_empty_tables(spark):
     kept = ngram_join.keep_one_of_each(spark, docs, "")
     assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [0, 2, 3, 4]
     assert ngram_join.similar_documents(documents(spark, [])).count() == 0
+
+
+def test_rows_that_share_an_id_are_kept_by_their_texts(spark):
+    texts = [words(1000 * k, 40) for k in range(5)]
+    rows = [(1, texts[0], 5), (1, texts[0], 5), (2, texts[1], 5), (2, texts[0], 5), (None, texts[2], 5), (None, texts[2], 5), (3, texts[3], 5), (4, texts[3], 5)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, is_shared int")
+    kept = ngram_join.keep_one_of_each(spark, docs, "")
+    assert kept.columns == docs.columns
+    got = [(r.doc_id, texts.index(r.text)) for r in kept.collect()]
+    assert sorted(k for _, k in got) == [0, 1, 2, 3] and {(2, 1), (None, 2), (3, 3)} < set(got)

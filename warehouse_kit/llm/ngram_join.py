@@ -1,11 +1,8 @@
 """Exact similarity join of documents on their sets of five-word shingles.
 
 All shingles stand in one global order, rare ones first.  Two sets that are similar enough share a
-shingle in their first fifth, so only documents that meet there are compared.  The order is cut into
-fragments; the overlap of a pair is counted in each fragment on its own and summed.
-
-A pair that has too little in common in the first fragment is dropped
-before the others are counted.
+shingle in their first fifth, so only documents that meet there are compared.  Of these, pairs that
+have too little in common in their first fifths are dropped before whole sets are compared.
 
 Equal sets are joined by their signature and take part once.  Groups of near copies would meet in all
 pairs, so each shingle first compares its documents with one of them only.  What that links is one
@@ -248,10 +245,9 @@ def similar_documents(documents: DataFrame) -> DataFrame:
     documents = documents.where("doc_id is not null")
     prefixes = stored(_token_lists(documents, frequent, prefix=True), "join-prefixes")
     different = prefixes.join(small_side(copies.select("doc_id")), "doc_id", "left_anti")
-    # Half of a shingle's bits are enough to meet: who meets by chance is told apart below.
     ends = (F.size("tokens").alias("prefix"), F.element_at("tokens", -1).alias("last"))
     postings = different.select("doc_id", "n", *ends, F.posexplode("tokens").alias("place", "token"))
-    meetings = _meetings(postings.withColumn("token", F.hash("token")))
+    meetings = _meetings(postings)
 
     links = copies.toDF("a", "b")
     # The original of a group of copies has the fewest shingles of its own; then the largest text is tried.
@@ -276,5 +272,18 @@ def document_similarity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of every component (the smallest id), with all columns."""
-    return without(docs, similar_documents(docs).where("doc_id <> component_id"))
+    """One row of every component (the smallest id), with all columns.
+
+    Rows that share an id, or have none, are documents of their own here: one of several equal rows
+    stays, and a text is not lost because another one with its id is a copy.
+    """
+    shared = docs.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1 or doc_id is null")
+    shared = stored(shared.select(F.col("doc_id").alias("shared_id"), F.lit(True).alias("is_shared")), "join-shared-ids")
+    if shared.isEmpty():
+        return without(docs, similar_documents(docs).where("doc_id <> component_id"))
+    highest = F.lit(docs.agg(F.max("doc_id")).first()[0] or 0)
+    rows = docs.select(F.struct(*docs.columns).alias("row"))
+    rows = rows.join(small_side(shared), F.col("row.doc_id").eqNullSafe(F.col("shared_id")), "left")
+    own_id = F.when(F.col("is_shared"), highest + 1 + F.monotonically_increasing_id()).otherwise(F.col("row.doc_id"))
+    rows = stored(rows.select(own_id.cast("long").alias("doc_id"), F.col("row.text").alias("text"), "row"), "join-rows")
+    return without(rows, similar_documents(rows).where("doc_id <> component_id")).select("row.*")
