@@ -10,6 +10,7 @@ from warehouse_kit.operators import usage
 from warehouse_kit.operators.feeds import strip_cr
 from warehouse_kit.operators.reconcile import with_row_position
 from warehouse_kit.sources import catalog, feeds
+from warehouse_kit.sources.text_files import read_delimited, write_csv
 
 
 def test_results_of_an_earlier_publication_stay_readable(spark):
@@ -59,3 +60,21 @@ def test_top_rows_are_limited_before_the_shuffle(spark):
     top = usage.top_by_memory(df, 2)
     assert "WindowGroupLimit" in top._jdf.queryExecution().executedPlan().toString()
     assert sorted({r["rank"] for r in top.collect()}) == [0, 1]
+
+
+def test_csv_reads_back_as_written(spark, tmp_path):
+    rows = [(1, " a, \"b\" ", None), (2, "", "é"), (3, "x\\", ","), (None, "line", "")]
+    schema = "id int, name string, note string"
+    write_csv(spark.createDataFrame(rows, schema), str(tmp_path / "out"))
+    back = spark.read.schema(schema).option("header", True).option("escape", '"').csv(str(tmp_path / "out"))
+    want = [tuple(None if value == "" else value for value in row) for row in rows]
+    assert sorted(map(tuple, back.collect()), key=str) == sorted(want, key=str)
+    lines = "".join(part.read_text() for part in (tmp_path / "out").glob("*.csv")).splitlines()
+    assert '2,"",é' in lines and ',line,""' in lines
+
+
+def test_delimited_files_with_and_without_a_schema(spark, tmp_path):
+    (tmp_path / "a.txt").write_text("id;amount;day\n1;2.5;2018-01-31\n2;;\n", encoding="latin-1")
+    typed = read_delimited(spark, str(tmp_path / "a.txt"), sep=";", schema="id long, amount double, day string", encoding="ISO-8859-1")
+    assert sorted(map(tuple, typed.collect())) == [(1, 2.5, "2018-01-31"), (2, None, None)]
+    assert [t for _, t in read_delimited(spark, [str(tmp_path / "a.txt")], sep=";").dtypes] == ["int", "double", "date"]

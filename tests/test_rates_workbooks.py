@@ -148,3 +148,26 @@ def test_rates_from_workbook_files_match_the_cell_table(spark, small_dir, tmp_pa
     from_files = rates.workbooks_to_rates(spark, str(tmp_path), rates.AS_OF, keep_empty=keep_empty)
     job = rates.rate_workbooks_to_long_keep_empty if keep_empty else rates.rate_workbooks_to_long
     assert rows_of_spark(from_files) == rows_of_spark(job(spark, small_dir))
+
+
+def test_each_sheet_is_built_alone(spark, tmp_path, monkeypatch):
+    log = tmp_path / "built"
+    log.mkdir()
+    encode = wb.encode_sheet
+
+    def logged(number, cells):
+        assert cells["sheet_idx"].nunique() == 1 and cells["book"].nunique() == 1
+        (log / f"{cells['book'].iloc[0]}-{number}").touch()
+        return encode(number, cells)
+
+    rows = [(f"b{b}.xlsx", s * 2, f"S{s} & {b}", r, c, float(r * c), None) for b in range(2) for s in range(3) for r in range(40) for c in range(3)]
+    cells = spark.createDataFrame(rows, "book string, sheet_idx int, sheet string, row_idx int, col_idx int, num double, text string")
+    monkeypatch.setattr(wb, "encode_sheet", logged)
+    written = wb.write_workbooks(cells, str(tmp_path / "out")).collect()
+    assert {(r.book, r.n_sheets, r.n_cells) for r in written} == {("b0.xlsx", 3, 360), ("b1.xlsx", 3, 360)}
+    assert len(list(log.iterdir())) == 6
+    for path in (tmp_path / "out").iterdir():
+        with zipfile.ZipFile(path) as archive:
+            assert archive.testzip() is None and len(archive.namelist()) == 7
+    back = wb.read_workbook_cells(spark, str(tmp_path / "out"))
+    assert sorted((r.book, r.sheet, r.row_idx, r.col_idx, r.num) for r in back.collect()) == sorted((b, s, r, c, n) for b, _, s, r, c, n, _ in rows)

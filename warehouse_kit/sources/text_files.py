@@ -29,8 +29,8 @@ def read_delimited(
 def write_csv(df: DataFrame, path: str) -> None:
     """Headed CSV folder replacing earlier output; values written as they are (no trimming).
 
-    Quotes inside values are doubled, so an empty string and NULL stay apart
-    when read back with ``escape='"'``.
+    Quotes inside values are doubled; read them back with ``escape='"'``.  An empty
+    string is written as ``""`` and NULL as nothing.  Spark's own reader gives NULL for both.
     """
     (
         df.write.mode("overwrite")

@@ -4,26 +4,31 @@ A cell table has one row per present cell: ``book, sheet_idx, sheet, row_idx,
 col_idx`` (0-based), ``num`` for numeric cells, ``text`` for text cells and the
 workbook's ``date1904`` flag.  An ``.xlsx`` file is a zip of XML parts, so the
 standard library reads and writes the values (no formulas or styles).  A file
-cannot be split, so parallelism is across files: reading uses Spark's
-``binaryFile`` source, writing one grouped task per workbook.
+cannot be split when it is read, so parallelism is across files there (Spark's
+``binaryFile`` source).  Writing compresses each sheet in its own task and then
+joins the compressed sheets of a workbook.
 """
 
 from __future__ import annotations
 
 import io
+import itertools
 import os
 import re
 import uuid
 import zipfile
 from collections.abc import Iterator
+from contextlib import contextmanager
 from xml.etree import ElementTree as ET
 from xml.sax.saxutils import escape
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from warehouse_kit.session import local_path, ship_package
+from warehouse_kit.sources.landing import file_system
 
 CELL_SCHEMA = (
     "book string, sheet_idx int, sheet string, row_idx int, col_idx int, "
@@ -199,87 +204,84 @@ def _sheet_xml(cells: pd.DataFrame) -> str:
     return "".join(parts)
 
 
-def encode_workbook(cells: pd.DataFrame, date1904: bool = False) -> bytes:
-    """An ``.xlsx`` file holding the given cells (``sheet_idx, sheet, row_idx, col_idx, num, text``)."""
-    sheets = cells[["sheet_idx", "sheet"]].drop_duplicates().sort_values("sheet_idx")
-    names = list(sheets["sheet"])
-    for name in names:
-        if len(name) > MAX_SHEET_NAME:
-            raise ValueError(f"sheet name longer than {MAX_SHEET_NAME} characters: {name!r}")
-    if len(cells) and (cells["row_idx"].max() >= MAX_ROWS or cells["col_idx"].max() >= MAX_COLUMNS):
-        raise ValueError("a sheet exceeds the worksheet size limits")
-    buf = io.BytesIO()
-    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
-        overrides = "".join(
-            f'<Override PartName="/xl/worksheets/sheet{i + 1}.xml" '
-            'ContentType="application/vnd.openxmlformats-officedocument.spreadsheetml.worksheet+xml"/>'
-            for i in range(len(names))
-        )
-        zf.writestr(
-            "[Content_Types].xml",
-            '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>'
-            '<Types xmlns="http://schemas.openxmlformats.org/package/2006/content-types">'
+def _package_parts(sheets: list[tuple[int, str]], date1904: bool) -> dict[str, str]:
+    """The parts of a workbook beside its sheets, which are given as number and name."""
+    head = '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>'
+    overrides = "".join(
+        f'<Override PartName="/xl/worksheets/sheet{i}.xml" '
+        'ContentType="application/vnd.openxmlformats-officedocument.spreadsheetml.worksheet+xml"/>'
+        for i, _ in sheets
+    )
+    tags = "".join(f'<sheet name="{escape(n, {chr(34): "&quot;"})}" sheetId="{i}" r:id="rId{i}"/>' for i, n in sheets)
+    rels = "".join(
+        f'<Relationship Id="rId{i}" Type="{_REL_NS}/worksheet" Target="worksheets/sheet{i}.xml"/>' for i, _ in sheets
+    )
+    flag = ' date1904="1"' if date1904 else ""
+    return {
+        "[Content_Types].xml": (
+            f'{head}<Types xmlns="http://schemas.openxmlformats.org/package/2006/content-types">'
             '<Default Extension="rels" ContentType="application/vnd.openxmlformats-package.relationships+xml"/>'
             '<Default Extension="xml" ContentType="application/xml"/>'
             '<Override PartName="/xl/workbook.xml" '
             'ContentType="application/vnd.openxmlformats-officedocument.spreadsheetml.sheet.main+xml"/>'
-            f"{overrides}</Types>",
-        )
-        zf.writestr(
-            "_rels/.rels",
-            f'<?xml version="1.0" encoding="UTF-8" standalone="yes"?><Relationships xmlns="{_PKG_REL_NS}">'
-            '<Relationship Id="rId1" Type="http://schemas.openxmlformats.org/officeDocument/2006/relationships/'
-            'officeDocument" Target="xl/workbook.xml"/></Relationships>',
-        )
-        sheet_tags = "".join(
-            f'<sheet name="{escape(n, {chr(34): "&quot;"})}" sheetId="{i + 1}" r:id="rId{i + 1}"/>'
-            for i, n in enumerate(names)
-        )
-        flag = ' date1904="1"' if date1904 else ""
-        zf.writestr(
-            "xl/workbook.xml",
-            f'<?xml version="1.0" encoding="UTF-8" standalone="yes"?><workbook xmlns="{_NS}" '
-            f'xmlns:r="{_REL_NS}"><workbookPr{flag}/><sheets>{sheet_tags}</sheets></workbook>',
-        )
-        rels = "".join(
-            f'<Relationship Id="rId{i + 1}" Type="http://schemas.openxmlformats.org/officeDocument/2006/'
-            f'relationships/worksheet" Target="worksheets/sheet{i + 1}.xml"/>'
-            for i in range(len(names))
-        )
-        zf.writestr(
-            "xl/_rels/workbook.xml.rels",
-            f'<?xml version="1.0" encoding="UTF-8" standalone="yes"?><Relationships xmlns="{_PKG_REL_NS}">{rels}</Relationships>',
-        )
-        for i, (_, sheet_cells) in enumerate(cells.groupby("sheet_idx", sort=True)):
-            zf.writestr(f"xl/worksheets/sheet{i + 1}.xml", _sheet_xml(sheet_cells.sort_values(["row_idx", "col_idx"])))
+            f"{overrides}</Types>"
+        ),
+        "_rels/.rels": (
+            f'{head}<Relationships xmlns="{_PKG_REL_NS}">'
+            f'<Relationship Id="rId1" Type="{_REL_NS}/officeDocument" Target="xl/workbook.xml"/></Relationships>'
+        ),
+        "xl/workbook.xml": (
+            f'{head}<workbook xmlns="{_NS}" xmlns:r="{_REL_NS}"><workbookPr{flag}/><sheets>{tags}</sheets></workbook>'
+        ),
+        "xl/_rels/workbook.xml.rels": f'{head}<Relationships xmlns="{_PKG_REL_NS}">{rels}</Relationships>',
+    }
+
+
+def encode_sheet(number: int, cells: pd.DataFrame) -> bytes:
+    """A zip archive with one worksheet (``row_idx, col_idx, num, text``) as its only entry."""
+    if cells["row_idx"].max() >= MAX_ROWS or cells["col_idx"].max() >= MAX_COLUMNS:
+        raise ValueError("a sheet exceeds the worksheet size limits")
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as archive:
+        archive.writestr(f"xl/worksheets/sheet{number}.xml", _sheet_xml(cells.sort_values(["row_idx", "col_idx"])))
     return buf.getvalue()
 
 
-def _put(path: str, data: bytes) -> None:
-    """Write a whole file atomically (temporary name, then rename) so task retries are safe."""
-    if "://" in path and not path.startswith("file:"):
-        from pyarrow import fs
+class _Stream:
+    """An output file that only grows; ``zipfile`` then never goes back in it."""
 
-        filesystem, p = fs.FileSystem.from_uri(path)
-        tmp = f"{p}.{uuid.uuid4().hex}.tmp"
-        with filesystem.open_output_stream(tmp) as out:
-            out.write(data)
-        filesystem.move(tmp, p)
-        return
-    p = local_path(path)
-    os.makedirs(os.path.dirname(p), exist_ok=True)
-    tmp = f"{p}.{uuid.uuid4().hex}.tmp"
-    with open(tmp, "wb") as out:
-        out.write(data)
-    os.replace(tmp, p)
+    def __init__(self, out):
+        self.write, self.flush = out.write, lambda: None
+
+
+def _append_entry(archive: zipfile.ZipFile, single: bytes) -> None:
+    """Copy the entry of a one-entry archive as it is, without unpacking it."""
+    with zipfile.ZipFile(io.BytesIO(single)) as source:
+        entry, end = source.infolist()[0], source.start_dir
+    packed = single[entry.header_offset:end]
+    entry.header_offset = archive.fp.tell()
+    archive.fp.write(packed)
+    archive.filelist.append(entry)
+    archive.NameToInfo[entry.filename] = entry
+
+
+@contextmanager
+def _new_file(path: str) -> Iterator[_Stream]:
+    """Output that appears at ``path`` when it is whole (temporary name, then rename), so task retries are safe."""
+    system, name = file_system(path)
+    system.create_dir(os.path.dirname(name), recursive=True)
+    unfinished = f"{name}.{uuid.uuid4().hex}.tmp"
+    with system.open_output_stream(unfinished) as out:
+        yield _Stream(out)
+    system.move(unfinished, name)
 
 
 def write_workbooks(cells: DataFrame, out_dir: str) -> DataFrame:
     """Write each ``book`` of a cell table as ``<out_dir>/<book>``, replacing an older file.
 
-    One grouped task builds and writes each workbook; the returned table lists
-    what was written.  Sheet names over 31 characters are rejected before any
-    file is written.
+    Each sheet is built and compressed in its own task.  One task for each workbook then joins the
+    compressed sheets, one after the other; the returned table lists what was written.  Sheet names over
+    31 characters are rejected before any file is written.
     """
     ship_package(cells.sparkSession)
     long_names = cells.select("sheet").distinct().where(F.char_length("sheet") > MAX_SHEET_NAME).limit(1).collect()
@@ -289,14 +291,31 @@ def write_workbooks(cells: DataFrame, out_dir: str) -> DataFrame:
     if "date1904" not in cells.columns:
         cells = cells.withColumn("date1904", F.lit(False))
 
-    def write_one(group: pd.DataFrame) -> pd.DataFrame:
-        book = group["book"].iloc[0]
-        data = encode_workbook(group, bool(group["date1904"].any()))
-        path = f"{root}/{book}"
-        _put(path, data)
-        return pd.DataFrame(
-            {"book": [book], "path": [path], "n_sheets": [group["sheet_idx"].nunique()], "n_cells": [len(group)]}
-        )
+    def build(group: pd.DataFrame) -> pd.DataFrame:
+        first = group.iloc[0]
+        part = encode_sheet(int(first["sheet_idx"]) + 1, group)
+        return pd.DataFrame({
+            "book": [first["book"]], "sheet_idx": [first["sheet_idx"]], "sheet": [first["sheet"]],
+            "date1904": [bool(group["date1904"].any())], "n_cells": [len(group)], "part": [part],
+        })
+
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (tuple(value.as_py() for value in row) for batch in batches for row in zip(*batch.columns))
+        for book, parts in itertools.groupby(rows, key=lambda row: row[0]):
+            path, sheets, date1904, n_cells = f"{root}/{book}", [], False, 0
+            with _new_file(path) as out, zipfile.ZipFile(out, "w", zipfile.ZIP_DEFLATED) as archive:
+                for _, sheet_idx, sheet, old_dates, n, part in parts:
+                    _append_entry(archive, part)
+                    sheets.append((sheet_idx + 1, sheet))
+                    date1904, n_cells = date1904 or old_dates, n_cells + n
+                for name, xml in _package_parts(sheets, date1904).items():
+                    archive.writestr(name, xml)
+            yield pa.RecordBatch.from_pydict({
+                "book": [book], "path": [path], "n_sheets": pa.array([len(sheets)], pa.int32()), "n_cells": [n_cells]
+            })
 
     cols = cells.select("book", "sheet_idx", "sheet", "row_idx", "col_idx", "num", "text", "date1904")
-    return cols.groupBy("book").applyInPandas(write_one, WRITTEN_SCHEMA)
+    parts = cols.groupBy("book", "sheet_idx").applyInPandas(
+        build, "book string, sheet_idx int, sheet string, date1904 boolean, n_cells long, part binary"
+    )
+    return parts.repartition("book").sortWithinPartitions("book", "sheet_idx").mapInArrow(join, WRITTEN_SCHEMA)
