@@ -14,7 +14,7 @@ from pyspark.sql import SparkSession
 TABLES = [
     "pas_fact", "lob_dim", "feed_lines", "rate_cells", "acct_snapshot_prev", "acct_snapshot_curr",
     "addresses", "geo_responses", "proc_snapshots", "session_snapshots",
-    "prem_lines", "product_dim_versions",
+    "prem_lines", "product_dim_versions", "lineitem",
 ]
 
 

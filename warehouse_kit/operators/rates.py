@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from warehouse_kit.functions.text import serial_to_date
@@ -138,6 +138,24 @@ def monthly_average(long: DataFrame) -> DataFrame:
     )
 
 
+def daily_series(long: DataFrame) -> DataFrame:
+    """One row per product, region and calendar day between their first and last rate.
+
+    Workbooks restate each other's dates: the one with the largest name holds, with its largest value.  A day
+    without a rate repeats the latest earlier one, whose day is ``source_date``; ``n_books`` counts the
+    workbooks with a rate on that day.  Rates are combined before the window, so it sees one row a day.
+    """
+    held = long.where("value is not null").groupBy("product", "region", "rate_date").agg(
+        F.max(F.struct("book", "value")).alias("last"), F.count_distinct("book").alias("n_books")
+    )
+    following = F.lead("rate_date").over(Window.partitionBy("product", "region").orderBy("rate_date"))
+    until = F.coalesce(F.date_sub(following, 1), F.col("rate_date"))
+    return held.withColumn("until", until).select(
+        "product", "region", F.explode(F.sequence("rate_date", "until")).alias("rate_date"),
+        F.col("rate_date").alias("source_date"), "last.value", "last.book", "n_books",
+    )
+
+
 def melt_wide(df: DataFrame, ids: Sequence[str], var_name: str = "region", value_name: str = "value") -> DataFrame:
     """Wide to long: one row per id row and other column, missing values kept.
 

@@ -44,14 +44,14 @@ def _month_start(version: Column) -> Column:
     return F.to_date(F.substring(version, 2, 6), "yyyyMM")
 
 
-def version_history(versions: DataFrame) -> DataFrame:
-    """One row per longest run of adjacent versions that hold a member unchanged, with its first and last day.
+def publications(versions: DataFrame) -> DataFrame:
+    """``version, next_version, begindt, enddt`` of every published version: the days on which it counts.
 
-    The first published version counts from 1900-01-01, the last one until 2078-12-31.
+    The first one counts from 1900-01-01, the last one until 2078-12-31.
     """
     # One row per publication, so this window stays small however many members there are.
     in_order = Window.orderBy("version")
-    published = versions.select("version").distinct().select(
+    return versions.select("version").distinct().select(
         "version",
         F.lead("version").over(in_order).alias("next_version"),
         F.when(F.lag("version").over(in_order).isNull(), F.lit(FIRST_DAY).cast("date"))
@@ -59,12 +59,29 @@ def version_history(versions: DataFrame) -> DataFrame:
     ).withColumn(
         "enddt", F.coalesce(F.date_sub(_month_start(F.col("next_version")), 1), F.lit(LAST_DAY).cast("date"))
     )
+
+
+def members_by_code(versions: DataFrame) -> DataFrame:
+    """The member that a code stands for in each version: ``prod_cd, begindt, enddt, leaflkp, l1_label, leaf_label``.
+
+    Of several members with one code a current one counts first, then the one with the largest ``leaflkp``.
+    The periods of a code never overlap, so a date meets at most one of them.
+    """
+    member = F.struct((F.col("iscurrent") == 1).alias("current"), "leaflkp", "l1_label", "leaf_label")
+    held = versions.groupBy("version", "prod_cd").agg(F.max(member).alias("member"))
+    return held.join(publications(versions), "version").select(
+        "prod_cd", "begindt", "enddt", "member.leaflkp", "member.l1_label", "member.leaf_label"
+    )
+
+
+def version_history(versions: DataFrame) -> DataFrame:
+    """One row per longest run of adjacent versions that hold a member unchanged, with its first and last day."""
     member = Window.partitionBy("leaflkp").orderBy("version")
     state = F.struct("prod_cd", *LABELS, "iscurrent")
     continues = (F.lag("next_version").over(member) == F.col("version")) & F.lag(state).over(member).eqNullSafe(state)
     spans = (
         versions.select("version", "leaflkp", "prod_cd", *LABELS, "iscurrent").distinct()
-        .join(published, "version")
+        .join(publications(versions), "version")
         .withColumn("starts", F.when(continues, 0).otherwise(1))
         .withColumn("span", F.sum("starts").over(member))
     )

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from warehouse_kit.functions import geo
 from warehouse_kit.operators import geocode as ops
+from warehouse_kit.operators.nearby import count_nearby
 from warehouse_kit.session import run_dir, stored_once
 from warehouse_kit.sources.text_files import write_csv
 from warehouse_kit.tables import read_table
@@ -224,6 +225,24 @@ FROM addresses a LEFT JOIN flat f ON f.request = a.address || ',' || a.county ||
 """
 
 
+def address_accumulation(spark: SparkSession, tables_dir: str, km: float = 5.0) -> DataFrame:
+    """How many addresses lie within ``km`` kilometres of each geocoded place, to find where risks accumulate."""
+    found = geocode_table(read_table(spark, tables_dir, "addresses"), _service(spark, tables_dir))
+    places = found.where("latitude is not null and longitude is not null").groupBy("latitude", "longitude")
+    return count_nearby(stored_once(places.agg(F.count(F.lit(1)).alias("n_addresses")), "places"), km)
+
+
+ADDRESS_ACCUMULATION_SQL = f"""
+WITH p AS (SELECT latitude, longitude, count(*) AS n_addresses FROM ({GEOCODE_ADDRESSES_SQL})
+           WHERE latitude IS NOT NULL AND longitude IS NOT NULL GROUP BY ALL)
+SELECT a.latitude, a.longitude, a.n_addresses, CAST(sum(b.n_addresses) AS BIGINT) AS n_nearby, count(*) AS n_places
+FROM p a JOIN p b ON 2 * 6371 * asin(least(1, sqrt(
+  pow(sin(radians(a.latitude - b.latitude) / 2), 2)
+  + cos(radians(a.latitude)) * cos(radians(b.latitude)) * pow(sin(radians(a.longitude - b.longitude) / 2), 2)))) <= 5
+GROUP BY ALL
+"""
+
+
 def geocode_address_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every match that the service offered for each address, with its full response.
 

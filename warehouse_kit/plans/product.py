@@ -1,10 +1,11 @@
-"""Product dimension jobs over its published versions: changes between two versions, dated history."""
+"""Product dimension jobs over its published versions: changes, dated history, and the sales fact keyed by it."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from warehouse_kit.operators.versions import version_diff, version_history
+from warehouse_kit.operators.versions import members_by_code, version_diff, version_history
 from warehouse_kit.sources.catalog import publish_table
 from warehouse_kit.tables import read_table
 
@@ -59,3 +60,19 @@ SELECT s.leaflkp, s.prod_cd, s.l1_label, s.l2_label, s.l3_label, s.leaf_label, s
        coalesce(CAST(t.first_day - INTERVAL 1 DAY AS DATE), DATE '2078-12-31') AS enddt
 FROM s JOIN v f ON f.n = s.a LEFT JOIN v t ON t.n = s.b + 1
 """
+
+
+def load_sales_fact(spark: SparkSession, sales: DataFrame, versions: DataFrame) -> DataFrame:
+    """Every sale with the product member and labels that were valid on its date, published as ``sales_fact``.
+
+    ``sales`` has ``prod_cd`` and ``sale_date``; its other columns are kept.  Sales without a known code or a
+    date stay, with a NULL member.  No sale is repeated, as a code stands for one member at a time.
+    The table is partitioned by ``date_pull``, the sale's month.
+    """
+    members = members_by_code(versions).withColumnRenamed("prod_cd", "_code")
+    valid = (F.col("prod_cd") == F.col("_code")) & F.col("sale_date").between(F.col("begindt"), F.col("enddt"))
+    fact = sales.join(members, valid, "left").select(
+        *[sales[c] for c in sales.columns], "leaflkp", "l1_label", "leaf_label",
+        F.date_format("sale_date", "yyyyMM").alias("date_pull"),
+    )
+    return publish_table(spark, fact, DATABASE, "sales_fact", partition_col="date_pull")

@@ -11,10 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from warehouse_kit.operators import rates as ops
 from warehouse_kit.session import run_dir, stored_once
+from warehouse_kit.sources.catalog import publish_table
 from warehouse_kit.sources.text_files import write_csv
 from warehouse_kit.sources.workbook import read_workbook_cells
 from warehouse_kit.tables import read_table
 
+DATABASE = "warehouse"
 AS_OF = "2018-12-05"
 # Sheet left out of the conversion, matched exactly (the trailing space matters).
 EXCLUDED_SHEETS = ("Internet ",)
@@ -175,3 +177,24 @@ SELECT book, product, region, month, value,
        value - lag(value) OVER w AS change
 FROM ends WINDOW w AS (PARTITION BY book, product, region ORDER BY month)
 """
+
+
+def build_rate_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One daily series per product and region from all workbooks, published as ``rate_history``."""
+    long = ops.grid_to_long(_cells(spark, tables_dir), AS_OF, EXCLUDED_SHEETS)
+    return publish_table(spark, ops.daily_series(long), DATABASE, "rate_history")
+
+
+BUILD_RATE_HISTORY_SQL = f"""
+WITH {_RATE_CTES},
+ranked AS (SELECT *, row_number() OVER (PARTITION BY product, region, rate_date ORDER BY book DESC, value DESC) AS k
+           FROM long WHERE value IS NOT NULL),
+books AS (SELECT product, region, rate_date, count(DISTINCT book) AS n_books FROM ranked GROUP BY ALL),
+held AS (SELECT r.product, r.region, r.rate_date, r.value, r.book, b.n_books,
+                coalesce(lead(r.rate_date) OVER (PARTITION BY r.product, r.region ORDER BY r.rate_date),
+                         r.rate_date + 1) AS until
+         FROM ranked r JOIN books b ON b.product IS NOT DISTINCT FROM r.product AND b.region = r.region
+                                   AND b.rate_date = r.rate_date WHERE k = 1)
+SELECT product, region, CAST(unnest(generate_series(rate_date, until - 1, INTERVAL 1 DAY)) AS DATE) AS rate_date,
+       rate_date AS source_date, value, book, n_books FROM held
+"""
