@@ -25,6 +25,26 @@ def test_graph_finds_almost_all_neighbours():
     assert sum(map(len, links)) == found >= 0.99 * truth.sum() and recall >= 0.99
 
 
+class LosesSmallGroups:
+    """Stands for a graph that finds the links of large groups only, however wide the beam."""
+
+    def __init__(self, vectors):
+        self.vectors = vectors
+
+    def within(self, query, least, beam):
+        near = np.flatnonzero(self.vectors @ query >= least)
+        return near if len(near) > 10 else near[:0]
+
+
+def test_all_links_are_found_where_the_graph_fails():
+    rng = np.random.default_rng(3)
+    x = np.vstack([clustered(rng, 1, 400, spread=0.05), clustered(rng, 30, 2, spread=0.05)])
+    x /= np.linalg.norm(x, axis=1)[:, None]
+    links, recall = vector_dedup.search_shard(LosesSmallGroups(x), x, x, np.arange(len(x)))
+    truth = x @ x.T >= vector_dedup.MIN_COSINE
+    assert recall == 1 and all(np.array_equal(near, np.flatnonzero(t)) for near, t in zip(links, truth))
+
+
 @pytest.mark.parametrize("shard, batch", [(10_000, 2_000), (90, 50)])
 def test_links_equal_all_pairs(spark, monkeypatch, shard, batch):
     monkeypatch.setattr(vector_dedup, "SHARD_VECTORS", shard)

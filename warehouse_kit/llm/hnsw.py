@@ -87,7 +87,10 @@ class SmallWorld:
         return sorted(best, reverse=True)
 
     def within(self, query: np.ndarray, least: float, beam: int) -> np.ndarray:
-        """Vectors with a cosine of at least ``least``; the beam widens until it reaches beyond them."""
+        """Vectors with a cosine of at least ``least``; the beam widens until it reaches beyond them.
+
+        A group that would take a beam of over a quarter of all vectors is found by looking at each of them.
+        """
         if self.entry < 0:
             return np.zeros(0, dtype=np.int64)
         start = [self.entry]
@@ -98,3 +101,5 @@ class SmallWorld:
             if len(found) < beam or found[-1][0] < least:
                 return np.array([n for s, n in found if s >= least], dtype=np.int64)
             beam *= 2
+            if beam * 4 > len(self.vectors):
+                return np.flatnonzero(self.vectors @ query >= least)

@@ -3,7 +3,7 @@
 Equal vectors take part once.  The others of a label are dealt into shards of bounded size.  Each shard
 is indexed in one task and searched in many, a bounded batch of queries each.  A batch compares some
 of its answers with all vectors of the shard and searches again with wider beams until enough were
-found.  Every link is verified in double precision.
+found; where that fails, it compares all.  Every link is verified in double precision.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ MIN_COSINE = 0.93
 #: Vectors of one index, and queries of one search task.
 SHARD_VECTORS = 10_000
 BATCH_QUERIES = 2_000
-#: Queries of each batch that are compared with a full search, and the share of links that must be found.
+#: Queries of each batch that are compared with a full search, and the share of its links that one must find on average.
 AUDITED = 40
 MIN_RECALL = 0.99
 
@@ -45,23 +45,32 @@ def _usable(vector: Column) -> Column:
     return F.coalesce(F.forall(vector, finite) & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
-def search_shard(graph: SmallWorld, vectors: np.ndarray, queries: np.ndarray) -> tuple[list[np.ndarray], float]:
-    """Vectors of a shard linked to each query, and the recall that the last audit measured."""
+def search_shard(
+    graph: SmallWorld, vectors: np.ndarray, queries: np.ndarray, own: np.ndarray | None = None
+) -> tuple[list[np.ndarray], float]:
+    """Vectors of a shard linked to each query, and the recall that the last audit measured.
+
+    ``own`` is the place of each query in the shard, -1 if it is not there; a query's own vector does not count
+    as found.  Every audited query weighs the same, so large groups cannot hide what small ones lose.
+    If even a beam as wide as the shard misses links, every query is compared with all its vectors.
+    """
     single = queries.astype(np.float32)
-    step = max(1, len(queries) // AUDITED)
-    truth = [set(np.flatnonzero(vectors @ q >= MIN_COSINE).tolist()) for q in queries[::step]]
-    wanted, beam = sum(map(len, truth)), _BEAM
+    own = np.full(len(queries), -1) if own is None else own
+    audited = {}
+    for k in range(0, len(queries), max(1, len(queries) // AUDITED)):
+        linked = set(np.flatnonzero(vectors @ queries[k] >= MIN_COSINE).tolist()) - {int(own[k])}
+        if linked:
+            audited[k] = linked
+    beam = _BEAM
     while True:
-        found = [graph.within(q, MIN_COSINE - _ROUNDING, beam) for q in single[::step]]
-        hit = sum(len(t.intersection(f.tolist())) for t, f in zip(truth, found))
-        if hit >= MIN_RECALL * wanted or beam > len(vectors):
-            break
+        found = {k: graph.within(single[k], MIN_COSINE - _ROUNDING, beam).tolist() for k in audited}
+        recall = float(np.mean([len(t.intersection(found[k])) / len(t) for k, t in audited.items()])) if audited else 1.0
+        if recall >= MIN_RECALL:
+            near = (graph.within(q, MIN_COSINE - _ROUNDING, beam) for q in single)
+            return [n[vectors[n] @ q >= MIN_COSINE] for n, q in zip(near, queries)], recall
+        if beam > len(vectors):
+            return [np.flatnonzero(vectors @ q >= MIN_COSINE) for q in queries], 1.0
         beam *= 2
-    links = []
-    for q, precise in zip(single, queries):
-        near = graph.within(q, MIN_COSINE - _ROUNDING, beam)
-        links.append(near[vectors[near] @ precise >= MIN_COSINE])
-    return links, hit / wanted if wanted else 1.0
 
 
 def _spanning(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -97,7 +106,9 @@ def _search(queries: pd.DataFrame, indexes: pd.DataFrame) -> pd.DataFrame:
         asked = _unit(np.stack(queries["vector"].to_numpy()).astype(np.float64))
         for blob in indexes["index"]:
             reps, copies, vectors, graph = pickle.loads(blob)
-            links, recall = search_shard(graph, vectors, asked)
+            place = {rep: k for k, rep in enumerate(reps.tolist())}
+            own = np.array([place.get(rep, -1) for rep in queries["rep"].tolist()])
+            links, recall = search_shard(graph, vectors, asked, own)
             pairs = []
             for rep, own, near in zip(queries["rep"].tolist(), queries["copies"].tolist(), links):
                 others = near[reps[near] != rep]
