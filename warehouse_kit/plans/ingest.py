@@ -8,16 +8,22 @@ lines (``feed_lines``) of the same feeds.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from warehouse_kit.functions.text import month_key
 from warehouse_kit.operators import feeds as line_ops
+from warehouse_kit.operators.feeds import entry_name
 from warehouse_kit.operators.infer import infer_types, widest_type
+from warehouse_kit.session import local_path, stored_once
 from warehouse_kit.sources import feeds as feed_src
 from warehouse_kit.sources.catalog import publish_table, register_table
-from warehouse_kit.sources.typed_feed import read_typed_feed
+from warehouse_kit.sources.landing import list_files
+from warehouse_kit.sources.typed_feed import stage_typed_feed, typed_rows
 from warehouse_kit.tables import read_table
 
 FEED_PATTERN = line_ops.FEED_PATTERN
@@ -37,6 +43,15 @@ PREMIUM_COLUMNS = {
     "commission____": "decimal(12,2)",
     "region": "string",
 }
+# The policy feed's columns, where it is landed with declared types.
+POLICY_COLUMNS = {
+    "acct_id": "string",
+    "lob_cd": "string",
+    "balance____": "decimal(12,2)",
+    "as_of_date": "string",
+    "branch__code_": "string",
+    "status": "string",
+}
 
 
 def ingest_feed(
@@ -75,21 +90,69 @@ def ingest_feed(
     return stored.select(*[F.col("`" + f.name.replace("`", "``") + "`") for f in schema.fields])
 
 
-def ingest_premium_feed(
-    spark: SparkSession, source: str, database: str = "warehouse", table: str = "premium_feed"
-) -> DataFrame:
-    """Land the premium feed's files and folders as a table with declared types, partitioned by month.
+@dataclass(frozen=True)
+class Feed:
+    """A configured feed: its landing folder, the names of its entries, its columns with types, its table.
 
-    Lines that cannot be read are published as ``<table>_quarantine``.  Both replace earlier output.
+    ``date_column`` gives each row's month key.
     """
-    rows, bad = read_typed_feed(spark, source, PREMIUM_PATTERN, PREMIUM_COLUMNS)
-    publish_table(spark, bad, database, f"{table}_quarantine")
-    rows = rows.withColumn(PARTITION_COL, F.date_format("eff_date", "yyyyMM"))
-    stored = publish_table(spark, rows, database, table, partition_col=PARTITION_COL)
+
+    name: str
+    folder: str
+    pattern: str
+    columns: Mapping[str, str]
+    date_column: str
+    table: str
+
+
+PREMIUM_FEED = Feed("prem", PREMIUM_FOLDER, PREMIUM_PATTERN, PREMIUM_COLUMNS, "eff_date", "premium_feed")
+POLICY_FEED = Feed("pas", "landing/pas", FEED_PATTERN, POLICY_COLUMNS, "as_of_date", "policy_feed")
+
+
+def _publish_feed(spark: SparkSession, staged: DataFrame, feed: Feed, database: str) -> DataFrame:
+    rows, bad = typed_rows(staged)
+    publish_table(spark, bad, database, f"{feed.table}_quarantine")
+    date = F.col(feed.date_column)
+    month = F.date_format(date, "yyyyMM") if feed.columns[feed.date_column] == "date" else month_key(date)
+    stored = publish_table(spark, rows.withColumn(PARTITION_COL, month), database, feed.table, partition_col=PARTITION_COL)
     feed_src.report_schema(stored)
     return stored
 
 
+def ingest_premium_feed(spark: SparkSession, source: str, database: str = "warehouse") -> DataFrame:
+    """Land the premium feed's files and folders as a table with declared types, partitioned by month.
+
+    Lines that cannot be read are published as ``premium_feed_quarantine``.  Both replace earlier output.
+    """
+    staged = stage_typed_feed(spark, source, PREMIUM_PATTERN, PREMIUM_COLUMNS)
+    return _publish_feed(spark, staged, PREMIUM_FEED, database)
+
+
+def land_feeds(
+    spark: SparkSession, root: str, feeds: Sequence[Feed] = (POLICY_FEED, PREMIUM_FEED), database: str = "warehouse"
+) -> DataFrame:
+    """Land every feed below ``root`` as its own table and return a log of all landing entries.
+
+    The log has one row per file or folder directly in a feed's folder, hidden and empty ones included, with
+    its files and its loaded, quarantined and empty lines; these are NULL for names that are not the feed's.
+    """
+    logs = []
+    for feed in feeds:
+        folder = f"{root}/{feed.folder}"
+        entry = entry_name(F.col("path"), local_path(folder)).alias("entry")
+        staged = stage_typed_feed(spark, folder, feed.pattern, feed.columns)
+        _publish_feed(spark, staged, feed, database)
+        outcomes = {"n_loaded": "loaded", "n_quarantined": "quarantined", "n_empty": "empty"}
+        counts = staged.groupBy(entry).agg(*[F.count_if(F.col("outcome") == o).alias(c) for c, o in outcomes.items()])
+        entries = list_files(spark, folder, folders=True).groupBy(entry).agg(F.count("n_bytes").alias("n_files"))
+        matches = F.col("entry").rlike(feed.pattern)
+        logs.append(entries.join(counts, "entry", "left").select(
+            F.lit(feed.name).alias("feed"), "entry", matches.alias("matches"), "n_files",
+            *[F.when(matches, F.coalesce(c, F.lit(0))).alias(c) for c in outcomes],
+        ))
+    return stored_once(reduce(DataFrame.union, logs), "landing-log")
+
+
 def ingest_feed_schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Columns that each premium delivery adds or drops against the same sender's previous one."""
     return line_ops.schema_drift(read_table(spark, tables_dir, "prem_lines"), PREMIUM_FOLDER, PREMIUM_PATTERN)

@@ -103,17 +103,17 @@ class FeedRead:
     columns: list[str]
 
 
-def read_fields(headers: DataFrame, sep: str = "|") -> tuple[DataFrame, list[str]]:
+def read_fields(headers: DataFrame, sep: str = "|", keep_empty: bool = False) -> tuple[DataFrame, list[str]]:
     """Data lines of files with a header (``path, n_bytes, header``), and the distinct headers by first path.
 
     Lines come as ``path, layout, line, fields``: ``layout`` is the place of the file's header in the list.
-    Empty lines and files without a header have no data.  A carriage return before a newline is no part of a line.
+    Empty lines (left out unless ``keep_empty``) and files without a header have no data.  A carriage return before a newline is no part of a line.
     """
     variants = headers.where("header <> ''").groupBy("header").agg(F.min("path").alias("first")).orderBy("first")
     known = [r["header"] for r in variants.collect()]
     layouts = headers.sparkSession.createDataFrame(list(enumerate(known)), "layout int, header string")
     lines = read_lines(headers.join(layouts, "header")).where("at > 0").select("path", "layout", strip_cr(F.col("line")).alias("line"))
-    return lines.where("line <> ''").withColumn("fields", split_fields(F.col("line"), sep)), known
+    return (lines if keep_empty else lines.where("line <> ''")).withColumn("fields", split_fields(F.col("line"), sep)), known
 
 
 def field_of(column: str, layouts: Sequence[Sequence[str]]) -> Column:

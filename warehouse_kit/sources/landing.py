@@ -25,8 +25,8 @@ def file_system(uri: str) -> tuple[fs.FileSystem, str]:
     return (fs.LocalFileSystem(), local_path(uri)) if uri.startswith(("file:", "/")) else fs.FileSystem.from_uri(uri)
 
 
-def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """``path, n_bytes`` of every file in ``folder`` and below it.
+def list_files(spark: SparkSession, folder: str, folders: bool = False) -> DataFrame:
+    """``path, n_bytes`` of every file in ``folder`` and below it; with ``folders`` also of these, without a size.
 
     One task lists the folder itself; the folders in it are listed by as many tasks as there are.
     """
@@ -46,8 +46,9 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
         return scan
 
     top = spark.createDataFrame([(root.rstrip("/"),)], "path string").mapInArrow(listing(False), "path string, n_bytes long")
-    folders = top.where("n_bytes is null").select("path").repartition("path")
-    return top.union(folders.mapInArrow(listing(True), "path string, n_bytes long")).where("n_bytes is not null")
+    below = top.where("n_bytes is null").select("path").repartition("path")
+    found = top.union(below.mapInArrow(listing(True), "path string, n_bytes long"))
+    return found if folders else found.where("n_bytes is not null")
 
 
 def lines_of_part(file: pa.NativeFile, start: int, end: int, size: int) -> tuple[int, list[bytes]]:

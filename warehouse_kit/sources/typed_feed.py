@@ -32,21 +32,22 @@ def typed_value(text: Column, data_type: T.DataType) -> Column:
     return F.when(text.rlike(form), text.try_cast(data_type))
 
 
-def read_typed_feed(
+def stage_typed_feed(
     spark: SparkSession, folder: str, pattern: str, columns: Mapping[str, str], sep: str = "|"
-) -> tuple[DataFrame, DataFrame]:
-    """Rows with the declared ``columns`` (normalized name to type), and quarantined lines ``path, line``.
+) -> DataFrame:
+    """Every line after a header as ``outcome, path, line, row``, stored.
 
+    ``outcome`` is ``loaded`` (its values are in ``row``), ``quarantined`` (its text is in ``line``) or ``empty``.
     Every entry of ``folder`` whose name matches ``pattern`` is read, a folder with all its files.
     Columns go by name; missing columns and empty fields are NULL.  Non-empty lines with a wrong field
     count or a value that is not readable in its column's type are quarantined.  The text is scanned once.
     """
     files = list_feed_files(spark, folder).where(entry_name(F.col("path"), local_path(folder)).rlike(pattern))
-    lines, known = read_fields(stored_once(sniff_headers(files), "feed-headers"), sep)
+    lines, known = read_fields(stored_once(sniff_headers(files), "feed-headers"), sep, keep_empty=True)
     layouts = [header_columns(header, sep) for header in known]
     if not layouts:
-        empty = ", ".join(f"`{name}` {kind}" for name, kind in columns.items())
-        return spark.createDataFrame([], empty), spark.createDataFrame([], "path string, line string")
+        fields = ", ".join(f"`{name}`: {kind}" for name, kind in columns.items())
+        return spark.createDataFrame([], f"outcome string, path string, line string, row struct<{fields}>")
     types = {name: T._parse_datatype_string(kind) for name, kind in columns.items()}
     raw = lines.select("path", "line", has_all_fields(layouts).alias("whole"), F.struct(
         *[field_of(name, layouts).alias(name) for name in columns]
@@ -55,10 +56,23 @@ def read_typed_feed(
     readable = F.col("whole")
     for name in columns:
         readable &= F.col("raw")[name].isNull() | F.col("row")[name].isNotNull()
-    staged = typed.select(
-        readable.alias("readable"), "path", F.when(~readable, F.col("line")).alias("line"), F.when(readable, F.col("row")).alias("row")
+    outcome = F.when(F.col("line") == "", "empty").when(readable, "loaded").otherwise("quarantined")
+    staged = typed.withColumn("outcome", outcome).select(
+        "outcome", "path", F.when(F.col("outcome") == "quarantined", F.col("line")).alias("line"),
+        F.when(F.col("outcome") == "loaded", F.col("row")).alias("row"),
     )
     path = run_dir(spark, "feed-lines")
-    staged.write.partitionBy("readable").parquet(path)
-    staged = spark.read.schema(staged.schema).parquet(path)
-    return staged.where("readable").select("row.*"), staged.where("not readable").select("path", "line")
+    staged.write.partitionBy("outcome").parquet(path)
+    return spark.read.schema(staged.schema).parquet(path)
+
+
+def typed_rows(staged: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Loaded rows of a staged feed, and its quarantined lines ``path, line``."""
+    return staged.where("outcome = 'loaded'").select("row.*"), staged.where("outcome = 'quarantined'").select("path", "line")
+
+
+def read_typed_feed(
+    spark: SparkSession, folder: str, pattern: str, columns: Mapping[str, str], sep: str = "|"
+) -> tuple[DataFrame, DataFrame]:
+    """Rows with the declared ``columns`` (normalized name to type), and quarantined lines ``path, line``."""
+    return typed_rows(stage_typed_feed(spark, folder, pattern, columns, sep))
