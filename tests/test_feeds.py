@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tests.conftest import assert_same_rows, duck_for
 from warehouse_kit.plans import ingest
 from warehouse_kit.sources import feeds as feed_src
+from warehouse_kit.sources.landing import read_lines
 
 JOBS = [
     (ingest.normalize_feed_headers, ingest.NORMALIZE_FEED_HEADERS_SQL),
@@ -194,3 +195,14 @@ def test_dotted_header_names_survive(spark, tmp_path):
     rows = ingest.ingest_feed(spark, str(src), str(tmp_path / "out"))
     assert rows.columns == ["acct.id", "as_of_date", "balance____", "date_pull"]
     assert [tuple(r) for r in rows.collect()] == [("7", "2018-01-31", 2.5, "201801")]
+
+
+def test_many_small_files_are_read_by_several_tasks(spark, tmp_path):
+    for k in range(40):
+        _write(str(tmp_path), f"F{k}.PAS_201810.txt", "Acct ID|As Of Date\n1|2018-10-31")
+    files = feed_src.list_feed_files(spark, str(tmp_path))
+    lines = read_lines(files.select("path", "n_bytes", F.lit(0).alias("layout"))).withColumn("task", F.spark_partition_id())
+    found = lines.agg(F.count("*"), F.count_distinct("path"), F.count_distinct("task")).first()
+    assert tuple(found[:2]) == (80, 40) and found[2] > 1
+    headers = feed_src.sniff_headers(files)
+    assert headers.select(F.spark_partition_id()).distinct().count() > 1
