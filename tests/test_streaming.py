@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import assert_same_rows, duck_for, rows_of_spark
@@ -61,6 +62,17 @@ def test_feed_stream_matches_batch_ingest_after_restart(spark, tmp_path):
     assert streamed.count() == 3
 
 
+@pytest.mark.parametrize("limit,batches", [(1, 3), (1 << 20, 1)])
+def test_feed_stream_limits_batches_by_bytes(spark, tmp_path, monkeypatch, limit, batches):
+    monkeypatch.setattr(feed_stream, "BATCH_BYTES", limit)
+    src, dest = str(tmp_path / "landing"), str(tmp_path / "staged")
+    for k in range(3):
+        _write(src, f"{k}.PAS_201801.txt", f"Acct ID|As Of Date\n{k}|2018-01-31\n")
+    feed_stream.start_feed_stream(spark, src, dest, str(tmp_path / "ck")).awaitTermination()
+    assert sorted(r.acct_id for r in feed_stream.read_ingested(spark, dest, ["acct_id"]).collect()) == ["0", "1", "2"]
+    assert spark.read.parquet(dest).select("ingest_batch").distinct().count() == batches
+
+
 def test_feed_stream_with_a_new_checkpoint_replaces_its_output(spark, tmp_path):
     src, dest = str(tmp_path / "landing"), str(tmp_path / "staged")
     _write(src, "A.PAS_201801.txt", "Acct ID|As Of Date\n1|2018-01-31\nbad\n2|\n")

@@ -22,6 +22,8 @@ from warehouse_kit.sources import feeds as feed_src
 
 FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 BATCH_COL = "ingest_batch"
+#: Bytes of new files that one micro-batch takes.
+BATCH_BYTES = 1 << 30
 
 
 def start_feed_stream(
@@ -36,10 +38,16 @@ def start_feed_stream(
     max_files: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start the incremental ingest of ``source`` into ``dest`` (quarantine in ``<dest>_quarantine``)."""
+    """Start the incremental ingest of ``source`` into ``dest`` (quarantine in ``<dest>_quarantine``).
+
+    A micro-batch takes new files up to ``BATCH_BYTES``, or ``max_files`` of them if given.  Each has its fixed
+    cost, so a landing folder of many small files should be limited by bytes.
+    """
     reader = spark.readStream.schema(FILE_SCHEMA).format("binaryFile").option("recursiveFileLookup", "true")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
+    else:
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
     files = reader.load(source).select("path", F.col("length").alias("n_bytes"))
     quarantine = f"{dest.rstrip('/')}_quarantine"
     # A new checkpoint starts with all files again, so its first output replaces what an earlier one left.
