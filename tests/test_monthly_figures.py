@@ -81,3 +81,11 @@ def test_places_near_the_date_line_and_the_poles(spark):
         want[a] = (sum(near), len(near))
     got = count_nearby(spark.createDataFrame(rows, "latitude double, longitude double, n_addresses long"), 5.0).collect()
     assert {tuple(r[:3]): tuple(r[3:]) for r in got} == want
+
+
+def test_premiums_of_any_amount_add_up_to_few_groups(spark):
+    rows = [(Decimal(k) / 100, date(2018, 1, 1 + k % 28), 12, "A") for k in range(-3000, 3000)] + [(Decimal(5), date(2018, 1, 2), 0, "A")]
+    df = spark.createDataFrame(rows, "premium____ decimal(12,2), eff_date date, term__months_ int, agent_code string")
+    alike = premium.add_up_alike(df)
+    assert alike.count() == 12 + 11 + 1
+    assert alike.selectExpr("sum(premium)", "sum(n)").first()[:] == (-3000 + 500, 6001)
