@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -206,3 +207,13 @@ def test_many_small_files_are_read_by_several_tasks(spark, tmp_path):
     assert tuple(found[:2]) == (80, 40) and found[2] > 1
     headers = feed_src.sniff_headers(files)
     assert headers.select(F.spark_partition_id()).distinct().count() > 1
+
+
+def test_thousands_of_layouts_make_a_small_plan(spark):
+    layouts = [["other"] * (k % 7) + ["amount"] for k in range(4000)] + [["other"]]
+    rows = spark.createDataFrame([(3, list("abcd")), (4000, ["a"]), (0, [""]), (6, list("ab"))], "layout int, fields array<string>")
+    began = time.monotonic()
+    amounts = [feed_src.field_of("amount", layouts).alias(f"a{k}") for k in range(20)]
+    assert time.monotonic() - began < 5
+    got = rows.select(*amounts, feed_src.has_all_fields(layouts)).collect()
+    assert [(r[0], r[19], r[20]) for r in got] == [("d", "d", True), (None, None, True), (None, None, True), (None, None, False)]
