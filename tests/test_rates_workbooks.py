@@ -171,3 +171,12 @@ def test_each_sheet_is_built_alone(spark, tmp_path, monkeypatch):
             assert archive.testzip() is None and len(archive.namelist()) == 7
     back = wb.read_workbook_cells(spark, str(tmp_path / "out"))
     assert sorted((r.book, r.sheet, r.row_idx, r.col_idx, r.num) for r in back.collect()) == sorted((b, s, r, c, n) for b, _, s, r, c, n, _ in rows)
+
+
+def test_daily_series_takes_the_last_workbook(spark):
+    day = lambda n: dt.date(2018, 1, n)
+    rows = [("a", None, "R", day(1), 9.0), ("b", None, "R", day(1), 1.0), ("b", None, "R", day(1), 2.0), ("a", None, "R", day(3), 0.0),
+            ("c", None, "R", day(3), None)]
+    long = spark.createDataFrame(rows, "book string, product string, region string, rate_date date, value double")
+    got = sorted(tuple(r)[2:] for r in ops.daily_series(long).collect())
+    assert got == [(day(1), day(1), 2.0, "b", 2), (day(2), day(1), 2.0, "b", 2), (day(3), day(3), 0.0, "a", 1)]

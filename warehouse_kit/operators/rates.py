@@ -91,12 +91,18 @@ def grid_to_long(
         F.col("num").alias("value"),
         F.when(F.col("num").isNull() & (F.col("text") != ""), F.col("text")).alias("value_text"),
     )
+    # Cells repeat so much that their table is small in bytes, however many they are.  Without hints
+    # they, and not the few titles and dates, would be sent whole to each task.
     if keep_empty:
         grid = dates.join(sheets, SHEET).join(regions, SHEET)
-        long = grid.join(body, SHEET + ["row_idx", "col_idx"], "left")
+        long = grid.join(body.hint("merge"), SHEET + ["row_idx", "col_idx"], "left")
     else:
         present = body.where(F.col("value").isNotNull() | F.col("value_text").isNotNull())
-        long = present.join(sheets, SHEET).join(dates, SHEET + ["row_idx"]).join(regions, SHEET + ["col_idx"])
+        long = (
+            present.join(sheets.hint("shuffle_hash"), SHEET)
+            .join(dates.hint("shuffle_hash"), SHEET + ["row_idx"])
+            .join(regions.hint("shuffle_hash"), SHEET + ["col_idx"])
+        )
     long = long.withColumn("region_search_phrase", F.col("region"))
     return stamp_run(long, as_of).select(*LONG_COLUMNS)
 
@@ -145,8 +151,9 @@ def daily_series(long: DataFrame) -> DataFrame:
     without a rate repeats the latest earlier one, whose day is ``source_date``; ``n_books`` counts the
     workbooks with a rate on that day.  Rates are combined before the window, so it sees one row a day.
     """
-    held = long.where("value is not null").groupBy("product", "region", "rate_date").agg(
-        F.max(F.struct("book", "value")).alias("last"), F.count_distinct("book").alias("n_books")
+    of_book = long.where("value is not null").groupBy("product", "region", "rate_date", "book").agg(F.max("value").alias("value"))
+    held = of_book.groupBy("product", "region", "rate_date").agg(
+        F.max(F.struct("book", "value")).alias("last"), F.count(F.lit(1)).alias("n_books")
     )
     following = F.lead("rate_date").over(Window.partitionBy("product", "region").orderBy("rate_date"))
     until = F.coalesce(F.date_sub(following, 1), F.col("rate_date"))
