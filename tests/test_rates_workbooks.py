@@ -173,6 +173,15 @@ def test_each_sheet_is_built_alone(spark, tmp_path, monkeypatch):
     assert sorted((r.book, r.sheet, r.row_idx, r.col_idx, r.num) for r in back.collect()) == sorted((b, s, r, c, n) for b, _, s, r, c, n, _ in rows)
 
 
+@pytest.mark.parametrize("job", [rates.rate_month_end_values, rates.rate_month_over_month])
+def test_cells_are_not_sent_whole_to_each_task(spark, small_dir, capsys, job):
+    job(spark, small_dir).explain()
+    plan = capsys.readouterr().out
+    # Titles, dates and regions are built, cells are streamed.
+    assert "BuildLeft" not in plan and "ShuffledHashJoin" in plan
+    assert "SortAggregate" not in plan
+
+
 def test_daily_series_takes_the_last_workbook(spark):
     day = lambda n: dt.date(2018, 1, n)
     rows = [("a", None, "R", day(1), 9.0), ("b", None, "R", day(1), 1.0), ("b", None, "R", day(1), 2.0), ("a", None, "R", day(3), 0.0),

@@ -130,10 +130,9 @@ def coverage(long: DataFrame) -> DataFrame:
 def month_end_values(long: DataFrame) -> DataFrame:
     """Per workbook, product, region and month: the rate on the latest date with a value."""
     valued = long.where(F.col("value").isNotNull()).withColumn("month", F.date_format("rate_date", "yyyyMM"))
-    last = valued.groupBy("book", "product", "region", "month").agg(
-        F.max_by(F.struct("rate_date", "value"), "rate_date").alias("_l")
+    return valued.groupBy("book", "product", "region", "month").agg(
+        F.max("rate_date").alias("rate_date"), F.max_by("value", "rate_date").alias("value")
     )
-    return last.select("book", "product", "region", "month", "_l.rate_date", "_l.value")
 
 
 def monthly_average(long: DataFrame) -> DataFrame:
