@@ -61,3 +61,23 @@ def test_null_repeated_and_no_words(spark):
         ("word", "words", "words", 1, 1, 4), ("words", None, "words", 4, 1, None),
     ]
     assert found(spark, []) == []
+
+
+def test_only_words_with_shared_parts_are_compared_and_shuffled_once(spark, monkeypatch):
+    tables, stored = {}, spelling.stored
+
+    def keep(df, name):
+        tables[name] = stored(df, name)
+        return tables[name]
+
+    monkeypatch.setattr(spelling, "stored", keep)
+    words = stored(spark.createDataFrame([("abcdef", 9), ("abcdxf", 1), ("ghijkl", 5), ("mnopqr", 5)], "word string, n long"), "words")
+    broadcast = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        near_words = spelling.near_words(words)
+        assert sorted(map(tuple, near_words.collect())) == [("abcdef", 9, "abcdxf", 1), ("abcdxf", 1, "abcdef", 9)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+    assert {row.word for row in tables["spelling-pairs"].collect()} == {"abcdef", "abcdxf"}
+    assert "ReusedExchange" in near_words._jdf.queryExecution().executedPlan().toString()

Spelling variants: compare only words that share parts, and shuffle them once

Symptom: Grouping the spelling variants of a text corpus shuffled over seven times as much as it read.
Evidence: Over 0.10 GB of documents it wrote 754 MB of shuffle data; all cuts and gaps of all words went through two joins with their letters, and then six more times into three joins with each other.
Fix: Only beginnings and endings that several words share are numbered, so other rows drop out in the joins; the rows carry the word without copies of its parts, and one self-join over one shuffle replaces the three joins.
Effect: at 0.6 GB of input CPU 1099 -> 719 s, shuffle 2.98 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 1.86 -> 0.80 GB, longest task 42 -> 36 s, peak JVM execution memory of a task 310 -> 243 MB; at 6 GB of input CPU 5237 -> 5024 s, shuffle 14.65 -> 6.73 GB, spill 0.00 -> 0.00 GB, read 12.08 -> 7.12 GB, longest task 92 -> 104 s, peak JVM execution memory of a task 873 -> 371 MB; with hot keys, at 0.6 GB of input CPU 542 -> 392 s, shuffle 0.64 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.26 GB, longest task 20 -> 16 s, peak JVM execution memory of a task 252 -> 143 MB.

@@ -1,7 +1,7 @@
 """Grouping spelling variants: words that differ in one letter, found through numbered trie nodes.
 
-All beginnings of words are numbered, and all endings.  A word with a gap at some letter is then a pair of
-integers: the node before the gap and the node behind it.  Two words with the same pair differ at most in
+All beginnings that words share are numbered, and all such endings.  A word with a gap at some letter is then a
+pair of integers: the node before the gap and the node behind it.  Two words with the same pair differ at most in
 that letter.  A pair without a gap is a cut of the whole word; a word whose gap meets another one's cut has
 one letter more.  At most as many words as there are letters share a gap, so no pair has many words.
 """
@@ -12,7 +12,7 @@ import re
 from collections import Counter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from warehouse_kit.llm.storage import stored
@@ -49,9 +49,10 @@ def count_words(documents: DataFrame) -> DataFrame:
     return counted.groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= MIN_COUNT)
 
 
-def _numbered(parts: DataFrame, number: str) -> DataFrame:
-    """A number for each different value of ``parts``, fixed by storing it."""
-    return stored(parts.distinct().withColumn(number, F.monotonically_increasing_id()), "spelling-trie")
+def _numbered(cuts: DataFrame, part: Column, number: str) -> DataFrame:
+    """``part, <number>``: a number for each value of ``part`` that several words have, fixed by storing it."""
+    shared = cuts.groupBy(part.alias("part")).agg(F.count(F.lit(1)).alias("words")).where("words > 1")
+    return stored(shared.select("part", F.monotonically_increasing_id().alias(number)), "spelling-trie")
 
 
 def near_words(words: DataFrame) -> DataFrame:
@@ -59,25 +60,25 @@ def near_words(words: DataFrame) -> DataFrame:
 
     Each pair stands there in both directions, once.  ``words`` must be stored and hold each word once.
     """
-    at = F.explode(F.sequence(F.lit(0), F.length("word"))).alias("at")
-    head, tail = F.substring("word", F.lit(1), F.col("at")), lambda skipped: F.substring("word", F.col("at") + 1 + skipped, F.length("word"))
-    cuts = words.select("word", "n", at)
-    heads, tails = _numbered(cuts.select(head.alias("head")), "before"), _numbered(cuts.select(tail(0).alias("tail")), "behind")
-    whole = cuts.select("word", "n", F.lit(False).alias("gap"), F.lit(False).alias("first"), head.alias("head"), tail(0).alias("tail"))
-    # Leaving out any of several equal letters in a row gives the same word, so only the first one meets cuts.
+    head = F.substring("word", F.lit(1), F.col("at"))
+    tail = lambda skipped: F.substring("word", F.col("at") + 1 + skipped, F.length("word"))
+    cuts = words.select("word", "n", F.explode(F.sequence(F.lit(0), F.length("word"))).alias("at"))
+    # Near words share the nodes on both sides, so a word alone at either of them goes no further.
+    heads, tails = _numbered(cuts, head, "before"), _numbered(cuts, tail(0), "behind")
+    begun = cuts.join(heads, head == heads["part"]).select("word", "n", "at", "before", F.explode(F.array(F.lit(0), F.lit(1))).alias("skipped"))
+    # Leaving out any of several equal letters in a row gives the same word, so only the first one meets cuts:
+    # of two gaps (1), or a cut (0) and a first gap (2), the numbers add up to 2 or more.
     letter = lambda k: F.substring("word", F.col("at") + k, F.lit(1))
-    gaps = cuts.where(F.col("at") < F.length("word")).select(
-        "word", "n", F.lit(True), (F.col("at") == 0) | (letter(0) != letter(1)), head, tail(1)
-    )
+    gap = F.when(F.col("skipped") == 0, 0).when((F.col("at") == 0) | (letter(0) != letter(1)), 2).otherwise(1)
     pairs = stored(
-        whole.union(gaps).join(heads, "head").join(tails, "tail").select("before", "behind", "gap", "first", "word", "n"), "spelling-pairs"
+        begun.where(F.col("at") + F.col("skipped") <= F.length("word")).join(tails, tail(F.col("skipped")) == tails["part"])
+        .select("before", "behind", gap.alias("gap"), "word", "n"), "spelling-pairs"
+    )
+    # Both sides are the same stored table with the same columns and filters, so Spark shuffles it once.
+    same = "one.before = other.before and one.behind = other.behind and one.word <> other.word and one.gap + other.gap >= 2"
+    return pairs.alias("one").join(pairs.alias("other"), F.expr(same)).select(
+        "one.word", "one.n", F.col("other.word").alias("near"), F.col("other.n").alias("near_n")
     )
-    other = pairs.toDF("before", "behind", "other_gap", "other_first", "near", "near_n")
-    met = pairs.where("gap").join(other, ["before", "behind"])
-    replaced = met.where("other_gap and word <> near")
-    shorter = met.where("first and not other_gap")
-    columns = ["word", "n", "near", "near_n"]
-    return replaced.select(columns).union(shorter.select(columns)).union(shorter.select("near", "near_n", "word", "n"))
 
 
 def spelling_forms(words: DataFrame) -> DataFrame:
@@ -90,10 +91,11 @@ def spelling_forms(words: DataFrame) -> DataFrame:
     """
     ship_package(words.sparkSession)
     words = stored(words.where("word is not null").groupBy("word").agg(F.sum("n").alias("n")), "spelling-words")
+    # The word's own count comes along from the pairs, which thereby need the same columns of both words.
     best = near_words(words).groupBy("word").agg(
-        F.count(F.lit(1)).alias("n_near"), F.min(F.struct((-F.col("near_n")).alias("less"), "near")).alias("best")
+        F.count(F.lit(1)).alias("n_near"), F.min(F.struct((-F.col("near_n")).alias("less"), "near", "n")).alias("best")
     )
-    enough = -F.col("best.less") >= FORM_RATIO * F.col("n")
+    enough = -F.col("best.less") >= FORM_RATIO * F.col("best.n")
     forms = stored(
         words.join(best, "word", "left").select(
             "word", F.when(enough, F.col("best.near")).alias("form"), "n",
