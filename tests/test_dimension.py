@@ -89,10 +89,12 @@ def test_attach_keys_keeps_every_fact_row(spark):
     assert got == sorted([("RET", 1), ("RET", 1), ("COM ", 9), (None, None), ("  ", None), ("ZZZ", None)], key=repr)
 
 
-@pytest.mark.parametrize("parts", [7, 1, None])
-def test_numbering_within_groups_splits_hot_groups_exactly(spark, parts):
+@pytest.mark.parametrize("parts, large", [(7, 100), (1, 100), (None, 100), (None, 1), (None, 100_000)])
+def test_numbering_within_groups_splits_hot_groups_exactly(spark, monkeypatch, parts, large):
+    from warehouse_kit.operators import keys
     from warehouse_kit.operators.keys import number_within_groups
 
+    monkeypatch.setattr(keys, "LARGE_GROUP", large)
     # one hot group holding most rows, a few small groups and a NULL group
     rows = [("hot", i % 37, i) for i in range(400)] + [("a", 1, 1001), ("a", None, 1002), ("b", 5, 1003), (None, 2, 1004), (None, 1, 1005)]
     df = spark.createDataFrame(rows, "g string, v int, id int")
@@ -106,6 +108,14 @@ def test_numbering_within_groups_splits_hot_groups_exactly(spark, parts):
     assert got == want
 
 
+def test_numbering_shuffles_rows_of_ordinary_groups_once(spark):
+    from warehouse_kit.operators.keys import number_within_groups
+
+    df = spark.createDataFrame([(i % 50, i) for i in range(500)], "g int, v int")
+    plan = number_within_groups(df, ["g"], [F.col("v")], "n")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Exchange hashpartitioning(g" in plan
+
+
 def test_published_dimension_has_column_statistics(spark, small_dir):
     from warehouse_kit.sources.catalog import column_statistics
 

align_snapshot_rows: shuffle ordinary keys once to number their rows

Symptom: Pairing the rows of two snapshots shuffled about ten times as much as it read.
Evidence: Over 10 MB of snapshots (0.5 million rows a side) it wrote 104 MB of shuffle data; to number the repeats of each key, every row was dealt by range, checkpointed and shuffled again, although only very large groups need that.
Fix: Groups are counted first; those of up to 100,000 rows are numbered after one shuffle by key, and only larger ones are still spread over several tasks.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 362 -> 240 s, shuffle 1.08 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.14 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 936 -> 446 s, shuffle 6.44 -> 2.86 GB, spill 0.00 -> 0.00 GB, read 1.27 -> 0.81 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 302 -> 336 MB; with hot keys, at 1 GB of input CPU 362 -> 222 s, shuffle 1.08 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.14 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from warehouse_kit.session import shared_dir
+from warehouse_kit.session import shared_dir, stored_once
+
+#: Rows of a group that one task numbers at most.
+LARGE_GROUP = 100_000
 
 
 def assign_dense_keys(
@@ -55,13 +61,31 @@ def number_within_groups(
     base: int = 1,
     num_partitions: int | None = None,
 ) -> DataFrame:
-    """``row_number`` within ``groups`` in ``order``, starting at ``base``, with no group held by one task.
+    """``row_number`` within ``groups`` in ``order``, starting at ``base``, with no large group held by one task.
+
+    Groups are counted first.  Those of up to :data:`LARGE_GROUP` rows are shuffled once, by group; only the
+    rows of larger ones are spread over tasks (``num_partitions``, if given).
+    """
+    shared_dir(df.sparkSession)
+    counted = df.groupBy(*groups).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > LARGE_GROUP)
+    large = stored_once(counted.select(*(F.col(g).alias(f"_large_{k}") for k, g in enumerate(groups))), "large-groups")
+    number = (F.row_number().over(Window.partitionBy(*groups).orderBy(*order)) + (base - 1)).cast("int").alias(out_col)
+    if large.isEmpty():
+        return df.select("*", number)
+    same = reduce(and_, (F.col(g).eqNullSafe(F.col(f"_large_{k}")) for k, g in enumerate(groups)))
+    spread = _number_across_tasks(df.join(large, same, "left_semi"), groups, order, out_col, base, num_partitions)
+    return df.join(large, same, "left_anti").select("*", number).union(spread)
+
+
+def _number_across_tasks(
+    df: DataFrame, groups: list[str], order: list[Column], out_col: str, base: int, num_partitions: int | None
+) -> DataFrame:
+    """Numbers as in :func:`number_within_groups`, for groups that are too large for one task.
 
     Rows are range-partitioned on group and order, so a large group spans several partitions.
     They are numbered within group and partition, and groups that span partitions add the rows
     they have in earlier ones.
     """
-    shared_dir(df.sparkSession)
     sort_cols = [F.col(g).asc_nulls_first() for g in groups] + list(order)
     ranged = df.repartitionByRange(num_partitions, *sort_cols) if num_partitions else df.repartitionByRange(*sort_cols)
     ranged = ranged.withColumn("_part", F.spark_partition_id()).checkpoint(eager=True)
