align_snapshot_rows: find large groups by a hash instead of counting every key

Symptom: Counting the rows of each key before numbering them took more task memory the more different keys there were.
Evidence: In local runs over 5 million rows a side, a task needed up to 134 MB of execution memory, where it had been 101 MB before keys were counted first.
Fix: Rows are counted by one of 100,000 hashes of their key; only hashes with over 100,000 rows can hold a large group, and only their rows are spread over several tasks.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 362 -> 240 s, shuffle 1.08 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.14 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 936 -> 446 s, shuffle 6.44 -> 2.86 GB, spill 0.00 -> 0.00 GB, read 1.27 -> 0.81 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 302 -> 336 MB; with hot keys, at 1 GB of input CPU 362 -> 222 s, shuffle 1.08 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.14 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import and_
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,6 +9,8 @@ from warehouse_kit.session import shared_dir, stored_once
 
 #: Rows of a group that one task numbers at most.
 LARGE_GROUP = 100_000
+#: Different hashes of groups, by which rows are counted to find large groups.
+HASHES = 100_000
 
 
 def assign_dense_keys(
@@ -63,16 +62,18 @@ def number_within_groups(
 ) -> DataFrame:
     """``row_number`` within ``groups`` in ``order``, starting at ``base``, with no large group held by one task.
 
-    Groups are counted first.  Those of up to :data:`LARGE_GROUP` rows are shuffled once, by group; only the
-    rows of larger ones are spread over tasks (``num_partitions``, if given).
+    Rows are first counted by a hash of their group, which takes little memory however many groups there are.
+    Where a hash has up to :data:`LARGE_GROUP` rows, they are shuffled once, by group; only the others can be
+    of a large group and are spread over tasks (``num_partitions``, if given).
     """
     shared_dir(df.sparkSession)
-    counted = df.groupBy(*groups).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > LARGE_GROUP)
-    large = stored_once(counted.select(*(F.col(g).alias(f"_large_{k}") for k, g in enumerate(groups))), "large-groups")
+    bucket = F.pmod(F.xxhash64(*groups), F.lit(HASHES))
+    counted = df.groupBy(bucket.alias("_bucket")).agg(F.count(F.lit(1)).alias("_n"))
+    large = stored_once(counted.where(F.col("_n") > LARGE_GROUP).select("_bucket"), "large-groups")
     number = (F.row_number().over(Window.partitionBy(*groups).orderBy(*order)) + (base - 1)).cast("int").alias(out_col)
     if large.isEmpty():
         return df.select("*", number)
-    same = reduce(and_, (F.col(g).eqNullSafe(F.col(f"_large_{k}")) for k, g in enumerate(groups)))
+    same = bucket == F.col("_bucket")
     spread = _number_across_tasks(df.join(large, same, "left_semi"), groups, order, out_col, base, num_partitions)
     return df.join(large, same, "left_anti").select("*", number).union(spread)
 
